@@ -119,20 +119,20 @@ def rejection_reason(spec: TableSpec) -> Column:
 def rejected_messages(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Messages the parser drops, with the message columns and the first reason."""
     staged = raw.select(
-        "key", "value", "topic", "partition", "offset", "timestamp",
+        "key", "value", "topic", "partition", "offset", F.col("timestamp").alias("record_time"),
         payload_text(F.col("value")).alias("_text"),
     )
     staged = staged.select(
         "*", payload_fields(F.col("_text"), spec.text_schema).alias("_fields")
     )
     typed = staged.select(
-        "key", "value", "topic", "partition", "offset", "timestamp", "_text",
+        "key", "value", "topic", "partition", "offset", "record_time", "_text",
         F.inline(F.array(typed_struct(F.col("_fields"), spec))),
     )
     dropped = typed.where(~keep_condition(spec))
     return dropped.select(
         "topic", "partition", "offset", rejection_reason(spec).alias("reason"),
-        "key", "value", F.col("timestamp").alias("record_time"),
+        "key", "value", "record_time",
     )
 
 
@@ -193,7 +193,7 @@ def _sql_double(expr: str) -> str:
 
 def _sql_payload(topic_view: str) -> str:
     return (
-        f"(SELECT partition, \"offset\", \"timestamp\" AS record_time, "
+        f"(SELECT partition, \"offset\", timezone('UTC', \"timestamp\") AS record_time, "
         f"CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j "
         f"FROM (SELECT *, try(decode(value)) AS t FROM {topic_view}))"
     )
@@ -238,3 +238,63 @@ movies_all AS (
 PARSE_RATINGS_SQL = f"WITH {TYPED_TABLES_SQL} SELECT * FROM ratings"
 PARSE_MOVIES_SQL = f"WITH {TYPED_TABLES_SQL} SELECT * FROM movies"
 PARSE_TAGS_SQL = f"WITH {TYPED_TABLES_SQL} SELECT * FROM tags"
+
+
+def _csv_typed(view: str, spec: TableSpec) -> str:
+    cols = []
+    for f, t in zip(spec.fields, spec.types):
+        q = f'"{f}"'
+        if isinstance(t, T.IntegerType):
+            cols.append(f"{_sql_int(q, 'INTEGER')} AS {q}")
+        elif isinstance(t, T.LongType):
+            cols.append(f"{_sql_int(q, 'BIGINT')} AS {q}")
+        elif isinstance(t, T.DoubleType):
+            cols.append(f"{_sql_double(q)} AS {q}")
+        else:
+            cols.append(q)
+    keep = " AND ".join(
+        f'"{f}" IS NOT NULL' + (f' AND NOT isnan("{f}")' if isinstance(t, T.DoubleType) else "")
+        for f, t in zip(spec.fields, spec.types)
+        if f in spec.required
+    )
+    return f"SELECT * FROM (SELECT {', '.join(cols)} FROM {view}) WHERE {keep}"
+
+
+LOAD_MOVIES_CSV_SQL = _csv_typed("movies_csv", MOVIES)
+LOAD_RATINGS_CSV_SQL = _csv_typed("ratings_csv", RATINGS)
+LOAD_TAGS_CSV_SQL = _csv_typed("tags_csv", TAGS)
+
+INGEST_COUNTS_SQL = f"""WITH {TYPED_TABLES_SQL}
+SELECT 'movies' AS "table", (SELECT count(*) FROM movie_messages) AS read_count,
+       (SELECT count(*) FROM movies) AS parsed_count,
+       (SELECT count(*) FROM movie_messages) - (SELECT count(*) FROM movies) AS dropped_count
+UNION ALL
+SELECT 'ratings', (SELECT count(*) FROM rating_messages), (SELECT count(*) FROM ratings),
+       (SELECT count(*) FROM rating_messages) - (SELECT count(*) FROM ratings)
+UNION ALL
+SELECT 'tags', (SELECT count(*) FROM tag_messages), (SELECT count(*) FROM tags),
+       (SELECT count(*) FROM tag_messages) - (SELECT count(*) FROM tags)"""
+
+
+def _reasons(view: str, all_view: str, extra: str) -> str:
+    return f"""SELECT m.topic, m.partition, m."offset",
+       CASE WHEN m.value IS NULL THEN 'no_value'
+            WHEN a.j IS NULL THEN 'not_object'
+            WHEN a.movieId IS NULL THEN 'bad_movieId'
+            {extra} END AS reason
+FROM {view} m JOIN {all_view} a ON m.partition = a.partition AND m."offset" = a."offset"
+"""
+
+
+REJECTED_MESSAGES_SQL = f"""WITH {TYPED_TABLES_SQL},
+movies_j AS (SELECT a.*, p.j FROM movies_all a JOIN {_sql_payload('movie_messages')} p USING (partition, "offset")),
+ratings_j AS (SELECT a.*, p.j FROM ratings_all a JOIN {_sql_payload('rating_messages')} p USING (partition, "offset")),
+tags_j AS (SELECT a.*, p.j FROM tags_all a JOIN {_sql_payload('tag_messages')} p USING (partition, "offset")),
+r AS (
+{_reasons('movie_messages', 'movies_j', '')}
+UNION ALL
+{_reasons('rating_messages', 'ratings_j', "WHEN a.rating IS NULL OR isnan(a.rating) THEN 'bad_rating'")}
+UNION ALL
+{_reasons('tag_messages', 'tags_j', "WHEN a.tag IS NULL THEN 'no_tag'")}
+)
+SELECT * FROM r WHERE reason IS NOT NULL"""
