@@ -15,4 +15,4 @@ def seeded_uniform(seed: int, *identity: Column) -> Column:
     repartitioned, so samples are repeatable at any partition count.
     """
     h = F.xxhash64(F.lit(seed).cast("bigint"), *identity)
-    return F.bitwise_and(h, F.lit(_MANTISSA)).cast("double") / float(1 << 53)
+    return h.bitwiseAND(F.lit(_MANTISSA)).cast("double") / float(1 << 53)
