@@ -9,20 +9,33 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def normal_form(text: str | None) -> str | None:
+    """NFC, then default lower-casing, then outer white space removed and inner runs made one space."""
     if text is None:
         return None
     return " ".join(unicodedata.normalize("NFC", text).lower().split())
 
 
-@F.pandas_udf("string")
-def normalize_tag(texts: pd.Series) -> pd.Series:
-    return texts.map(normal_form, na_action="ignore")
+def normalize_tag(column: Column) -> Column:
+    """The normal form of a string column, computed in Arrow batches.
+
+    The function is built here rather than at import so that it is shipped
+    to executors by value and needs no installed copy of this package there.
+    """
+
+    def normalize(texts):
+        import unicodedata as ud
+
+        def one(t):
+            return " ".join(ud.normalize("NFC", t).lower().split())
+
+        return texts.map(one, na_action="ignore")
+
+    return F.pandas_udf(normalize, "string")(column)
 
 
 def with_normal_tags(tags: DataFrame, column: str = "tag", out: str = "normalized") -> DataFrame:
@@ -30,8 +43,3 @@ def with_normal_tags(tags: DataFrame, column: str = "tag", out: str = "normalize
     vocabulary = tags.select(column).distinct().where(F.col(column).isNotNull())
     mapping = vocabulary.select(column, normalize_tag(F.col(column)).alias(out))
     return tags.join(mapping, column, "left")
-
-
-def normalized(column: Column) -> Column:
-    """Row-level form for small inputs; prefer :func:`with_normal_tags` on large tables."""
-    return normalize_tag(column)

@@ -65,15 +65,21 @@ def parse_messages(
     message: the typed struct is expanded with ``inline`` so the keep filter
     cannot be pushed below it and re-evaluate the parse.
     """
+    return typed_messages(raw, spec, meta).where(keep_condition(spec))
+
+
+def typed_messages(
+    raw: DataFrame, spec: TableSpec, meta: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Every message with its typed fields, kept or not (see :func:`keep_condition`)."""
     meta = dict(meta or {})
     staged = raw.select(
         *_meta_columns(meta),
         payload_fields(payload_text(F.col("value")), spec.text_schema).alias("_fields"),
     )
-    typed = staged.select(
+    return staged.select(
         *meta.keys(), F.inline(F.array(typed_struct(F.col("_fields"), spec)))
     )
-    return typed.where(keep_condition(spec))
 
 
 def parse_movies(raw: DataFrame, meta: Mapping[str, str] | None = None) -> DataFrame:
