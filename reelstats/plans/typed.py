@@ -304,3 +304,9 @@ UNION ALL
 {_reasons('tag_messages', 'tags_j', "WHEN a.tag IS NULL THEN 'no_tag'")}
 )
 SELECT * FROM r WHERE reason IS NOT NULL"""
+
+LOADED_RATINGS_SQL = f"""WITH {TYPED_TABLES_SQL}
+SELECT partition, "offset", userId, movieId, rating, "timestamp" FROM ratings_meta"""
+LOADED_TAGS_SQL = f"""WITH {TYPED_TABLES_SQL}
+SELECT partition, "offset", userId, movieId, tag, "timestamp" FROM tags_all
+WHERE movieId IS NOT NULL AND tag IS NOT NULL"""

@@ -52,3 +52,8 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, version:
 def write_snapshot(df: DataFrame, path: str, version: int) -> None:
     """Write snapshot ``version``; rewriting a version replaces a stopped attempt."""
     df.write.mode("overwrite").parquet(f"{path}/version={version}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
