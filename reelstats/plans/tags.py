@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.text import with_normal_tags
+from reelstats.operators.pairs import pair_sums
 from reelstats.plans.reports import _ranked_tags
 from reelstats.plans.typed import TYPED_TABLES_SQL
 
@@ -42,19 +43,16 @@ def worst_tags_normalized(ratings: DataFrame, tags: DataFrame, k: int = 5, min_c
     return _ranked_tags(ratings, with_normal_tags(tags), k, min_count, worst=True, tag_column="normalized")
 
 
-def tag_cooccurrence(tags: DataFrame) -> DataFrame:
+def tag_cooccurrence(tags: DataFrame, block: int = 256) -> DataFrame:
     """Unordered pairs of different tag texts on a common movie, with the number of
     movies carrying both (``tag_a`` is the smaller text).
 
-    The pairs are the result itself, so they are generated from distinct
-    (movie, tag) rows only; a movie with many distinct tags is a skewed join
-    key, which adaptive execution splits across tasks.
+    Pairs are formed from distinct (movie, tag) rows; a movie with many
+    distinct tags is split into blocks so no task builds all of its pairs.
     """
     distinct = tags.select("movieId", "tag").distinct()
-    a = distinct.select("movieId", F.col("tag").alias("tag_a"))
-    b = distinct.select("movieId", F.col("tag").alias("tag_b"))
-    pairs = a.join(b, "movieId").where(F.col("tag_a") < F.col("tag_b"))
-    return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("movie_count"))
+    sums = pair_sums(distinct, row="movieId", col="tag", block=block)
+    return sums.select(F.col("a").alias("tag_a"), F.col("b").alias("tag_b"), F.col("n").alias("movie_count"))
 
 
 # ---------------------------------------------------------------------------

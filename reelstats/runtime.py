@@ -31,11 +31,14 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/reelstats/{purpose}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the checkpoint root and read it back.
 
-    Later actions read the written blocks instead of recomputing the plan,
-    and a lost executor does not force a re-read of the sources.
+    Later actions scan the written files instead of recomputing the plan, a
+    lost executor does not force a re-read of the sources, and the new plan
+    is a plain file scan: nothing of the old plan (not even its inferred
+    constraints, which ``checkpoint()`` keeps) grows across iterations.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
