@@ -29,7 +29,9 @@ def parse_integer(text: Column, bits: int = 32) -> Column:
     t = F.trim(text)
     whole = F.regexp_replace(t, r"\.[0-9]+$", "")
     whole = F.when(whole.rlike("[0-9]$"), whole).otherwise(F.lit("0"))
-    return F.when(t.rlike(_INTEGER_TEXT), whole.try_cast(target))
+    general = F.when(t.rlike(_INTEGER_TEXT), whole.try_cast(target))
+    # Plain digit strings, by far the most common, skip the regular expressions.
+    return F.when(_only(t, "0123456789"), t.try_cast(target)).otherwise(general)
 
 
 def parse_decimal(text: Column) -> Column:
@@ -39,4 +41,13 @@ def parse_decimal(text: Column) -> Column:
     """
     t = F.trim(text)
     ok = t.rlike(_DECIMAL_TEXT) | F.lower(t).isin(*_SPECIAL_WORDS)
-    return F.when(ok, t.try_cast("double"))
+    general = F.when(ok, t.try_cast("double"))
+    # Digits with at most one point and at least one digit: read directly.
+    dots = F.length(t) - F.length(F.translate(t, ".", ""))
+    plain = _only(t, "0123456789.") & (dots <= 1) & (F.length(t) > dots)
+    return F.when(plain, t.try_cast("double")).otherwise(general)
+
+
+def _only(t: Column, alphabet: str) -> Column:
+    """Non-empty and made only of characters from ``alphabet``."""
+    return (F.length(t) > 0) & (F.translate(t, alphabet, "") == "")

@@ -30,14 +30,15 @@ class TopicSource:
     location: str
     topic: str = ""
     options: dict = field(default_factory=dict)
+    min_partitions: int | None = None
 
     @staticmethod
     def kafka(servers: str, topic: str, **options: str) -> "TopicSource":
         return TopicSource("kafka", servers, topic, dict(options))
 
     @staticmethod
-    def parquet(path: str, topic: str = "") -> "TopicSource":
-        return TopicSource("parquet", path, topic)
+    def parquet(path: str, topic: str = "", min_partitions: int | None = None) -> "TopicSource":
+        return TopicSource("parquet", path, topic, min_partitions=min_partitions)
 
     # -- batch -------------------------------------------------------------
 
@@ -52,7 +53,15 @@ class TopicSource:
         ``starting`` maps a partition to the last offset already processed;
         ``ending`` to the last offset to include. Missing offsets (compacted
         or expired) are skipped rather than failing the job.
+
+        Parsing messages costs far more than reading them, so a batch that
+        arrives in fewer partitions than ``min_partitions`` (default: the
+        session's parallelism) is spread over that many: Kafka splits its
+        offset ranges (``minPartitions``), a Parquet topic held in a few row
+        groups is redistributed round-robin. Large topics already arrive in
+        more partitions than that and are left as they are.
         """
+        wanted = self.min_partitions or spark.sparkContext.defaultParallelism
         if self.kind == "kafka":
             reader = (
                 spark.read.format("kafka")
@@ -61,13 +70,17 @@ class TopicSource:
                 .option("failOnDataLoss", "false")
                 .option("startingOffsets", _kafka_offsets(self.topic, starting, "earliest", 1))
                 .option("endingOffsets", _kafka_offsets(self.topic, ending, "latest", 1))
+                .option("minPartitions", str(wanted))
             )
             for k, v in self.options.items():
                 reader = reader.option(k, v)
             return reader.load()
         df = spark.read.schema(MESSAGE_SCHEMA).parquet(self.location)
         cond = _offset_window(starting, ending)
-        return df if cond is None else df.where(cond)
+        df = df if cond is None else df.where(cond)
+        if df.rdd.getNumPartitions() < wanted:
+            df = df.repartition(wanted)
+        return df
 
     def end_offsets(self, spark: SparkSession) -> DataFrame:
         """Highest offset per partition at this moment: the bound of one snapshot."""
