@@ -78,3 +78,10 @@ def user_sessions(spark: SparkSession, tables_dir: str, gap: int = 1800) -> Data
 
 def burst_raters(spark: SparkSession, tables_dir: str, width: int = 3600, threshold: int = 100) -> DataFrame:
     return activity.burst_raters(typed_ratings(spark, tables_dir), width, threshold)
+
+
+def ratings_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept ratings, mean and raters per client application."""
+    from reelstats.sources.tables import TableFolder
+
+    return activity.ratings_by_client(TableFolder(spark, tables_dir).messages("ratings"))

@@ -12,6 +12,7 @@ from reelstats.operators.pair_stats import movie_rating_sums
 from reelstats.operators.ranking import ranked, top_k_per_group
 from reelstats.operators.sessions import busiest_windows, sessions
 from reelstats.plans.typed import TYPED_TABLES_SQL
+from reelstats.plans.typed import payload_sql
 from reelstats.schemas import LAST_VALID_SECOND
 
 # The ten valid rating values: half steps from 0.5 to 5.
@@ -345,3 +346,33 @@ w AS (SELECT userId, t, count(*) OVER (PARTITION BY userId ORDER BY t
 SELECT userId, max(n) AS max_hour_count, min(t) FILTER (WHERE n = mx) AS window_start
 FROM (SELECT *, max(n) OVER (PARTITION BY userId) AS mx FROM w)
 GROUP BY userId HAVING max(n) > 100"""
+
+
+def ratings_by_client(raw_ratings: DataFrame) -> DataFrame:
+    """Per client application named in the payload's optional ``client`` field
+    (NULL when absent): kept ratings, mean rating and distinct raters.
+
+    Compares how the apps' users rate and shows how much arrives through
+    bulk imports. Typing and keep rules are those of the ratings parser.
+    """
+    from pyspark.sql import types as T
+
+    from reelstats.functions.payload import payload_fields, payload_text
+    from reelstats.plans.typed import keep_condition, typed_struct
+    from reelstats.schemas import RATINGS
+
+    schema = T.StructType(RATINGS.text_schema.fields + [T.StructField("client", T.StringType())])
+    fields = raw_ratings.select(payload_fields(payload_text(F.col("value")), schema).alias("_f"))
+    typed = fields.select(F.col("_f.client").alias("client"), F.inline(F.array(typed_struct(F.col("_f"), RATINGS))))
+    return typed.where(keep_condition(RATINGS)).groupBy("client").agg(
+        F.count(F.lit(1)).alias("rating_count"),
+        F.avg("rating").alias("avg_rating"),
+        F.countDistinct("userId").alias("user_count"),
+    )
+
+
+RATINGS_BY_CLIENT_SQL = f"""WITH {TYPED_TABLES_SQL},
+c AS (SELECT partition, "offset", json_extract_string(j, '$.client') AS client
+      FROM {payload_sql('rating_messages')})
+SELECT client, count(*) AS rating_count, avg(rating) AS avg_rating, count(DISTINCT userId) AS user_count
+FROM ratings_meta JOIN c USING (partition, "offset") GROUP BY client"""

@@ -310,3 +310,8 @@ SELECT partition, "offset", userId, movieId, rating, "timestamp" FROM ratings_me
 LOADED_TAGS_SQL = f"""WITH {TYPED_TABLES_SQL}
 SELECT partition, "offset", userId, movieId, tag, "timestamp" FROM tags_all
 WHERE movieId IS NOT NULL AND tag IS NOT NULL"""
+
+
+def payload_sql(topic_view: str) -> str:
+    """DuckDB subquery with each message's partition, offset, record time and JSON object."""
+    return _sql_payload(topic_view)
