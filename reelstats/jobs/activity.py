@@ -17,11 +17,11 @@ def latest_user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.movie_rating_histogram(typed_ratings(spark, tables_dir))
+    return activity.movie_rating_histogram(typed_ratings(spark, tables_dir, fields=("movieId", "rating")))
 
 
 def invalid_rating_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.invalid_rating_values(typed_ratings(spark, tables_dir))
+    return activity.invalid_rating_values(typed_ratings(spark, tables_dir, fields=("movieId", "rating")))
 
 
 def daily_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def late_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def median_rating_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.median_rating_per_movie(typed_ratings(spark, tables_dir))
+    return activity.median_rating_per_movie(typed_ratings(spark, tables_dir, fields=("movieId", "rating")))
 
 
 def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,11 +53,11 @@ def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_median_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.approx_median_rating(typed_ratings(spark, tables_dir))
+    return activity.approx_median_rating(typed_ratings(spark, tables_dir, fields=("movieId", "rating")))
 
 
 def approx_top_tags(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    return activity.approx_top_tags(typed_tags(spark, tables_dir), k)
+    return activity.approx_top_tags(typed_tags(spark, tables_dir, fields=("movieId", "tag")), k)
 
 
 def sample_ratings(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -69,7 +69,7 @@ def stratified_sample_ratings(spark: SparkSession, tables_dir: str, k: int = 20,
 
 
 def top_movies_damped(spark: SparkSession, tables_dir: str, k: int = 10, damping: float = 10.0) -> DataFrame:
-    return activity.top_movies_damped(typed_ratings(spark, tables_dir), k, damping)
+    return activity.top_movies_damped(typed_ratings(spark, tables_dir, fields=("movieId", "rating")), k, damping)
 
 
 def user_sessions(spark: SparkSession, tables_dir: str, gap: int = 1800) -> DataFrame:

@@ -65,13 +65,13 @@ def movie_release_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movie_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (movieId, genre) over every typed movie row."""
-    return catalog.movie_genres(typed_movies(spark, tables_dir))
+    return catalog.movie_genres(typed_movies(spark, tables_dir, fields=("movieId", "genres")))
 
 
 def genre_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per genre: movies carrying it, their rating rows and mean rating."""
-    genres = catalog.movie_genres(typed_movies(spark, tables_dir))
-    sums = movie_rating_sums(typed_ratings(spark, tables_dir))
+    genres = catalog.movie_genres(typed_movies(spark, tables_dir, fields=("movieId", "genres")))
+    sums = movie_rating_sums(typed_ratings(spark, tables_dir, fields=("movieId", "rating")))
     joined = genres.join(sums, "movieId", "left")
     agg = joined.groupBy("genre").agg(
         F.count(F.lit(1)).alias("movie_count"),
@@ -86,8 +86,8 @@ def genre_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_movies_per_genre(spark: SparkSession, tables_dir: str, k: int = 5, min_count: int = 10) -> DataFrame:
     """The ``k`` best-rated movies with more than ``min_count`` ratings in each genre."""
-    genres = catalog.movie_genres(typed_movies(spark, tables_dir))
-    sums = movie_rating_sums(typed_ratings(spark, tables_dir)).where(F.col("n") > min_count)
+    genres = catalog.movie_genres(typed_movies(spark, tables_dir, fields=("movieId", "genres")))
+    sums = movie_rating_sums(typed_ratings(spark, tables_dir, fields=("movieId", "rating"))).where(F.col("n") > min_count)
     stats = sums.select("movieId", F.col("n").alias("rating_count"), (F.col("s") / F.col("n")).alias("avg_rating"))
     joined = genres.join(stats, "movieId")
     ranked = top_k_per_group(joined, ["genre"], k, [F.col("avg_rating").desc(), F.col("movieId").asc()])
@@ -113,13 +113,14 @@ def duplicate_movie_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movie_tag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tagged movie: tag rows, distinct tags, most used tag."""
-    return catalog.movie_tag_profile(typed_tags(spark, tables_dir))
+    return catalog.movie_tag_profile(typed_tags(spark, tables_dir, fields=("movieId", "tag")))
 
 
 def movie_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One serving row per current catalog movie, written as a table (replacing the old one)."""
     summary = catalog.movie_summary(
-        current_catalog(spark, tables_dir), typed_ratings(spark, tables_dir), typed_tags(spark, tables_dir)
+        current_catalog(spark, tables_dir), typed_ratings(spark, tables_dir, fields=("movieId", "rating")),
+        typed_tags(spark, tables_dir, fields=("movieId", "tag")),
     )
     target = out_dir or fresh_dir(spark, "movie_summary")
     summary.write.mode("overwrite").parquet(target)
@@ -128,9 +129,11 @@ def movie_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rated movie ids with no catalog row."""
-    return catalog.orphan_ratings(typed_ratings(spark, tables_dir), typed_movies(spark, tables_dir))
+    return catalog.orphan_ratings(typed_ratings(spark, tables_dir, fields=("movieId",)),
+                                  typed_movies(spark, tables_dir, fields=("movieId",)))
 
 
 def untagged_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rated movies that carry no tag."""
-    return catalog.untagged_rated_movies(typed_ratings(spark, tables_dir), typed_tags(spark, tables_dir))
+    return catalog.untagged_rated_movies(typed_ratings(spark, tables_dir, fields=("movieId",)),
+                                         typed_tags(spark, tables_dir, fields=("movieId",)))

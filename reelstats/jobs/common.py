@@ -8,13 +8,16 @@ from reelstats.plans.typed import MESSAGE_META, parse_movies, parse_ratings, par
 from reelstats.sources.tables import TableFolder
 
 
-def typed_movies(spark: SparkSession, tables_dir: str, meta: bool = False) -> DataFrame:
-    return parse_movies(TableFolder(spark, tables_dir).messages("movies"), MESSAGE_META if meta else None)
+def typed_movies(spark: SparkSession, tables_dir: str, meta: bool = False, fields=None) -> DataFrame:
+    """Typed movies; ``fields`` limits parsing to the payload fields a job uses."""
+    return parse_movies(TableFolder(spark, tables_dir).messages("movies"), MESSAGE_META if meta else None, fields)
 
 
-def typed_ratings(spark: SparkSession, tables_dir: str, meta: bool = False) -> DataFrame:
-    return parse_ratings(TableFolder(spark, tables_dir).messages("ratings"), MESSAGE_META if meta else None)
+def typed_ratings(spark: SparkSession, tables_dir: str, meta: bool = False, fields=None) -> DataFrame:
+    """Typed ratings; ``fields`` limits parsing to the payload fields a job uses."""
+    return parse_ratings(TableFolder(spark, tables_dir).messages("ratings"), MESSAGE_META if meta else None, fields)
 
 
-def typed_tags(spark: SparkSession, tables_dir: str, meta: bool = False) -> DataFrame:
-    return parse_tags(TableFolder(spark, tables_dir).messages("tags"), MESSAGE_META if meta else None)
+def typed_tags(spark: SparkSession, tables_dir: str, meta: bool = False, fields=None) -> DataFrame:
+    """Typed tags; ``fields`` limits parsing to the payload fields a job uses."""
+    return parse_tags(TableFolder(spark, tables_dir).messages("tags"), MESSAGE_META if meta else None, fields)

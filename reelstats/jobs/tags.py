@@ -13,12 +13,13 @@ def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tags.tag_variants(typed_tags(spark, tables_dir))
+    return tags.tag_variants(typed_tags(spark, tables_dir, fields=("movieId", "tag")))
 
 
 def tag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tags.tag_cooccurrence(typed_tags(spark, tables_dir))
+    return tags.tag_cooccurrence(typed_tags(spark, tables_dir, fields=("movieId", "tag")))
 
 
 def worst_tags_normalized(spark: SparkSession, tables_dir: str, k: int = 5, min_count: int = 10) -> DataFrame:
-    return tags.worst_tags_normalized(typed_ratings(spark, tables_dir), typed_tags(spark, tables_dir), k, min_count)
+    return tags.worst_tags_normalized(typed_ratings(spark, tables_dir, fields=("movieId", "rating")),
+                                      typed_tags(spark, tables_dir, fields=("movieId", "tag")), k, min_count)

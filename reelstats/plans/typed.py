@@ -9,7 +9,7 @@ checks and no de-duplication: every message or CSV row gives its own row.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +56,10 @@ def _meta_columns(meta: Mapping[str, str]) -> list[Column]:
 
 
 def parse_messages(
-    raw: DataFrame, spec: TableSpec, meta: Mapping[str, str] | None = None
+    raw: DataFrame,
+    spec: TableSpec,
+    meta: Mapping[str, str] | None = None,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """Type a topic's messages, dropping those without the required fields.
 
@@ -65,36 +68,48 @@ def parse_messages(
     message: the typed struct is expanded with ``inline`` so the keep filter
     cannot be pushed below it and re-evaluate the parse.
     """
-    return typed_messages(raw, spec, meta).where(keep_condition(spec))
+    return typed_messages(raw, spec, meta, fields).where(keep_condition(spec))
 
 
 def typed_messages(
-    raw: DataFrame, spec: TableSpec, meta: Mapping[str, str] | None = None
+    raw: DataFrame,
+    spec: TableSpec,
+    meta: Mapping[str, str] | None = None,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Every message with its typed fields, kept or not (see :func:`keep_condition`)."""
+    """Every message with its typed fields, kept or not (see :func:`keep_condition`).
+
+    ``fields`` limits the output to those payload fields (the required ones
+    are always included): the JSON parser then materialises and types only
+    what the caller uses.
+    """
     meta = dict(meta or {})
+    part = spec.subset(fields)
     staged = raw.select(
         *_meta_columns(meta),
-        payload_fields(payload_text(F.col("value")), spec.text_schema).alias("_fields"),
+        payload_fields(payload_text(F.col("value")), part.text_schema).alias("_fields"),
     )
     return staged.select(
-        *meta.keys(), F.inline(F.array(typed_struct(F.col("_fields"), spec)))
+        *meta.keys(), F.inline(F.array(typed_struct(F.col("_fields"), part)))
     )
 
 
-def parse_movies(raw: DataFrame, meta: Mapping[str, str] | None = None) -> DataFrame:
+def parse_movies(raw: DataFrame, meta: Mapping[str, str] | None = None,
+                 fields: Sequence[str] | None = None) -> DataFrame:
     """Typed movies ``(movieId int, title string, genres string)`` from movie messages."""
-    return parse_messages(raw, MOVIES, meta)
+    return parse_messages(raw, MOVIES, meta, fields)
 
 
-def parse_ratings(raw: DataFrame, meta: Mapping[str, str] | None = None) -> DataFrame:
+def parse_ratings(raw: DataFrame, meta: Mapping[str, str] | None = None,
+                  fields: Sequence[str] | None = None) -> DataFrame:
     """Typed ratings ``(userId int, movieId int, rating double, timestamp bigint)``."""
-    return parse_messages(raw, RATINGS, meta)
+    return parse_messages(raw, RATINGS, meta, fields)
 
 
-def parse_tags(raw: DataFrame, meta: Mapping[str, str] | None = None) -> DataFrame:
+def parse_tags(raw: DataFrame, meta: Mapping[str, str] | None = None,
+               fields: Sequence[str] | None = None) -> DataFrame:
     """Typed tags ``(userId int, movieId int, tag string, timestamp bigint)``."""
-    return parse_messages(raw, TAGS, meta)
+    return parse_messages(raw, TAGS, meta, fields)
 
 
 def type_text_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:

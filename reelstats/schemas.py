@@ -34,6 +34,18 @@ class TableSpec:
     def typed_schema(self) -> T.StructType:
         return T.StructType([T.StructField(f, t) for f, t in zip(self.fields, self.types)])
 
+    def subset(self, fields=None) -> "TableSpec":
+        """The same table limited to ``fields`` plus the required ones, in table order."""
+        if not fields:
+            return self
+        keep = set(fields) | set(self.required)
+        unknown = keep - set(self.fields)
+        if unknown:
+            raise ValueError(f"{self.name} has no fields {sorted(unknown)}")
+        pairs = [(f, t) for f, t in zip(self.fields, self.types) if f in keep]
+        return TableSpec(self.name, tuple(f for f, _ in pairs), tuple(t for _, t in pairs), self.required,
+                         self.key_field)
+
     @property
     def text_schema(self) -> T.StructType:
         """Every field as a nullable string: the shape of a raw payload or CSV row."""
