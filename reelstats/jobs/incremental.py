@@ -5,9 +5,9 @@ Layout under the table path::
     data/run=<n>/        typed rows appended by run n, with partition and offset
     offsets/version=<n>/ committed end offsets per partition after run n
 
-A run reads the messages after the last committed offsets up to the end
-seen when it starts, writes them to ``data/run=<n>`` and only then commits
-``offsets/version=<n>``. The table is the union of runs whose offsets were
+A run reads the messages after the last committed offsets once (what is
+published at that moment), writes the kept rows to ``data/run=<n>`` and
+only then commits ``offsets/version=<n>``. The table is the union of runs whose offsets were
 committed, so a run stopped at any point leaves no visible rows, and its
 rerun (same ``n``) overwrites whatever it had written.
 """
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.plans.typed import parse_ratings
 from reelstats.runtime import fresh_dir
 from reelstats.sources import snapshots
 from reelstats.sources.tables import TableFolder
@@ -46,19 +45,27 @@ def committed_offsets(spark: SparkSession, table_path: str) -> dict[int, int]:
 def load_increment(spark: SparkSession, topic: TopicSource, table_path: str) -> int:
     """One run: append newly published ratings and commit their offsets.
 
-    Returns the number of the run that was committed (or the last one, when
-    nothing new was published).
+    The messages after the committed offsets are read once, typed and
+    written under the checkpoint root; that snapshot fixes the end of the
+    run, so messages published meanwhile wait for the next run. Returns the
+    number of the committed run (or the last one, when nothing new arrived).
     """
+    from reelstats.plans.typed import keep_condition, typed_messages
+    from reelstats.runtime import materialize
+    from reelstats.schemas import RATINGS
+
     version = snapshots.latest_version(spark, f"{table_path}/offsets")
     start = committed_offsets(spark, table_path)
-    ends = {r["partition"]: r["offset"] for r in topic.end_offsets(spark).collect()}
-    target = {p: o for p, o in ends.items() if o > start.get(p, -1)}
-    run = 0 if version is None else version + 1
-    if not target and version is not None:
+    batch = topic.read(spark, starting=start or None)
+    flagged = typed_messages(batch, RATINGS, {"partition": "partition", "offset": "offset"})
+    snapshot = materialize(flagged.withColumn("_kept", keep_condition(RATINGS)), "ratings_increment")
+    ends = {r["partition"]: r["offset"] for r in
+            snapshot.groupBy("partition").agg(F.max("offset").alias("offset")).collect()}
+    if not ends and version is not None:
         return version
-    batch = topic.read(spark, starting=start or None, ending=ends)
-    typed = parse_ratings(batch, {"partition": "partition", "offset": "offset"})
-    typed.select(*LOADED.fieldNames()).write.mode("overwrite").parquet(f"{table_path}/data/run={run}")
+    run = 0 if version is None else version + 1
+    kept = snapshot.where("_kept").select(*LOADED.fieldNames())
+    kept.write.mode("overwrite").parquet(f"{table_path}/data/run={run}")
     merged = dict(start)
     merged.update(ends)
     snapshots.write_snapshot(

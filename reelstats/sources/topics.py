@@ -76,8 +76,11 @@ class TopicSource:
                 reader = reader.option(k, v)
             return reader.load()
         df = spark.read.schema(MESSAGE_SCHEMA).parquet(self.location)
-        cond = _offset_window(starting, ending)
-        df = df if cond is None else df.where(cond)
+        if len(starting or {}) + len(ending or {}) > _INLINE_BOUNDS:
+            df = _join_offset_window(spark, df, starting, ending)
+        else:
+            cond = _offset_window(starting, ending)
+            df = df if cond is None else df.where(cond)
         if df.rdd.getNumPartitions() < wanted:
             df = df.repartition(wanted)
         return df
@@ -155,6 +158,27 @@ def _kafka_offsets(topic: str, offsets: dict[int, int] | None, default: str, shi
     return json.dumps({topic: {str(p): int(o) + shift for p, o in offsets.items()}})
 
 
+# Up to this many per-partition bounds are written into the filter itself;
+# beyond it they are joined in as a (broadcast) table of one row per partition.
+_INLINE_BOUNDS = 64
+
+
+def _join_offset_window(spark: SparkSession, df: DataFrame, starting: dict[int, int] | None,
+                        ending: dict[int, int] | None) -> DataFrame:
+    parts = sorted(set(starting or {}) | set(ending or {}))
+    bounds = spark.createDataFrame(
+        [(p, (starting or {}).get(p), (ending or {}).get(p)) for p in parts],
+        "partition int, after long, upto long",
+    )
+    joined = df.join(F.broadcast(bounds), "partition", "left")
+    after_ok = F.col("after").isNull() | (F.col("offset") > F.col("after"))
+    if ending is not None:
+        upto_ok = F.col("upto").isNotNull() & (F.col("offset") <= F.col("upto"))
+    else:
+        upto_ok = F.lit(True)
+    return joined.where(after_ok & upto_ok).select(*MESSAGE_SCHEMA.fieldNames())
+
+
 def _offset_window(starting: dict[int, int] | None, ending: dict[int, int] | None) -> Column | None:
     cond = None
     if starting:

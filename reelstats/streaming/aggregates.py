@@ -1,10 +1,11 @@
 """Running aggregates over rating, movie and tag streams.
 
 Each job keeps per-key sums in Spark's state store (checkpointed, so a
-restart resumes with the same state), emits the keys a micro-batch
-changed (update mode), and merges them into a snapshot table. The reports
-are then computed from that table, which has one row per movie or per
-(movie, tag), never one per rating.
+restart resumes with the same state). The running movie statistics emit
+the keys a micro-batch changed (update mode) and merge them into a
+snapshot table; the two-stream reports read the complete state after each
+micro-batch and compute the report from it. The state has one row per
+movie or per (movie, tag) or (movie, title), never one per rating.
 """
 
 from __future__ import annotations
@@ -110,43 +111,44 @@ def read_movie_stats(spark: SparkSession, table_path: str) -> DataFrame:
     return movie_stats_from_sums(snapshots.read_snapshot(spark, table_path, MOVIE_SUMS))
 
 
-def _facts_query(spark: SparkSession, facts: DataFrame, table_path: str, result_path: str,
-                 checkpoint: str, report, available_now: bool) -> StreamingQuery:
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        table = apply_updates(session, table_path, MOVIE_FACTS, batch, ["movieId", "kind", "label"])
-        report(table).write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
+def _facts_query(facts: DataFrame, result_path: str, checkpoint: str, report,
+                 available_now: bool) -> StreamingQuery:
+    """Sum the facts per (movie, kind, label) in the state store and, after every
+    micro-batch, compute the report from the complete state and write it to
+    ``result_path/batch=<id>`` (a replayed batch rewrites its own folder)."""
+
+    def publish(state: DataFrame, batch_id: int) -> None:
+        report(state).write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
 
-    return run_batches(_summed(facts), merge, checkpoint, "update", available_now)
+    return run_batches(_summed(facts), publish, checkpoint, "complete", available_now)
 
 
-def start_top_movies(spark: SparkSession, ratings: TopicSource, movies: TopicSource, table_path: str,
-                     result_path: str, checkpoint: str, k: int = 5, min_count: int = 10,
+def start_top_movies(spark: SparkSession, ratings: TopicSource, movies: TopicSource, result_path: str,
+                     checkpoint: str, k: int = 5, min_count: int = 10,
                      available_now: bool = True, max_per_trigger: int | None = None) -> StreamingQuery:
     """Keep top_movies current over the ratings and movies streams; after each
     micro-batch the report over everything read so far is written to
-    ``result_path/batch=<id>``."""
-    facts = _rating_facts(parse_ratings(ratings.read_stream(spark, max_per_trigger))).unionByName(
-        _label_facts(parse_movies(movies.read_stream(spark, max_per_trigger)), "m", "title")
-    )
-    return _facts_query(
-        spark, facts, table_path, result_path, checkpoint,
-        lambda t: top_movies_from_facts(t, k, min_count), available_now,
+    ``result_path/batch=<id>``. A movie message arriving after its ratings
+    still supplies the title."""
+    facts = _rating_facts(parse_ratings(ratings.read_stream(spark, max_per_trigger), fields=("movieId", "rating")))
+    facts = facts.unionByName(
+        _label_facts(parse_movies(movies.read_stream(spark, max_per_trigger), fields=("movieId", "title")), "m", "title")
     )
+    return _facts_query(facts, result_path, checkpoint, lambda t: top_movies_from_facts(t, k, min_count),
+                        available_now)
 
 
-def start_worst_tags(spark: SparkSession, ratings: TopicSource, tags: TopicSource, table_path: str,
-                     result_path: str, checkpoint: str, k: int = 5, min_count: int = 10,
+def start_worst_tags(spark: SparkSession, ratings: TopicSource, tags: TopicSource, result_path: str,
+                     checkpoint: str, k: int = 5, min_count: int = 10,
                      available_now: bool = True, max_per_trigger: int | None = None) -> StreamingQuery:
     """Keep worst_tags current over the ratings and tags streams: every rating pairs
-    with every tag row of its movie whichever arrives first."""
-    facts = _rating_facts(parse_ratings(ratings.read_stream(spark, max_per_trigger))).unionByName(
-        _label_facts(parse_tags(tags.read_stream(spark, max_per_trigger)), "t", "tag")
-    )
-    return _facts_query(
-        spark, facts, table_path, result_path, checkpoint,
-        lambda t: worst_tags_from_facts(t, k, min_count), available_now,
+    with every tag row of its movie whichever arrives first, with no time limit."""
+    facts = _rating_facts(parse_ratings(ratings.read_stream(spark, max_per_trigger), fields=("movieId", "rating")))
+    facts = facts.unionByName(
+        _label_facts(parse_tags(tags.read_stream(spark, max_per_trigger), fields=("movieId", "tag")), "t", "tag")
     )
+    return _facts_query(facts, result_path, checkpoint, lambda t: worst_tags_from_facts(t, k, min_count),
+                        available_now)
 
 
 def latest_result(spark: SparkSession, result_path: str, schema: T.StructType) -> DataFrame:

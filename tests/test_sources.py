@@ -69,3 +69,16 @@ def test_topic_offset_window(spark, scratch):
 def test_kafka_offsets_option_text():
     assert _kafka_offsets("t", None, "earliest", 1) == "earliest"
     assert json.loads(_kafka_offsets("t", {0: 4, 3: 9}, "latest", 1)) == {"t": {"0": 5, "3": 10}}
+
+
+def test_many_partition_bounds_use_a_join(spark, scratch):
+    from reelstats.schemas import MESSAGE_SCHEMA
+
+    data = [(None, b"{}", "t", p, o, None, 0) for p in range(100) for o in range(3)]
+    spark.createDataFrame(data, MESSAGE_SCHEMA).write.parquet(f"{scratch}/t")
+    topic = TopicSource.parquet(f"{scratch}/t", "t")
+    starting = {p: 0 for p in range(100)}
+    ending = {p: 1 for p in range(99)}
+    got = topic.read(spark, starting=starting, ending=ending)
+    assert sorted((r["partition"], r["offset"]) for r in got.collect()) == [(p, 1) for p in range(99)]
+    assert topic.read(spark, starting=starting).count() == 200

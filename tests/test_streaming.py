@@ -97,7 +97,7 @@ def test_worst_tags_over_two_streams(spark, sf0001, scratch):
     _split_topic(spark, f"{sf0001}/tag_messages.parquet", tags_parts, 3)
     r = TopicSource.parquet(f"{ratings_parts}/*/*.parquet")
     t = TopicSource.parquet(f"{tags_parts}/*/*.parquet")
-    q = aggregates.start_worst_tags(spark, r, t, f"{scratch}/facts", f"{scratch}/out", f"{scratch}/ck",
+    q = aggregates.start_worst_tags(spark, r, t, f"{scratch}/out", f"{scratch}/ck",
                                     k=5, min_count=1, max_per_trigger=1)
     q.awaitTermination()
     got = aggregates.latest_result(spark, f"{scratch}/out", aggregates.worst_tags_from_facts(
@@ -109,7 +109,7 @@ def test_worst_tags_over_two_streams(spark, sf0001, scratch):
 def test_top_movies_over_two_streams(spark, sf0001, scratch):
     folder = TableFolder(spark, sf0001)
     q = aggregates.start_top_movies(spark, folder.topic("ratings"), folder.topic("movies"),
-                                    f"{scratch}/facts", f"{scratch}/out", f"{scratch}/ck", k=5, min_count=3)
+                                    f"{scratch}/out", f"{scratch}/ck", k=5, min_count=3)
     q.awaitTermination()
     from reelstats.jobs.streams import TOP_MOVIES
 
