@@ -33,26 +33,30 @@ def sessions(events: DataFrame, gap: int = 1800, user: str = "userId", ts: str =
     in_bucket = Window.partitionBy("u", "b").orderBy("t")
     by_bucket = Window.partitionBy("u").orderBy("b")
 
+    # Within a bucket: a point after a gap starts a session; remember the latest such start.
     pts = pts.withColumn("prev", F.lag("t").over(in_bucket))
-    last_per_bucket = pts.groupBy("u", "b").agg(F.max("t").alias("last_t")).withColumn(
-        "prev_bucket_last", F.lag("last_t").over(by_bucket)
-    )
-    pts = pts.join(last_per_bucket.select("u", "b", "prev_bucket_last"), ["u", "b"])
-    before = F.coalesce(F.col("prev"), F.col("prev_bucket_last"))
-    pts = pts.withColumn("is_start", before.isNull() | (F.col("t") - before > gap))
-
-    start_mark = F.when(F.col("is_start"), F.col("t"))
+    local_start = F.when(F.col("prev").isNotNull() & (F.col("t") - F.col("prev") > gap), F.col("t"))
     pts = pts.withColumn(
-        "start_here",
-        F.max(start_mark).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "start_here", F.max(local_start).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    # Per bucket: first and last point, and its last start; then, over the user's
+    # buckets, whether the first point starts a session and the start carried in.
+    summary = pts.groupBy("u", "b").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.max("start_here").alias("last_here")
+    )
+    prev_last = F.lag("last_t").over(by_bucket)
+    summary = summary.withColumn(
+        "first_starts", prev_last.isNull() | (F.col("first_t") - prev_last > gap)
+    )
+    bucket_last_start = F.coalesce(F.col("last_here"), F.when(F.col("first_starts"), F.col("first_t")))
+    summary = summary.withColumn(
+        "carried", F.max(bucket_last_start).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
     )
-    carry = pts.groupBy("u", "b").agg(F.max(start_mark).alias("last_start")).withColumn(
-        "carried",
-        F.max("last_start").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+    pts = pts.join(summary.select("u", "b", "first_t", "first_starts", "carried"), ["u", "b"])
+    start = F.coalesce(
+        F.col("start_here"), F.when(F.col("first_starts"), F.col("first_t")), F.col("carried")
     )
-    pts = pts.join(carry.select("u", "b", "carried"), ["u", "b"])
-    pts = pts.withColumn("session_start", F.coalesce(F.col("start_here"), F.col("carried")))
-    return pts.groupBy(F.col("u").alias(user), "session_start").agg(
+    return pts.groupBy(F.col("u").alias(user), start.alias("session_start")).agg(
         F.max("t").alias("session_end"), F.sum("c").alias("rating_count")
     )
 

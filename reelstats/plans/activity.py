@@ -332,11 +332,12 @@ SELECT * FROM (
   FROM s, m) WHERE rank <= 10"""
 
 USER_SESSIONS_SQL = f"""WITH {TYPED_TABLES_SQL},
-v AS (SELECT userId, "timestamp" AS t FROM ratings WHERE userId IS NOT NULL AND {_VALID_TS}),
+v AS (SELECT userId, "timestamp" AS t, count(*) AS c FROM ratings
+      WHERE userId IS NOT NULL AND {_VALID_TS} GROUP BY userId, "timestamp"),
 g AS (SELECT *, CASE WHEN lag(t) OVER (PARTITION BY userId ORDER BY t) IS NULL
                        OR t - lag(t) OVER (PARTITION BY userId ORDER BY t) > 1800 THEN 1 ELSE 0 END AS s FROM v),
 n AS (SELECT *, sum(s) OVER (PARTITION BY userId ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g)
-SELECT userId, min(t) AS session_start, max(t) AS session_end, count(*) AS rating_count
+SELECT userId, min(t) AS session_start, max(t) AS session_end, sum(c) AS rating_count
 FROM n GROUP BY userId, sid"""
 
 BURST_RATERS_SQL = f"""WITH {TYPED_TABLES_SQL},
