@@ -7,7 +7,9 @@ quadratic in its size. Rows of more than ``block`` items are therefore split:
 their items are hashed into ``ceil(d / block)`` blocks and every block pair
 becomes its own join key, so no key ever holds more than ``block**2`` item
 pairs and the work of a hot row spreads over many tasks. Pair terms are
-summed in the joining task before anything is shuffled.
+summed in the joining task before anything is shuffled, and the number of
+joining tasks follows the number of pair terms, which the row degrees give
+before any pair is built.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 
 def pair_sums(entries: DataFrame, row: str, col: str, value: str | None = None,
-              block: int = 256) -> DataFrame:
+              block: int = 256, pairs_per_task: int = 2_000_000) -> DataFrame:
     """For every pair of columns ``a < b`` sharing at least one row:
     ``n`` rows in common, ``dot`` = sum of ``v_a * v_b``, ``sq_a`` and ``sq_b`` =
     sums of squares over the common rows. ``entries`` holds at most one entry
@@ -30,11 +32,18 @@ def pair_sums(entries: DataFrame, row: str, col: str, value: str | None = None,
         "nb", F.greatest(F.lit(1), F.ceil(F.col("d") / block)).cast("int")
     )
     sized = sized.withColumn("blk", F.pmod(F.xxhash64("c"), F.col("nb")).cast("int"))
+    # The number of pair terms is known from the degrees before any pair is
+    # built; spread the join over enough tasks to keep each one's share bounded.
+    terms = degree.agg(F.sum(F.col("d") * F.col("d"))).first()[0] or 0
+    spark = entries.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-int(terms) // pairs_per_task))
     every_block = F.explode(F.sequence(F.lit(0), F.col("nb") - 1))
     left = sized.select("r", F.col("c").alias("a"), F.col("v").alias("va"),
                         F.col("blk").alias("bi"), every_block.alias("bj"))
     right = sized.select("r", F.col("c").alias("b"), F.col("v").alias("vb"),
                          every_block.alias("bi"), F.col("blk").alias("bj"))
+    left = left.repartition(tasks, "r", "bi", "bj")
+    right = right.repartition(tasks, "r", "bi", "bj")
     joined = left.join(right, ["r", "bi", "bj"]).where(F.col("a") < F.col("b"))
     return joined.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("n"),
