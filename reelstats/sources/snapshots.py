@@ -23,13 +23,18 @@ def _fs(spark: SparkSession, path: str):
 
 def complete_versions(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the snapshots under ``path`` whose write committed, ascending."""
+    return complete_folders(spark, path, "version")
+
+
+def complete_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers n of the ``<prefix>=n`` folders under ``path`` whose write committed, ascending."""
     fs, root, jvm = _fs(spark, path)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
+        if status.isDirectory() and name.startswith(f"{prefix}="):
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
                 found.append(int(name.split("=", 1)[1]))

@@ -152,10 +152,8 @@ def start_worst_tags(spark: SparkSession, ratings: TopicSource, tags: TopicSourc
 
 
 def latest_result(spark: SparkSession, result_path: str, schema: T.StructType) -> DataFrame:
-    """The report written by the latest micro-batch."""
-    if not snapshots.path_exists(spark, result_path):
+    """The report written by the latest committed micro-batch (only that folder is read)."""
+    batches = snapshots.complete_folders(spark, result_path, "batch")
+    if not batches:
         return spark.createDataFrame([], schema)
-    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    all_batches = spark.read.schema(with_batch).parquet(result_path)
-    last = all_batches.agg(F.max("batch")).scalar()
-    return all_batches.where(F.col("batch") == last).drop("batch")
+    return spark.read.schema(schema).parquet(f"{result_path}/batch={batches[-1]}")

@@ -97,3 +97,20 @@ def test_table_samples_shape(spark, sf0001, scratch):
     assert counts == {"movies": 20, "ratings": 20, "tags": 20}
     back = spark.read.option("header", "true").csv(f"{scratch}/ratings_sample")
     assert back.count() == 20 and back.columns == ["userId", "movieId", "rating", "timestamp"]
+
+
+def test_run_reports_writes_six_single_file_folders(spark, sf0001, scratch):
+    import os
+
+    out = jobs.run_reports(spark, sf0001, scratch, k=5, min_count=3)
+    counts = {r["report"]: r["row_count"] for r in out.collect()}
+    assert set(counts) == {"movies_sample", "ratings_sample", "tags_sample", "top_movies", "worst_tags", "movies_for_tags"}
+    for name, n in counts.items():
+        files = [f for f in os.listdir(f"{scratch}/{name}") if f.endswith(".csv")]
+        assert len(files) == 1
+        back = spark.read.option("header", "true").csv(f"{scratch}/{name}")
+        assert back.count() == n
+    worst = spark.read.option("header", "true").csv(f"{scratch}/worst_tags")
+    per_movie = spark.read.option("header", "true").csv(f"{scratch}/movies_for_tags")
+    assert {r["tag"] for r in per_movie.select("tag").distinct().collect()} <= {r["tag"] for r in worst.collect()}
+    assert counts["top_movies"] == 5 and counts["movies_sample"] == 20
