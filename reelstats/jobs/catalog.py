@@ -55,6 +55,7 @@ def movie_dimension_upsert(spark: SparkSession, tables_dir: str, table_path: str
 
 
 def current_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest published version of every movie."""
     return catalog.current_movies(typed_movies(spark, tables_dir, meta=True))
 
 

@@ -9,17 +9,21 @@ from reelstats.plans import tags
 
 
 def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exact tag text: rows, distinct movies and distinct users."""
     return tags.tag_counts(typed_tags(spark, tables_dir))
 
 
 def tag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag spellings that share a normal form (case, white space, Unicode form), for clean-up."""
     return tags.tag_variants(typed_tags(spark, tables_dir, fields=("movieId", "tag")))
 
 
 def tag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of tags on common movies, with the number of movies they share."""
     return tags.tag_cooccurrence(typed_tags(spark, tables_dir, fields=("movieId", "tag")))
 
 
 def worst_tags_normalized(spark: SparkSession, tables_dir: str, k: int = 5, min_count: int = 10) -> DataFrame:
+    """The worst-rated tags after merging spellings with the same normal form."""
     return tags.worst_tags_normalized(typed_ratings(spark, tables_dir, fields=("movieId", "rating")),
                                       typed_tags(spark, tables_dir, fields=("movieId", "tag")), k, min_count)
