@@ -1,6 +1,6 @@
 """Run one job from the command line, for spark-submit or ``python -m reelstats``.
 
-    spark-submit --py-files reelstats.zip -m reelstats top_movies /data/catalog /reports/top
+    spark-submit --py-files reelstats.zip reelstats/__main__.py top_movies /data/catalog /reports/top
     python -m reelstats --list
 
 The first argument names a job in ``reelstats.jobs``; the second is the
