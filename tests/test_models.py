@@ -106,3 +106,11 @@ def test_prediction_beats_movie_means(spark, sf001):
     assert err["n"] == test.count()
     assert err["model"] <= 0.92 * err["base"]
     assert 0.5 <= err["lo"] and err["hi"] <= 5.0
+
+
+def test_every_user_gets_one_cluster(spark, sf0001):
+    from reelstats.jobs.models import user_clusters
+
+    out = user_clusters(spark, sf0001, k=3)
+    assert out.count() == out.select("userId").distinct().count() > 0
+    assert {r["cluster"] for r in out.select("cluster").distinct().collect()} <= {0, 1, 2}

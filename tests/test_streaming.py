@@ -141,3 +141,54 @@ def test_tags_ingest_quarantines_with_reasons(spark, sf0001, scratch):
     reasons = {r["reason"] for r in spark.read.parquet(f"{scratch}/q").select("reason").distinct().collect()}
     assert reasons <= {"no_value", "not_object", "bad_movieId", "no_tag"}
     assert ingest.read_table(spark, f"{scratch}/t", TAGS).count() == parse_tags(folder.messages("tags")).count()
+
+
+def test_movie_upserts_survive_restarts(spark, sf0001, scratch):
+    import glob
+
+    from reelstats.jobs.catalog import read_catalog, upsert_catalog
+    from reelstats.plans.catalog import current_movies
+    from reelstats.plans.typed import MESSAGE_META
+    from reelstats.streaming.runner import run_batches
+
+    parts = _split_topic(spark, f"{sf0001}/movie_messages.parquet", f"{scratch}/m", 3)
+    live, publish = _stream_dir(scratch, sorted(glob.glob(f"{scratch}/m/part=*")))
+    topic = TopicSource.parquet(f"{live}/*/*.parquet")
+
+    def merge(batch, batch_id):
+        upsert_catalog(batch.sparkSession, f"{scratch}/table", parse_movies(batch, MESSAGE_META))
+
+    publish(2)
+    run_batches(topic.read_stream(spark), merge, f"{scratch}/ck").awaitTermination()
+    publish(0)
+    publish(1)
+    run_batches(topic.read_stream(spark, 1), merge, f"{scratch}/ck").awaitTermination()
+    got = read_catalog(spark, f"{scratch}/table")
+    expected = current_movies(parse_movies(TableFolder(spark, sf0001).messages("movies"), MESSAGE_META))
+    assert rows(got.collect()) == rows(expected.collect())
+    assert len(parts) == 3
+
+
+def test_hourly_windows_close_and_drop_late_rows(spark, scratch):
+    import json
+
+    from reelstats.schemas import MESSAGE_SCHEMA
+    from reelstats.streaming.windows import start_hourly_counts
+
+    def message(offset, ts):
+        # Made-up rating payloads at chosen payload times.
+        value = json.dumps({"userId": "1", "movieId": "1", "rating": "4", "timestamp": str(ts)}).encode()
+        return (b"1", value, "t", 0, offset, None, 0)
+
+    base = 1_600_000_000 - 1_600_000_000 % 3600
+    # The watermark moves between micro-batches: the first batch carries a row
+    # five hours ahead, so the row sent afterwards for the first hour is too late.
+    first = [message(i, base + 60 * i) for i in range(10)] + [message(50, base + 5 * 3600)]
+    later = [message(101, base + 30)]
+    spark.createDataFrame(first, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/topic/a")
+    topic = TopicSource.parquet(f"{scratch}/topic/*/*.parquet")
+    start_hourly_counts(spark, topic, f"{scratch}/out", f"{scratch}/ck", delay="1 hour").awaitTermination()
+    spark.createDataFrame(later, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/topic/b")
+    start_hourly_counts(spark, topic, f"{scratch}/out", f"{scratch}/ck", delay="1 hour").awaitTermination()
+    out = {r["window_start"].timestamp(): r["rating_count"] for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert out.get(float(base)) == 10
