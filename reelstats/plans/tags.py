@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.text import with_normal_tags
 from reelstats.operators.pairs import pair_sums
-from reelstats.plans.reports import _ranked_tags
+from reelstats.plans.reports import ranked_tags
 from reelstats.plans.typed import TYPED_TABLES_SQL
 
 
@@ -40,7 +40,7 @@ def tag_variants(tags: DataFrame) -> DataFrame:
 
 def worst_tags_normalized(ratings: DataFrame, tags: DataFrame, k: int = 5, min_count: int = 10) -> DataFrame:
     """:func:`reelstats.plans.reports.worst_tags` over tag normal forms."""
-    return _ranked_tags(ratings, with_normal_tags(tags), k, min_count, worst=True, tag_column="normalized")
+    return ranked_tags(ratings, with_normal_tags(tags), k, min_count, worst=True, tag_column="normalized")
 
 
 def tag_cooccurrence(tags: DataFrame, block: int = 256) -> DataFrame:

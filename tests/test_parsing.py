@@ -54,6 +54,7 @@ def test_nan_text_reads_nan(spark):
 
 
 def test_rating_message_edge_cases(spark):
+    # Made-up payloads, several deliberately malformed.
     values = [
         b'{"userId":"1","movieId":"2","rating":"4","timestamp":"9"}',
         b'{"userId":1,"movieId":2,"rating":4.5,"extra":true}',

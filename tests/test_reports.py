@@ -38,7 +38,7 @@ def test_stats_match_reference(spark, sf001):
 
 @pytest.fixture()
 def edge_tables(spark):
-    """Five movies covering a repeated tag, ties, a threshold edge, a missing title and an unrated tag."""
+    """Five made-up movies covering a repeated tag, ties, a threshold edge, a missing title and an unrated tag."""
     movies = spark.createDataFrame(
         [(1, "A", "x"), (2, "B", "x"), (3, "C", "x"), (5, "E", "x")],
         "movieId int, title string, genres string",

@@ -16,6 +16,7 @@ from reelstats.sources.topics import TopicSource, _kafka_offsets
 
 def test_csv_drop_reads_quoted_cells_as_strings(spark, scratch):
     path = os.path.join(scratch, "movies.csv")
+    # Made-up catalog rows with quoted commas, doubled quotes and a bad id.
     with open(path, "w", encoding="utf-8") as f:
         f.write('movieId,title,genres\n')
         f.write('1,"Heat, Part ""Two"" (1995)",Action|Crime\n')
@@ -38,6 +39,7 @@ def test_csv_report_round_trip(spark, scratch):
 
 
 def test_publish_then_parse_is_lossless(spark, scratch):
+    # Made-up CSV rows: a repeat, non-ASCII text, empty cells.
     rows = [("1", "Heat (1995)", "Action"), ("1", "Heat (1995)", "Action"), ("2", "Ünïcode 🎬", None), (None, "x", "y")]
     csv = spark.createDataFrame(rows, "movieId string, title string, genres string")
     topic = TopicSource.parquet(f"{scratch}/topic", "catalog.movies.v1")
