@@ -143,12 +143,13 @@ def rejected_messages(raw: DataFrame, spec: TableSpec) -> DataFrame:
         "key", "value", "topic", "partition", "offset", F.col("timestamp").alias("record_time"),
         payload_text(F.col("value")).alias("_text"),
     )
+    needed = spec.subset(spec.required)
     staged = staged.select(
-        "*", payload_fields(F.col("_text"), spec.text_schema).alias("_fields")
+        "*", payload_fields(F.col("_text"), needed.text_schema).alias("_fields")
     )
     typed = staged.select(
         "key", "value", "topic", "partition", "offset", "record_time", "_text",
-        F.inline(F.array(typed_struct(F.col("_fields"), spec))),
+        F.inline(F.array(typed_struct(F.col("_fields"), needed))),
     )
     dropped = typed.where(~keep_condition(spec))
     return dropped.select(
@@ -168,10 +169,11 @@ def ingest_counts(raws: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for name, raw in raws.items():
         spec = SPECS[name]
+        needed = spec.subset(spec.required)
         staged = raw.select(
-            payload_fields(payload_text(F.col("value")), spec.text_schema).alias("_fields")
+            payload_fields(payload_text(F.col("value")), needed.text_schema).alias("_fields")
         )
-        flagged = staged.select(F.inline(F.array(typed_struct(F.col("_fields"), spec))))
+        flagged = staged.select(F.inline(F.array(typed_struct(F.col("_fields"), needed))))
         parts.append(
             flagged.agg(
                 F.count(F.lit(1)).alias("read_count"),
