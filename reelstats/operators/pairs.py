@@ -34,17 +34,29 @@ def pair_sums(entries: DataFrame, row: str, col: str, value: str | None = None,
     sized = sized.withColumn("blk", F.pmod(F.xxhash64("c"), F.col("nb")).cast("int"))
     # The number of pair terms is known from the degrees before any pair is
     # built; spread the join over enough tasks to keep each one's share bounded.
-    terms = degree.agg(F.sum(F.col("d") * F.col("d"))).first()[0] or 0
+    terms = (degree.agg(F.sum(F.col("d") * F.col("d"))).first()[0] or 0) // 2
     spark = entries.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-int(terms) // pairs_per_task))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("nb") - 1))
-    left = sized.select("r", F.col("c").alias("a"), F.col("v").alias("va"),
-                        F.col("blk").alias("bi"), every_block.alias("bj"))
-    right = sized.select("r", F.col("c").alias("b"), F.col("v").alias("vb"),
-                         every_block.alias("bi"), F.col("blk").alias("bj"))
+    # Block pairs are visited once (bi <= bj): an item in block x joins as the
+    # left side of keys (x, x..nb-1) and as the right side of keys (0..x, x).
+    later_blocks = F.explode(F.sequence(F.col("blk"), F.col("nb") - 1))
+    earlier_blocks = F.explode(F.sequence(F.lit(0), F.col("blk")))
+    left = sized.select("r", F.col("c").alias("x"), F.col("v").alias("vx"),
+                        F.col("blk").alias("bi"), later_blocks.alias("bj"))
+    right = sized.select("r", F.col("c").alias("y"), F.col("v").alias("vy"),
+                         earlier_blocks.alias("bi"), F.col("blk").alias("bj"))
     left = left.repartition(tasks, "r", "bi", "bj")
     right = right.repartition(tasks, "r", "bi", "bj")
-    joined = left.join(right, ["r", "bi", "bj"]).where(F.col("a") < F.col("b"))
+    joined = left.join(right, ["r", "bi", "bj"]).where(
+        (F.col("bi") < F.col("bj")) | (F.col("x") < F.col("y"))
+    )
+    swap = F.col("x") > F.col("y")
+    joined = joined.select(
+        F.when(swap, F.col("y")).otherwise(F.col("x")).alias("a"),
+        F.when(swap, F.col("x")).otherwise(F.col("y")).alias("b"),
+        F.when(swap, F.col("vy")).otherwise(F.col("vx")).alias("va"),
+        F.when(swap, F.col("vx")).otherwise(F.col("vy")).alias("vb"),
+    )
     return joined.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("va") * F.col("vb")).alias("dot"),
