@@ -58,8 +58,10 @@ class TopicSource:
         arrives in fewer partitions than ``min_partitions`` (default: the
         session's parallelism) is spread over that many: Kafka splits its
         offset ranges (``minPartitions``), a Parquet topic held in a few row
-        groups is redistributed round-robin. Large topics already arrive in
-        more partitions than that and are left as they are.
+        groups is redistributed round-robin once its files reach
+        ``SPREAD_FROM_BYTES`` (below that one task parses it faster than a
+        shuffle moves it). Large topics already arrive in more partitions
+        than that and are left as they are.
         """
         wanted = self.min_partitions or spark.sparkContext.defaultParallelism
         if self.kind == "kafka":
@@ -81,7 +83,7 @@ class TopicSource:
         else:
             cond = _offset_window(starting, ending)
             df = df if cond is None else df.where(cond)
-        if df.rdd.getNumPartitions() < wanted:
+        if df.rdd.getNumPartitions() < wanted and _total_bytes(spark, df.inputFiles()) >= SPREAD_FROM_BYTES:
             df = df.repartition(wanted)
         return df
 
@@ -158,6 +160,20 @@ def _kafka_offsets(topic: str, offsets: dict[int, int] | None, default: str, shi
     return json.dumps({topic: {str(p): int(o) + shift for p, o in offsets.items()}})
 
 
+# Parquet topics smaller than this are parsed where they are read.
+SPREAD_FROM_BYTES = 4 * 1024 * 1024
+
+
+def _total_bytes(spark: SparkSession, files: list[str]) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
 # Up to this many per-partition bounds are written into the filter itself;
 # beyond it they are joined in as a (broadcast) table of one row per partition.
 _INLINE_BOUNDS = 64
