@@ -84,3 +84,24 @@ def test_many_partition_bounds_use_a_join(spark, scratch):
     got = topic.read(spark, starting=starting, ending=ending)
     assert sorted((r["partition"], r["offset"]) for r in got.collect()) == [(p, 1) for p in range(99)]
     assert topic.read(spark, starting=starting).count() == 200
+
+
+def test_publish_jobs_round_trip_the_csv_drop(spark, sf0001, scratch):
+    from collections import Counter
+
+    from reelstats.jobs.ingest import publish_ratings, publish_tags
+    from reelstats.schemas import RATINGS, TAGS
+    from reelstats.sources.tables import TableFolder
+
+    for job, spec, table in ((publish_ratings, RATINGS, "ratings"), (publish_tags, TAGS, "tags")):
+        out = job(spark, sf0001, f"{scratch}/{table}")
+        assert out.columns == ["key", "value"]
+        sent = Counter(
+            (r["key"], tuple(json.loads(r["value"])[f] for f in spec.fields)) for r in out.collect()
+        )
+        cells = TableFolder(spark, sf0001).csv_drop(table).collect()
+        expected = Counter(
+            (r["movieId"] or "", tuple(r[f] if r[f] is not None else "" for f in spec.fields)) for r in cells
+        )
+        assert sent == expected
+        assert all(set(json.loads(r["value"])) == set(spec.fields) for r in out.limit(50).collect())

@@ -192,3 +192,12 @@ def test_hourly_windows_close_and_drop_late_rows(spark, scratch):
     start_hourly_counts(spark, topic, f"{scratch}/out", f"{scratch}/ck", delay="1 hour").awaitTermination()
     out = {r["window_start"].timestamp(): r["rating_count"] for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert out.get(float(base)) == 10
+
+
+def test_late_ratings_stream_equals_batch(spark, sf0001, scratch):
+    from reelstats.jobs.activity import late_ratings
+    from reelstats.jobs.streams import late_ratings_stream
+
+    streamed = late_ratings_stream(spark, sf0001, f"{scratch}/late")
+    batch = late_ratings(spark, sf0001)
+    assert rows(streamed.select(batch.columns).collect()) == rows(batch.collect())
