@@ -123,8 +123,9 @@ class TopicSource:
         """Append ``key``/``value`` messages (string or binary) to the topic.
 
         For the Parquet form each message also gets a partition number fixed
-        by its key (``crc32(key) % partitions``), an offset unique within the
-        write, and the write time as record time.
+        by its key (``crc32(key) % partitions``), an offset above every offset
+        already in the topic (increasing, with gaps), and the write time as
+        record time.
         """
         if self.kind == "kafka":
             writer = (
@@ -138,6 +139,12 @@ class TopicSource:
             writer.save()
             return
         n = partitions or 1
+        # Offsets continue above everything already in the topic, so
+        # (topic, partition, offset) keeps identifying one message across appends.
+        base = 0
+        if _total_bytes_or_none(messages.sparkSession, self.location) is not None:
+            top = self.read(messages.sparkSession).agg(F.max("offset")).first()[0]
+            base = 0 if top is None else top + 1
         key = F.col("key").cast("binary")
         out = messages.select(
             key.alias("key"),
@@ -147,7 +154,7 @@ class TopicSource:
             .otherwise(F.pmod(F.crc32(key), F.lit(n)))
             .cast("int")
             .alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
+            (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
@@ -174,6 +181,16 @@ def _total_bytes(spark: SparkSession, files: list[str]) -> int:
     return total
 
 
+def _total_bytes_or_none(spark: SparkSession, location: str) -> int | None:
+    """Size of the files at ``location``, or None when nothing is there yet."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    return int(fs.getContentSummary(path).getLength())
+
+
 # Up to this many per-partition bounds are written into the filter itself;
 # beyond it they are joined in as a (broadcast) table of one row per partition.
 _INLINE_BOUNDS = 64

@@ -56,6 +56,7 @@ def test_publish_then_parse_is_lossless(spark, scratch):
     assert [tuple(r) for r in typed] == [(1, 4), (2, 2)]
     same_key = raw.where(F.col("key").cast("string") == "1").select("partition").distinct().count()
     assert same_key == 1
+    assert raw.select("partition", "offset").distinct().count() == 8
 
 
 def test_topic_offset_window(spark, scratch):
