@@ -103,7 +103,7 @@ def trending_movies(ratings: DataFrame, k: int = 20, days: int = 30) -> DataFram
     with the ``days`` before; ranked by growth, recent count, movieId."""
     valid = ratings.where(in_time_range())
     span = days * 86_400
-    end = valid.agg(F.max("timestamp")).scalar()
+    end = F.coalesce(valid.agg(F.max("timestamp")).scalar(), F.lit(0))
     t = F.col("timestamp")
     recent = (t > end - span) & (t <= end)
     previous = (t > end - 2 * span) & (t <= end - span)
@@ -226,7 +226,7 @@ def top_movies_damped(ratings: DataFrame, k: int = 10, damping: float = 10.0) ->
     """Movies ranked by ``(C*m + s) / (C + n)``: the mean pulled toward the overall
     mean ``m`` by ``C`` virtual ratings; valid ratings (0.5..5) only."""
     valid = ratings.where(F.col("rating").between(0.5, 5.0))
-    mean = valid.agg(F.avg("rating")).scalar()
+    mean = F.coalesce(valid.agg(F.avg("rating")).scalar(), F.lit(0.0))
     sums = movie_rating_sums(valid)
     scored = sums.select(
         "movieId",

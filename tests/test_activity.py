@@ -77,3 +77,11 @@ def test_bernoulli_sample_size_and_repeatability(spark, sf001):
     size = a.count()
     assert abs(size - n * 0.1) <= 4 * (n * 0.1 * 0.9) ** 0.5 + 1
     assert rows(a.collect()) == rows(sample_ratings(spark, sf001, fraction=0.1, seed=5).repartition(3).collect())
+
+
+def test_time_reports_accept_empty_input(spark):
+    empty = spark.createDataFrame([], "userId int, movieId int, rating double, timestamp bigint")
+    assert activity.trending_movies(empty).count() == 0
+    assert activity.top_movies_damped(empty).count() == 0
+    assert activity.user_sessions(empty).count() == 0
+    assert activity.burst_raters(empty).count() == 0
