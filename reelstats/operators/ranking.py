@@ -40,3 +40,21 @@ def top_k_per_group(
     return df.withColumn(rank_column, F.row_number().over(w)).where(
         F.col(rank_column) <= k
     )
+
+
+def positions(df: DataFrame, order: Sequence[Column], column: str = "position") -> DataFrame:
+    """Number all rows 1, 2, ... in ``order`` (a total order) without one-task sorting.
+
+    Rows are range-partitioned on the order, numbered within each range, and
+    shifted by the row counts of the ranges before it (one small row per
+    range). Everything stays in the JVM.
+    """
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranged = df.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id())
+    numbered = ranged.withColumn("_n", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_offset"))
+    return numbered.join(F.broadcast(offsets), "_range").select(
+        *df.columns, (F.col("_offset") + F.col("_n")).cast("long").alias(column)
+    )

@@ -46,3 +46,17 @@ def test_movies_for_tags_roll_up_to_worst_tags(spark, sf001):
     for tag, (count, mean) in expected.items():
         assert got[tag][0] == count
         assert abs(got[tag][1] - mean) < 1e-9
+
+
+def test_positions_number_rows_in_order(spark):
+    from reelstats.operators.ranking import positions
+
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        df = spark.range(0, 500).select((F.col("id") * 7919 % 500).alias("k"), (F.col("id") % 3).alias("g"))
+        got = positions(df, [F.col("g").desc(), F.col("k").asc()], "p").orderBy("p").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    expected = sorted(((r["g"], r["k"]) for r in df.collect()), key=lambda x: (-x[0], x[1]))
+    assert [r["p"] for r in got] == list(range(1, 501))
+    assert [(r["g"], r["k"]) for r in got] == expected
