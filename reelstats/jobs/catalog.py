@@ -138,3 +138,10 @@ def untagged_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rated movies that carry no tag."""
     return catalog.untagged_rated_movies(typed_ratings(spark, tables_dir, fields=("movieId",)),
                                          typed_tags(spark, tables_dir, fields=("movieId",)))
+
+
+def genre_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings and mean rating per genre and UTC month of the payload time."""
+    genres = catalog.movie_genres(typed_movies(spark, tables_dir, fields=("movieId", "genres")))
+    ratings = typed_ratings(spark, tables_dir, fields=("movieId", "rating", "timestamp"))
+    return catalog.genre_monthly_trend(genres, ratings)

@@ -187,3 +187,30 @@ WHERE movieId NOT IN (SELECT movieId FROM movies) GROUP BY movieId"""
 UNTAGGED_RATED_MOVIES_SQL = f"""WITH {TYPED_TABLES_SQL}
 SELECT movieId, count(*) AS rating_count FROM ratings
 WHERE movieId NOT IN (SELECT movieId FROM tags) GROUP BY movieId"""
+
+
+def genre_monthly_trend(genres: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre and UTC month ('YYYY-MM') of the payload time: ratings and mean rating.
+
+    Ratings are first summed per (movie, month), so a popular movie joins its
+    genres with one row per month; a rating counts once in each genre of its movie.
+    """
+    from reelstats.plans.activity import in_time_range, utc_day
+
+    day = utc_day()
+    month = F.format_string("%04d-%02d", F.year(day), F.month(day))
+    per_movie = ratings.where(in_time_range()).groupBy("movieId", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+    )
+    agg = per_movie.join(genres, "movieId").groupBy("genre", "month").agg(
+        F.sum("n").alias("rating_count"), F.sum("s").alias("_s")
+    )
+    return agg.select("genre", "month", "rating_count", (F.col("_s") / F.col("rating_count")).alias("avg_rating"))
+
+
+GENRE_MONTHLY_TREND_SQL = f"""WITH {TYPED_TABLES_SQL}, {_GENRES}
+SELECT genre, strftime(to_timestamp("timestamp") AT TIME ZONE 'UTC', '%Y-%m') AS month,
+       count(*) AS rating_count, avg(rating) AS avg_rating
+FROM ratings JOIN movie_genres USING (movieId)
+WHERE "timestamp" BETWEEN 0 AND 4102444799
+GROUP BY 1, 2"""

@@ -71,3 +71,11 @@ def test_tag_profile_ties_go_to_smallest_text(spark):
     )
     got = rows(catalog.movie_tag_profile(df).collect())
     assert got == [(1, 4, 2, "a", 2), (2, 1, 1, "z", 1)]
+
+
+def test_genre_monthly_trend_matches_reference(spark, sf001):
+    from conftest import assert_same
+    from reelstats.jobs.catalog import genre_monthly_trend
+    from reelstats.plans.catalog import GENRE_MONTHLY_TREND_SQL
+
+    assert_same(genre_monthly_trend(spark, sf001), GENRE_MONTHLY_TREND_SQL, sf001)
