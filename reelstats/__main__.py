@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from pyspark.sql import SparkSession
@@ -51,6 +52,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not args.tables_dir:
         parser.error("tables_dir is required")
+    logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"reelstats-{args.job}").getOrCreate()
     fn = jobs[args.job]
     params = list(inspect.signature(fn).parameters)

@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, then digits with an optional fraction, or a bare fraction.
-_INTEGER_TEXT = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
+_INTEGER_TEXT = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)\z"
 # Optional sign, digits with optional point and fraction (or a bare fraction), optional exponent.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Words read as special floating-point values, compared without case.
-_SPECIAL_WORDS = ("infinity", "+infinity", "-infinity", "nan")
+_SPECIAL_WORDS = ("infinity", "-infinity", "nan")
 
 
 def parse_integer(text: Column, bits: int = 32) -> Column:

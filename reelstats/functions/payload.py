@@ -17,11 +17,15 @@ def payload_fields(text: Column, schema: T.StructType) -> Column:
 
     Names match exactly and case-sensitively; other fields are ignored. A JSON
     string gives its text, a bare number or boolean its literal text, null or
-    absence NULL. Invalid JSON and non-objects give a struct of NULLs.
+    absence NULL. Anything that is not exactly one valid JSON object gives NULL.
     """
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    # The parser stops after one value; with the text inside another one, what follows it is an error too.
+    whole = F.concat(F.lit('[{"payload":'), text, F.lit("}]"))
+    outer = T.ArrayType(T.StructType([T.StructField("payload", schema)]))
+    parsed = F.from_json(whole, outer, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.get(parsed, F.lit(0))["payload"])
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (``{}`` included); false for arrays, scalars, junk."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one JSON object (``{}`` included), by the rule of :func:`payload_fields`."""
+    return payload_fields(text, T.StructType([T.StructField("_", T.StringType())])).isNotNull()

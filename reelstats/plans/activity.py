@@ -141,8 +141,9 @@ def rating_drift(ratings: DataFrame, split: int = 1_650_000_000, min_rows: int =
 def late_ratings(ratings_meta: DataFrame, max_delay: int = 86_400) -> DataFrame:
     """Kept rating messages published more than ``max_delay`` seconds after their
     payload time (record time truncated to whole seconds)."""
-    delay = F.unix_seconds(F.col("record_time")) - F.col("timestamp")
-    return ratings_meta.where(F.col("timestamp").isNotNull() & (delay > max_delay)).select(
+    published = F.unix_seconds(F.col("record_time"))
+    delay = F.try_subtract(published, F.col("timestamp"))  # a payload time may be any 64-bit number
+    return ratings_meta.where(F.col("timestamp") < published - max_delay).select(
         "partition", "offset", "userId", "movieId", "rating",
         F.col("timestamp").alias("event_time"), "record_time", delay.alias("delay_seconds"),
     )
@@ -174,10 +175,11 @@ def median_rating_per_movie(ratings: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL raters per movie."""
+def approx_distinct_raters(ratings: DataFrame, lg_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct non-NULL raters per movie, from sketches of at most
+    2^``lg_size`` registers that stay small for movies with few raters."""
     return ratings.groupBy("movieId").agg(
-        F.approx_count_distinct("userId", rsd).cast("double").alias("approx_users")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("userId", F.lit(lg_size))), F.lit(0)).cast("double").alias("approx_users")
     )
 
 
@@ -190,14 +192,14 @@ def approx_median_rating(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def approx_top_tags(tags: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most used exact tag texts with their row counts.
+def approx_top_tags(tags: DataFrame, k: int = 20, tracked: int = 20_000) -> DataFrame:
+    """The ``k`` most used exact tag texts with their row counts, in bounded memory.
 
-    Counting is a map-side-combined aggregation (each task keeps one counter
-    per distinct tag it sees and spills beyond its memory budget), followed
-    by a bounded top-k; the counts are exact, within any error allowance.
+    Each task counts at most ``tracked`` tags at a time, which keeps the error
+    of a count below a thousandth of the rows.
     """
-    counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("approx_count"))
+    found = tags.agg(F.expr(f"approx_top_k(tag, {5 * k}, {tracked})").alias("top"))
+    counts = found.select(F.inline("top")).select(F.col("item").alias("tag"), F.col("count").alias("approx_count"))
     order = [F.col("approx_count").desc(), F.col("tag").asc()]
     return ranked(counts, k, order).select(
         F.col("rank").cast("int").alias("rank"), "tag", "approx_count"

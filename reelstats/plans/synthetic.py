@@ -11,10 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The five genre strings a generated movie draws from.
-GENRES = ("Action|Adventure", "Drama", "Comedy", "Sci-Fi", "Romance")
-# The ten tags a generated tag row draws from.
-TAGS = ("funny", "boring", "classic", "underrated", "overrated", "must-see", "slow", "violent", "family", "confusing")
 # Range of generated epoch-second timestamps, both ends included.
 FIRST_SECOND = 1_600_000_000
 LAST_SECOND = 1_700_000_000
@@ -43,13 +39,13 @@ def _rating_text(half_steps: Column) -> Column:
     return F.when(half_steps % 2 == 0, whole).otherwise(F.concat(whole, F.lit(".5")))
 
 
-def generate_movies(spark: SparkSession, n: int = 100, seed: int = 42) -> DataFrame:
-    """``movieId`` 1..n, title ``Movie <id>``, one genre string each (all as text)."""
+def generate_movies(spark: SparkSession, genres: tuple[str, ...], n: int = 100, seed: int = 42) -> DataFrame:
+    """``movieId`` 1..n, title ``Movie <id>``, one of ``genres`` each (all as text)."""
     ids = spark.range(1, n + 1)
     return ids.select(
         F.col("id").cast("string").alias("movieId"),
         F.format_string("Movie %d", F.col("id")).alias("title"),
-        uniform_choice(seed, "genres", F.col("id"), GENRES).alias("genres"),
+        uniform_choice(seed, "genres", F.col("id"), genres).alias("genres"),
     )
 
 
@@ -66,24 +62,24 @@ def generate_ratings(spark: SparkSession, n: int = 1000, users: int = 50, movies
     )
 
 
-def generate_tags(spark: SparkSession, n: int = 300, users: int = 50, movies: int = 100,
+def generate_tags(spark: SparkSession, tags: tuple[str, ...], n: int = 300, users: int = 50, movies: int = 100,
                   seed: int = 42) -> DataFrame:
-    """``n`` tag rows: uniform user, movie, one of ten tags and time (all as text)."""
+    """``n`` tag rows: uniform user, movie, one of ``tags`` and time (all as text)."""
     ids = spark.range(n)
     i = F.col("id")
     return ids.select(
         uniform_int(seed, "userId", i, 1, users).cast("string").alias("userId"),
         uniform_int(seed, "movieId", i, 1, movies).cast("string").alias("movieId"),
-        uniform_choice(seed, "tag", i, TAGS).alias("tag"),
+        uniform_choice(seed, "tag", i, tags).alias("tag"),
         uniform_int(seed, "timestamp", i, FIRST_SECOND, LAST_SECOND).cast("string").alias("timestamp"),
     )
 
 
-def write_generated(df: DataFrame, path: str) -> None:
-    """Write a generated table as header CSV files (one file when it is small)."""
+def write_generated(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write a generated table as header CSV files, or as one."""
     from reelstats.sources.csv_drop import write_csv_report
 
-    write_csv_report(df, path, single_file=df.rdd.getNumPartitions() <= 1)
+    write_csv_report(df, path, single_file)
 
 
 # Reference SQL (DuckDB) for one draw, to check the hash reproduces outside Spark.

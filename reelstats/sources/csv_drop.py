@@ -37,6 +37,8 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> None
         out.write.mode("overwrite")
         .option("header", "true")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

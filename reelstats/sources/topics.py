@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.schemas import MESSAGE_SCHEMA
+from reelstats.sources.snapshots import path_exists
 
 
 @dataclass(frozen=True)
@@ -31,10 +33,12 @@ class TopicSource:
     topic: str = ""
     options: dict = field(default_factory=dict)
     min_partitions: int | None = None
+    partitions: int | None = None
 
     @staticmethod
-    def kafka(servers: str, topic: str, **options: str) -> "TopicSource":
-        return TopicSource("kafka", servers, topic, dict(options))
+    def kafka(servers: str, topic: str, partitions: int | None = None, **options: str) -> "TopicSource":
+        """``partitions`` is the topic's partition count, needed to resume from committed offsets."""
+        return TopicSource("kafka", servers, topic, dict(options), partitions=partitions)
 
     @staticmethod
     def parquet(path: str, topic: str = "", min_partitions: int | None = None) -> "TopicSource":
@@ -54,37 +58,28 @@ class TopicSource:
         ``ending`` to the last offset to include. Missing offsets (compacted
         or expired) are skipped rather than failing the job.
 
-        Parsing messages costs far more than reading them, so a batch that
-        arrives in fewer partitions than ``min_partitions`` (default: the
-        session's parallelism) is spread over that many: Kafka splits its
-        offset ranges (``minPartitions``), a Parquet topic held in a few row
-        groups is redistributed round-robin once its files reach
-        ``SPREAD_FROM_BYTES`` (below that one task parses it faster than a
-        shuffle moves it). Large topics already arrive in more partitions
-        than that and are left as they are.
+        ``min_partitions``, where given, spreads the batch over that many
+        tasks: Kafka splits its offset ranges, a Parquet topic is dealt anew.
         """
-        wanted = self.min_partitions or spark.sparkContext.defaultParallelism
         if self.kind == "kafka":
             reader = (
                 spark.read.format("kafka")
                 .option("kafka.bootstrap.servers", self.location)
                 .option("subscribe", self.topic)
                 .option("failOnDataLoss", "false")
-                .option("startingOffsets", _kafka_offsets(self.topic, starting, "earliest", 1))
-                .option("endingOffsets", _kafka_offsets(self.topic, ending, "latest", 1))
-                .option("minPartitions", str(wanted))
+                .option("startingOffsets", _kafka_offsets(self.topic, starting, "earliest", self.partitions))
+                .option("endingOffsets", _kafka_offsets(self.topic, ending, "latest", self.partitions))
             )
+            if self.min_partitions:
+                reader = reader.option("minPartitions", str(self.min_partitions))
             for k, v in self.options.items():
                 reader = reader.option(k, v)
             return reader.load()
         df = spark.read.schema(MESSAGE_SCHEMA).parquet(self.location)
-        if len(starting or {}) + len(ending or {}) > _INLINE_BOUNDS:
-            df = _join_offset_window(spark, df, starting, ending)
-        else:
-            cond = _offset_window(starting, ending)
-            df = df if cond is None else df.where(cond)
-        if df.rdd.getNumPartitions() < wanted and _total_bytes(spark, df.inputFiles()) >= SPREAD_FROM_BYTES:
-            df = df.repartition(wanted)
+        cond = _offset_window(starting, ending)
+        df = df if cond is None else df.where(cond)
+        if self.min_partitions:
+            df = df.repartition(self.min_partitions)
         return df
 
     def end_offsets(self, spark: SparkSession) -> DataFrame:
@@ -117,6 +112,13 @@ class TopicSource:
             reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
         return reader.parquet(_stream_path(self.location))
 
+    def next_offset(self, spark: SparkSession) -> int:
+        """An offset above all in a Parquet topic; 0 where nothing is there yet."""
+        if not path_exists(spark, self.location):
+            return 0
+        top = spark.read.schema(MESSAGE_SCHEMA).parquet(self.location).agg(F.max("offset")).first()[0]
+        return 0 if top is None else top + 1
+
     # -- sink --------------------------------------------------------------
 
     def append(self, messages: DataFrame, partitions: int | None = None) -> None:
@@ -141,10 +143,7 @@ class TopicSource:
         n = partitions or 1
         # Offsets continue above everything already in the topic, so
         # (topic, partition, offset) keeps identifying one message across appends.
-        base = 0
-        if _total_bytes_or_none(messages.sparkSession, self.location) is not None:
-            top = self.read(messages.sparkSession).agg(F.max("offset")).first()[0]
-            base = 0 if top is None else top + 1
+        base = self.next_offset(messages.sparkSession)
         key = F.col("key").cast("binary")
         out = messages.select(
             key.alias("key"),
@@ -161,70 +160,37 @@ class TopicSource:
         out.write.mode("append").parquet(self.location)
 
 
-def _kafka_offsets(topic: str, offsets: dict[int, int] | None, default: str, shift: int) -> str:
+def _kafka_offsets(topic: str, offsets: dict[int, int] | None, default: str, partitions: int | None = None) -> str:
+    """Offsets as the Kafka source takes them, for every one of the topic's ``partitions``.
+
+    The source wants all partitions named: those without a committed offset,
+    being new or empty so far, begin at the earliest (-2) or end at the latest (-1).
+    """
     if offsets is None:
         return default
-    return json.dumps({topic: {str(p): int(o) + shift for p, o in offsets.items()}})
-
-
-# Parquet topics smaller than this are parsed where they are read.
-SPREAD_FROM_BYTES = 4 * 1024 * 1024
-
-
-def _total_bytes(spark: SparkSession, files: list[str]) -> int:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def _total_bytes_or_none(spark: SparkSession, location: str) -> int | None:
-    """Size of the files at ``location``, or None when nothing is there yet."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    return int(fs.getContentSummary(path).getLength())
-
-
-# Up to this many per-partition bounds are written into the filter itself;
-# beyond it they are joined in as a (broadcast) table of one row per partition.
-_INLINE_BOUNDS = 64
-
-
-def _join_offset_window(spark: SparkSession, df: DataFrame, starting: dict[int, int] | None,
-                        ending: dict[int, int] | None) -> DataFrame:
-    parts = sorted(set(starting or {}) | set(ending or {}))
-    bounds = spark.createDataFrame(
-        [(p, (starting or {}).get(p), (ending or {}).get(p)) for p in parts],
-        "partition int, after long, upto long",
-    )
-    joined = df.join(F.broadcast(bounds), "partition", "left")
-    after_ok = F.col("after").isNull() | (F.col("offset") > F.col("after"))
-    if ending is not None:
-        upto_ok = F.col("upto").isNotNull() & (F.col("offset") <= F.col("upto"))
-    else:
-        upto_ok = F.lit(True)
-    return joined.where(after_ok & upto_ok).select(*MESSAGE_SCHEMA.fieldNames())
+    missing = {str(p): -2 if default == "earliest" else -1 for p in range(partitions or 0) if p not in offsets}
+    return json.dumps({topic: {**{str(p): int(o) + 1 for p, o in offsets.items()}, **missing}})
 
 
 def _offset_window(starting: dict[int, int] | None, ending: dict[int, int] | None) -> Column | None:
-    cond = None
+    """Plain comparisons, which Parquet checks against its statistics before reading a row group.
+
+    Partitions without a start are read from their beginning; with ``ending``
+    given, those without an end are left out.
+    """
+    partition, offset = F.col("partition"), F.col("offset")
+    conditions = []
     if starting:
-        after = F.lit(True)
+        after = ~partition.isin(*starting)
         for p, o in starting.items():
-            after = F.when(F.col("partition") == p, F.col("offset") > o).otherwise(after)
-        cond = after
+            after = after | ((partition == p) & (offset > o))
+        conditions.append(after)
     if ending is not None:
         upto = F.lit(False)
         for p, o in ending.items():
-            upto = F.when(F.col("partition") == p, F.col("offset") <= o).otherwise(upto)
-        cond = upto if cond is None else cond & upto
-    return cond
+            upto = upto | ((partition == p) & (offset <= o))
+        conditions.append(upto)
+    return reduce(Column.__and__, conditions) if conditions else None
 
 
 def _stream_path(location: str) -> str:

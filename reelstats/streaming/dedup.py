@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.plans.audit import dedupe_messages
@@ -15,6 +14,16 @@ from reelstats.sources.topics import TopicSource
 from reelstats.streaming.runner import run_batches
 
 
+# What is written of a message, and the batch its folder is named for. Later batches read digests alone.
+PASSED = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("digest", T.StringType()), T.StructField("batch", T.LongType())])
+
+
+def message_digest() -> Column:
+    """SHA-256 of key and value, with NULL apart from empty."""
+    parts = [F.coalesce(F.hex(c), F.lit("-")) for c in ("key", "value")]
+    return F.sha2(F.concat_ws(",", *parts), 256)
+
+
 def write_new_messages(batch: DataFrame, batch_id: int, table_path: str) -> None:
     """Pass on the messages of this batch whose (key, value) was never passed on before.
 
@@ -25,12 +34,12 @@ def write_new_messages(batch: DataFrame, batch_id: int, table_path: str) -> None
     its own folder, so it passes on exactly what it did the first time.
     """
     spark = batch.sparkSession
-    firsts = dedupe_messages(batch)
+    firsts = dedupe_messages(batch).withColumn("digest", message_digest())
     if snapshots.path_exists(spark, table_path):
-        seen = spark.read.parquet(table_path).where(F.col("batch") < batch_id).select("key", "value")
-        cond = reduce(lambda a, b: a & b, [firsts[c].eqNullSafe(seen[c]) for c in ("key", "value")])
-        firsts = firsts.join(seen, cond, "left_anti")
-    firsts.select(*MESSAGE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+        # The schema is given: a batch that was stopped midway leaves a folder without files.
+        seen = spark.read.schema(PASSED).parquet(table_path).where(F.col("batch") < batch_id).select("digest")
+        firsts = firsts.join(seen, "digest", "left_anti")
+    firsts.select(*MESSAGE_SCHEMA.fieldNames(), "digest").write.mode("overwrite").parquet(
         f"{table_path}/batch={batch_id}"
     )
 
@@ -45,4 +54,4 @@ def start_dedup(spark: SparkSession, topic: TopicSource, table_path: str, checkp
 def read_passed(spark: SparkSession, table_path: str) -> DataFrame:
     if not snapshots.path_exists(spark, table_path):
         return spark.createDataFrame([], MESSAGE_SCHEMA)
-    return spark.read.parquet(table_path).select(*MESSAGE_SCHEMA.fieldNames())
+    return spark.read.schema(PASSED).parquet(table_path).select(*MESSAGE_SCHEMA.fieldNames())

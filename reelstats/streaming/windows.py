@@ -11,6 +11,9 @@ from reelstats.plans.typed import parse_ratings
 from reelstats.sources.topics import TopicSource
 
 
+CLOCK_TOLERANCE = 300  # seconds by which a payload time may lie after its message's publication
+
+
 def hourly_rating_counts(ratings: DataFrame, delay: str = "2 hours", width: str = "1 hour") -> DataFrame:
     """Ratings per ``width`` window of payload time.
 
@@ -38,7 +41,11 @@ def start_hourly_counts(spark: SparkSession, topic: TopicSource, out_path: str,
                         max_per_trigger: int | None = None) -> StreamingQuery:
     """Append closed windows to Parquet files at ``out_path`` (exactly once, via the
     file sink's commit log)."""
-    counts = hourly_rating_counts(parse_ratings(topic.read_stream(spark, max_per_trigger)), delay)
+    ratings = parse_ratings(topic.read_stream(spark, max_per_trigger), {"record_time": "timestamp"})
+    # A wrong clock must not move the watermark past the ratings that follow.
+    ahead = F.col("timestamp") > F.unix_seconds("record_time") + CLOCK_TOLERANCE
+    ratings = ratings.where(~F.coalesce(ahead, F.lit(False)))
+    counts = hourly_rating_counts(ratings, delay)
     writer = (
         counts.writeStream.format("parquet")
         .outputMode("append")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import statistics
 
-from conftest import rows
+from table_checks import rows
 from reelstats.operators.sessions import busiest_windows, sessions
 from reelstats.plans import activity
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import rows
+from table_checks import rows
 from reelstats.functions.text import normal_form, with_normal_tags
 from reelstats.plans import catalog, tags
 
@@ -74,7 +74,7 @@ def test_tag_profile_ties_go_to_smallest_text(spark):
 
 
 def test_genre_monthly_trend_matches_reference(spark, sf001):
-    from conftest import assert_same
+    from table_checks import assert_same
     from reelstats.jobs.catalog import genre_monthly_trend
     from reelstats.plans.catalog import GENRE_MONTHLY_TREND_SQL
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from table_checks import rows
 from reelstats.jobs.incremental import load_increment, read_loaded
 from reelstats.plans.typed import parse_ratings
 from reelstats.sources.topics import TopicSource

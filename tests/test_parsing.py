@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from table_checks import rows
 from reelstats.functions.numbers import parse_decimal, parse_integer
 from reelstats.plans.typed import parse_ratings, parse_tags, rejected_messages, type_text_rows
 from reelstats.schemas import MESSAGE_SCHEMA, RATINGS, TAGS

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, rows
+from table_checks import assert_same, rows
 from reelstats.jobs import reports as jobs
 from reelstats.plans import reports
 from reelstats.plans.typed import PARSE_MOVIES_SQL, PARSE_RATINGS_SQL, PARSE_TAGS_SQL

@@ -70,8 +70,8 @@ def test_topic_offset_window(spark, scratch):
 
 
 def test_kafka_offsets_option_text():
-    assert _kafka_offsets("t", None, "earliest", 1) == "earliest"
-    assert json.loads(_kafka_offsets("t", {0: 4, 3: 9}, "latest", 1)) == {"t": {"0": 5, "3": 10}}
+    assert _kafka_offsets("t", None, "earliest") == "earliest"
+    assert json.loads(_kafka_offsets("t", {0: 4, 3: 9}, "latest")) == {"t": {"0": 5, "3": 10}}
 
 
 def test_many_partition_bounds_use_a_join(spark, scratch):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from table_checks import rows
 from reelstats.operators.ranking import top_k
 from reelstats.plans import reports
 from reelstats.plans.audit import dedupe_messages

@@ -10,6 +10,9 @@ from reelstats.plans.typed import type_text_rows
 from reelstats.schemas import MOVIES, RATINGS, TAGS
 
 
+GENRES, TAGS = ("Drama", "Comedy|War"), ("slow", "bright", "long")
+
+
 def test_tables_do_not_depend_on_partitioning(spark):
     a = synthetic.generate_ratings(spark, n=500, seed=3).collect()
     b = synthetic.generate_ratings(spark, n=500, seed=3).repartition(7).collect()
@@ -18,9 +21,9 @@ def test_tables_do_not_depend_on_partitioning(spark):
 
 
 def test_values_stay_in_their_ranges(spark):
-    movies = type_text_rows(synthetic.generate_movies(spark, 100), MOVIES)
+    movies = type_text_rows(synthetic.generate_movies(spark, GENRES, 100), MOVIES)
     ratings = type_text_rows(synthetic.generate_ratings(spark, 2000), RATINGS)
-    tags = type_text_rows(synthetic.generate_tags(spark, 300), TAGS)
+    tags = type_text_rows(synthetic.generate_tags(spark, TAGS, 300), TAGS)
     assert movies.count() == 100 and ratings.count() == 2000 and tags.count() == 300
     r = ratings.agg(F.min("userId"), F.max("userId"), F.min("movieId"), F.max("movieId"),
                     F.min("rating"), F.max("rating"), F.countDistinct("rating"),
@@ -28,8 +31,8 @@ def test_values_stay_in_their_ranges(spark):
     assert (r[0], r[1], r[2], r[3]) == (1, 50, 1, 100)
     assert (r[4], r[5], r[6]) == (0.5, 5.0, 10)
     assert synthetic.FIRST_SECOND <= r[7] and r[8] <= synthetic.LAST_SECOND
-    assert {x["tag"] for x in tags.select("tag").distinct().collect()} <= set(synthetic.TAGS)
-    assert {x["genres"] for x in movies.select("genres").distinct().collect()} <= set(synthetic.GENRES)
+    assert {x["tag"] for x in tags.select("tag").distinct().collect()} <= set(TAGS)
+    assert {x["genres"] for x in movies.select("genres").distinct().collect()} <= set(GENRES)
     texts = {x["rating"] for x in synthetic.generate_ratings(spark, 2000).select("rating").distinct().collect()}
     assert "4" in texts and "4.5" in texts and "4.0" not in texts
 
