@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.runtime import materialize
+from reelstats.runtime import discard, materialize
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -37,4 +37,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == state or not now[0]:
             return links
         state = now
-        links = materialize(_star(_star(links, large=True), large=False), "links")
+        before, links = links, materialize(_star(_star(links, large=True), large=False), "links")
+        discard(before)

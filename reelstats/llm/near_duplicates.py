@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelstats.llm.components import connected_components
 from reelstats.llm.tokens import binary_array
 from reelstats.llm.words import split_words, text_slices
-from reelstats.runtime import materialize
+from reelstats.runtime import discard, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -120,7 +120,7 @@ def describe_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
-def candidate_links(described: DataFrame, percent: int) -> DataFrame:
+def candidate_links(leaders: DataFrame, percent: int) -> DataFrame:
     """(a, b, alike) for documents that meet in a node and whose sketches do not rule a link out."""
     expected = (1 + percent / 100) / 2
     least = expected - 3.5 * (expected * (1 - expected) / TOKENS) ** 0.5
@@ -153,14 +153,17 @@ def candidate_links(described: DataFrame, percent: int) -> DataFrame:
                 ids = table.column("doc_id").combine_chunks()
                 yield pa.record_batch({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b)), "alike": pa.array(TOKENS - different, pa.int64())})
 
-    reached = described.select("doc_id", "bits", F.explode(F.arrays_zip("nodes", "orders")).alias("p"))
+    reached = leaders.select("doc_id", "bits", F.explode(F.arrays_zip("nodes", "orders")).alias("p"))
     reached = materialize(reached.select("doc_id", "bits", F.col("p.nodes").alias("node"), F.col("p.orders").alias("order")), "paths")
     # Ranges over (node, order) also split a node that very many documents reach.
-    shards = int(described.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = int(leaders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = reached.repartitionByRange(shards, "node", "order", "doc_id").sortWithinPartitions("node", "order", "doc_id")
-    id_type = described.schema["doc_id"].dataType.simpleString()
+    id_type = leaders.schema["doc_id"].dataType.simpleString()
     links = ordered.mapInArrow(compare, f"a {id_type}, b {id_type}, alike long")
-    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "alike").where("a <> b").distinct()
+    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "alike").where("a <> b")
+    links = materialize(links.distinct(), "candidates")
+    discard(reached)
+    return links
 
 
 def full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -204,7 +207,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     whole = described.where("same IS NOT NULL AND doc_id IS NOT NULL")
     classes = materialize(whole.groupBy("same").agg(F.min("doc_id").alias("first")), "set-classes")
     leaders = whole.join(classes.select(F.col("first").alias("doc_id"), "same"), ["doc_id", "same"], "left_semi").dropDuplicates(["doc_id"])
-    links = materialize(candidate_links(leaders, percent), "candidates")
+    links = candidate_links(leaders, percent)
     ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     leading = docs.select("doc_id", "text").join(ends, "doc_id", "left_semi")
     sets = materialize(full_sets(leading, shingle_words).dropDuplicates(["doc_id"]), "full-sets")
@@ -216,6 +219,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     between = between.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
     more = materialize(confirmed(between, sets, percent), "confirmed")
     labels = connected_components(labels.union(more))
+    discard(links, sets, sure, more)
     named = classes.join(labels.select(F.col("a").alias("first"), F.col("b").alias("_root")), "first", "left")
     named = named.select("same", F.coalesce("_root", "first").alias("_named"))
     found = described.select("doc_id", "n_shingles", "same").join(named, "same", "left")
