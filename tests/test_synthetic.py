@@ -9,8 +9,7 @@ from reelstats.plans import synthetic
 from reelstats.plans.typed import type_text_rows
 from reelstats.schemas import MOVIES, RATINGS, TAGS
 
-
-GENRES, TAGS = ("Drama", "Comedy|War"), ("slow", "bright", "long")
+GENRE_POOL, TAG_POOL = ("Drama", "Comedy|War"), ("slow", "bright", "long")
 
 
 def test_tables_do_not_depend_on_partitioning(spark):
@@ -21,9 +20,9 @@ def test_tables_do_not_depend_on_partitioning(spark):
 
 
 def test_values_stay_in_their_ranges(spark):
-    movies = type_text_rows(synthetic.generate_movies(spark, GENRES, 100), MOVIES)
+    movies = type_text_rows(synthetic.generate_movies(spark, GENRE_POOL, 100), MOVIES)
     ratings = type_text_rows(synthetic.generate_ratings(spark, 2000), RATINGS)
-    tags = type_text_rows(synthetic.generate_tags(spark, TAGS, 300), TAGS)
+    tags = type_text_rows(synthetic.generate_tags(spark, TAG_POOL, 300), TAGS)
     assert movies.count() == 100 and ratings.count() == 2000 and tags.count() == 300
     r = ratings.agg(F.min("userId"), F.max("userId"), F.min("movieId"), F.max("movieId"),
                     F.min("rating"), F.max("rating"), F.countDistinct("rating"),
@@ -31,8 +30,8 @@ def test_values_stay_in_their_ranges(spark):
     assert (r[0], r[1], r[2], r[3]) == (1, 50, 1, 100)
     assert (r[4], r[5], r[6]) == (0.5, 5.0, 10)
     assert synthetic.FIRST_SECOND <= r[7] and r[8] <= synthetic.LAST_SECOND
-    assert {x["tag"] for x in tags.select("tag").distinct().collect()} <= set(TAGS)
-    assert {x["genres"] for x in movies.select("genres").distinct().collect()} <= set(GENRES)
+    assert {x["tag"] for x in tags.select("tag").distinct().collect()} <= set(TAG_POOL)
+    assert {x["genres"] for x in movies.select("genres").distinct().collect()} <= set(GENRE_POOL)
     texts = {x["rating"] for x in synthetic.generate_ratings(spark, 2000).select("rating").distinct().collect()}
     assert "4" in texts and "4.5" in texts and "4.0" not in texts
 
@@ -47,6 +46,6 @@ def test_draw_matches_reference_sql(spark):
 def test_written_csv_reads_back(spark, scratch):
     from reelstats.sources.csv_drop import read_csv_drop
 
-    synthetic.write_generated(synthetic.generate_tags(spark, 50).coalesce(1), f"{scratch}/tags")
+    synthetic.write_generated(synthetic.generate_tags(spark, TAG_POOL, 50).coalesce(1), f"{scratch}/tags")
     back = read_csv_drop(spark, f"{scratch}/tags", TAGS.fields)
-    assert sorted(back.collect()) == sorted(synthetic.generate_tags(spark, 50).collect())
+    assert sorted(back.collect()) == sorted(synthetic.generate_tags(spark, TAG_POOL, 50).collect())
