@@ -57,10 +57,21 @@ class _Mean:
         return out
 
 
-def telling_subwords(found: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Buckets whose documents lean to one label by more than chance allows, from doc * BUCKETS + bucket."""
-    documents = np.bincount(found % BUCKETS, minlength=BUCKETS)
-    positive = np.bincount(found % BUCKETS, labels[found // BUCKETS], BUCKETS)
+def telling_subwords(
+    doc: np.ndarray, word: np.ndarray, starts: np.ndarray, buckets: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """Buckets whose documents lean to one label by more than chance allows.
+
+    ``doc`` and ``word`` pair the documents, in order, with their distinct
+    words; a few documents are spread out to subwords at a time.
+    """
+    documents, positive = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for first in range(0, len(labels), 100):
+        some = slice(*np.searchsorted(doc, [first, first + 100]))
+        runs, each = ragged_take(starts, buckets, word[some])
+        found = np.unique(np.repeat(doc[some], np.diff(runs)) * BUCKETS + each)
+        documents += np.bincount(found % BUCKETS, minlength=BUCKETS)
+        positive += np.bincount(found % BUCKETS, labels[found // BUCKETS], BUCKETS)
     share = labels.mean()
     lean = (positive - documents * share) / np.sqrt(documents * share * (1 - share) + 1)
     return np.flatnonzero((np.abs(lean) > LEAN) & (documents >= LEAST_DOCUMENTS))
@@ -77,8 +88,7 @@ def train(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, float]:
     pair, count = np.unique(np.repeat(np.arange(len(texts)), length) * len(words) + codes, return_counts=True)
     doc, word = pair // len(words), pair % len(words)
     sizes, buckets = subwords(words)
-    runs, each = ragged_take(np.concatenate([[0], np.cumsum(sizes)]), buckets, word)
-    known = telling_subwords(np.unique(np.repeat(doc, np.diff(runs)) * BUCKETS + each), labels)
+    known = telling_subwords(doc, word, np.concatenate([[0], np.cumsum(sizes)]), buckets, labels)
     column = np.full(BUCKETS, -1)
     column[known] = np.arange(len(known))
     owner, told = np.repeat(np.arange(len(words)), sizes), column[buckets] >= 0
