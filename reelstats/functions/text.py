@@ -12,6 +12,8 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.spread import join_spread
+
 
 def normal_form(text: str | None) -> str | None:
     """NFC, then default lower-casing, then outer white space removed and inner runs made one space."""
@@ -42,4 +44,4 @@ def with_normal_tags(tags: DataFrame, column: str = "tag", out: str = "normalize
     """Add the normal form of ``column`` as ``out``, normalising each distinct text once."""
     vocabulary = tags.select(column).distinct().where(F.col(column).isNotNull())
     mapping = vocabulary.select(column, normalize_tag(F.col(column)).alias(out))
-    return tags.join(mapping, column, "left")
+    return join_spread(tags, mapping, [column], "left")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.jobs.common import typed_ratings, typed_tags
 from reelstats.plans import activity
+from reelstats.sources.tables import TableFolder
 
 
 def user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,6 +101,19 @@ def burst_raters(spark: SparkSession, tables_dir: str, width: int = 3600, thresh
 
 def ratings_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept ratings, mean and raters per client application."""
-    from reelstats.sources.tables import TableFolder
+    return activity.ratings_by_client(activity.ratings_with_client(TableFolder(spark, tables_dir).messages("ratings")))
 
-    return activity.ratings_by_client(TableFolder(spark, tables_dir).messages("ratings"))
+
+def client_version_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's ratings that each client application version sent."""
+    return activity.client_version_adoption(activity.ratings_with_client(TableFolder(spark, tables_dir).messages("ratings")))
+
+
+def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users who started rating in one month, how many rate in each later month."""
+    return activity.user_retention_cohorts(typed_ratings(spark, tables_dir))
+
+
+def rater_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each user's ratings agree with everyone else's."""
+    return activity.rater_agreement(activity.latest_user_ratings(typed_ratings(spark, tables_dir, meta=True)))

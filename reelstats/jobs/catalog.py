@@ -9,9 +9,13 @@ from pyspark.sql import types as T
 from reelstats.jobs.common import typed_movies, typed_ratings, typed_tags
 from reelstats.operators.pair_stats import movie_rating_sums
 from reelstats.operators.ranking import top_k_per_group
+from reelstats.operators.spread import join_spread
 from reelstats.plans import catalog
+from reelstats.plans.typed import type_text_rows
 from reelstats.runtime import fresh_dir
+from reelstats.schemas import MOVIES
 from reelstats.sources import snapshots
+from reelstats.sources.tables import TableFolder
 
 CATALOG_STATE = T.StructType(
     [
@@ -102,7 +106,7 @@ def user_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_pair = ratings.groupBy("userId", "movieId").agg(
         F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s")
     )
-    joined = per_pair.join(genres, "movieId")
+    joined = join_spread(per_pair, genres, ["movieId"])
     agg = joined.groupBy("userId", "genre").agg(F.sum("c").alias("rating_count"), F.sum("s").alias("_s"))
     return agg.select("userId", "genre", "rating_count", (F.col("_s") / F.col("rating_count")).alias("avg_rating"))
 
@@ -145,3 +149,14 @@ def genre_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     genres = catalog.movie_genres(typed_movies(spark, tables_dir, fields=("movieId", "genres")))
     ratings = typed_ratings(spark, tables_dir, fields=("movieId", "rating", "timestamp"))
     return catalog.genre_monthly_trend(genres, ratings)
+
+
+def movie_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each movie's title and genres, with the time span in which it was current."""
+    return catalog.version_history(typed_movies(spark, tables_dir, meta=True))
+
+
+def catalog_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies on which the catalog export and the movies topic disagree, and how."""
+    exported = type_text_rows(TableFolder(spark, tables_dir).csv_drop("movies"), MOVIES)
+    return catalog.catalog_differences(exported, current_catalog(spark, tables_dir))

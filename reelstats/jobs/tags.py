@@ -27,3 +27,8 @@ def worst_tags_normalized(spark: SparkSession, tables_dir: str, k: int = 5, min_
     """The worst-rated tags after merging spellings with the same normal form."""
     return tags.worst_tags_normalized(typed_ratings(spark, tables_dir, fields=("movieId", "rating")),
                                       typed_tags(spark, tables_dir, fields=("movieId", "tag")), k, min_count)
+
+
+def tag_cleanup_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag texts that look like junk: without letters, or one phrase repeated at length."""
+    return tags.cleanup_candidates(typed_tags(spark, tables_dir, fields=("movieId", "tag")))

@@ -3,17 +3,19 @@ exact and approximate distributions, samples and a damped ranking."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstats.functions.hashing import seeded_uniform
+from reelstats.functions.payload import payload_fields, payload_text
 from reelstats.operators.latest import latest_by
 from reelstats.operators.pair_stats import movie_rating_sums
 from reelstats.operators.ranking import ranked, top_k_per_group
 from reelstats.operators.sessions import busiest_windows, sessions
-from reelstats.plans.typed import TYPED_TABLES_SQL
-from reelstats.plans.typed import payload_sql
-from reelstats.schemas import LAST_VALID_SECOND
+from reelstats.operators.spread import join_spread
+from reelstats.plans.typed import TYPED_TABLES_SQL, keep_condition, payload_sql, typed_struct
+from reelstats.schemas import LAST_VALID_SECOND, RATINGS
 
 # The ten valid rating values: half steps from 0.5 to 5.
 VALID_RATINGS = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
@@ -255,6 +257,80 @@ def burst_raters(ratings: DataFrame, width: int = 3600, threshold: int = 100) ->
     )
 
 
+def ratings_with_client(raw_ratings: DataFrame) -> DataFrame:
+    """Typed ratings with the payload's optional ``client`` field, NULL where absent.
+
+    Typing and keep rules are those of the ratings parser.
+    """
+    schema = T.StructType([*RATINGS.text_schema.fields, T.StructField("client", T.StringType())])
+    fields = raw_ratings.select(payload_fields(payload_text(F.col("value")), schema).alias("_f"))
+    typed = fields.select(F.col("_f.client").alias("client"), F.inline(F.array(typed_struct(F.col("_f"), RATINGS))))
+    return typed.where(keep_condition(RATINGS))
+
+
+def ratings_by_client(ratings: DataFrame) -> DataFrame:
+    """Per client application (NULL when absent): kept ratings, mean rating and distinct raters.
+
+    Compares how the apps' users rate and shows how much arrives through
+    bulk imports.
+    """
+    return ratings.groupBy("client").agg(
+        F.count(F.lit(1)).alias("rating_count"),
+        F.avg("rating").alias("avg_rating"),
+        F.countDistinct("userId").alias("user_count"),
+    )
+
+
+def client_version_adoption(ratings: DataFrame) -> DataFrame:
+    """Per UTC month and client version: ratings, and their share of the month's ratings that name a client."""
+    day = utc_day()
+    month = F.format_string("%04d-%02d", F.year(day), F.month(day)).alias("month")
+    named = ratings.where(in_time_range() & F.col("client").isNotNull())
+    counts = named.groupBy(month, "client").agg(F.count(F.lit(1)).alias("rating_count"))
+    total = F.sum("rating_count").over(Window.partitionBy("month"))
+    return counts.withColumn("share", F.col("rating_count") / total)
+
+
+def user_retention_cohorts(ratings: DataFrame) -> DataFrame:
+    """Per cohort (users whose first rating fell in one UTC month) and later month: users who rated again.
+
+    Users are reduced to their set of months, at most some 1,500 each, before
+    anything is counted.
+    """
+    day = utc_day()
+    month = (F.year(day) * 12 + F.month(day) - 1).alias("month")
+    seen = ratings.where(F.col("userId").isNotNull() & in_time_range()).select("userId", month)
+    users = seen.groupBy("userId").agg(F.min("month").alias("first"), F.collect_set("month").alias("months"))
+    active = users.select("first", F.explode("months").alias("month")).groupBy("first", "month").agg(F.count(F.lit(1)).alias("active_users"))
+    # All of a cohort's users rate in its first month.
+    size = F.max("active_users").over(Window.partitionBy("first"))
+    return active.withColumn("cohort_users", size).select(
+        F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("cohort"),
+        (F.col("month") - F.col("first")).cast("int").alias("month_number"),
+        "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+    )
+
+
+def rater_agreement(latest: DataFrame, min_movies: int = 10) -> DataFrame:
+    """Per user with more than ``min_movies`` shared movies: correlation of their ratings with everyone else's means.
+
+    ``latest`` has one row per user and movie. The correlation is NULL where
+    either side never varies.
+    """
+    valid = latest.where(F.col("rating").between(0.5, 5.0)).select("userId", "movieId", "rating")
+    movies = valid.groupBy("movieId").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")).where(F.col("n") > 1)
+    both = join_spread(valid, movies, ["movieId"]).select(
+        "userId", "rating", ((F.col("s") - F.col("rating")) / (F.col("n") - 1)).alias("others_mean")
+    )
+    varies = (F.min("rating") < F.max("rating")) & (F.min("others_mean") < F.max("others_mean"))
+    spread = F.stddev_pop("rating") * F.stddev_pop("others_mean")
+    return both.groupBy("userId").agg(
+        F.count(F.lit(1)).alias("movie_count"),
+        F.when(varies, F.covar_pop("rating", "others_mean") / spread).alias("agreement"),
+    ).where(F.col("movie_count") > min_movies)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -351,31 +427,39 @@ FROM (SELECT *, max(n) OVER (PARTITION BY userId) AS mx FROM w)
 GROUP BY userId HAVING max(n) > 100"""
 
 
-def ratings_by_client(raw_ratings: DataFrame) -> DataFrame:
-    """Per client application named in the payload's optional ``client`` field
-    (NULL when absent): kept ratings, mean rating and distinct raters.
-
-    Compares how the apps' users rate and shows how much arrives through
-    bulk imports. Typing and keep rules are those of the ratings parser.
-    """
-    from pyspark.sql import types as T
-
-    from reelstats.functions.payload import payload_fields, payload_text
-    from reelstats.plans.typed import keep_condition, typed_struct
-    from reelstats.schemas import RATINGS
-
-    schema = T.StructType(RATINGS.text_schema.fields + [T.StructField("client", T.StringType())])
-    fields = raw_ratings.select(payload_fields(payload_text(F.col("value")), schema).alias("_f"))
-    typed = fields.select(F.col("_f.client").alias("client"), F.inline(F.array(typed_struct(F.col("_f"), RATINGS))))
-    return typed.where(keep_condition(RATINGS)).groupBy("client").agg(
-        F.count(F.lit(1)).alias("rating_count"),
-        F.avg("rating").alias("avg_rating"),
-        F.countDistinct("userId").alias("user_count"),
-    )
-
-
 RATINGS_BY_CLIENT_SQL = f"""WITH {TYPED_TABLES_SQL},
 c AS (SELECT partition, "offset", json_extract_string(j, '$.client') AS client
       FROM {payload_sql('rating_messages')})
 SELECT client, count(*) AS rating_count, avg(rating) AS avg_rating, count(DISTINCT userId) AS user_count
 FROM ratings_meta JOIN c USING (partition, "offset") GROUP BY client"""
+
+CLIENT_VERSION_ADOPTION_SQL = f"""WITH {TYPED_TABLES_SQL},
+c AS (SELECT partition, "offset", json_extract_string(j, '$.client') AS client
+      FROM {payload_sql('rating_messages')}),
+v AS (SELECT strftime(to_timestamp("timestamp") AT TIME ZONE 'UTC', '%Y-%m') AS month, client
+      FROM ratings_meta JOIN c USING (partition, "offset") WHERE client IS NOT NULL AND {_VALID_TS})
+SELECT month, client, count(*) AS rating_count,
+       count(*) / (SELECT count(*) FROM v w WHERE w.month = v.month) AS share
+FROM v GROUP BY month, client"""
+
+USER_RETENTION_COHORTS_SQL = f"""WITH {TYPED_TABLES_SQL},
+v AS (SELECT DISTINCT userId, date_trunc('month', to_timestamp("timestamp") AT TIME ZONE 'UTC') AS m
+      FROM ratings WHERE userId IS NOT NULL AND {_VALID_TS}),
+f AS (SELECT userId, min(m) AS c FROM v GROUP BY userId),
+n AS (SELECT c, count(*) AS cohort_users FROM f GROUP BY c)
+SELECT strftime(c, '%Y-%m') AS cohort, date_diff('month', c, m) AS month_number, cohort_users,
+       count(*) AS active_users, count(*) / cohort_users AS retention
+FROM v JOIN f USING (userId) JOIN n USING (c) GROUP BY c, m, cohort_users"""
+
+RATER_AGREEMENT_SQL = f"""WITH {TYPED_TABLES_SQL},
+latest AS (
+  SELECT userId, movieId, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY userId, movieId
+              ORDER BY "timestamp" DESC NULLS LAST, record_time DESC, partition DESC, "offset" DESC) AS rn
+    FROM ratings_meta WHERE userId IS NOT NULL) WHERE rn = 1 AND rating BETWEEN 0.5 AND 5),
+o AS (SELECT a.userId, a.movieId, any_value(a.rating) AS rating, avg(b.rating) AS others_mean
+      FROM latest a JOIN latest b ON a.movieId = b.movieId AND a.userId <> b.userId GROUP BY 1, 2)
+SELECT userId, count(*) AS movie_count,
+       CASE WHEN min(rating) < max(rating) AND min(others_mean) < max(others_mean)
+            THEN corr(rating, others_mean) END AS agreement
+FROM o GROUP BY userId HAVING count(*) > 10"""

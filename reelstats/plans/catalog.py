@@ -3,12 +3,12 @@ and the join of catalog, rating and tag figures into one serving row per movie."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.latest import latest_by
 from reelstats.operators.pair_stats import movie_rating_sums, tag_movie_counts
-from reelstats.plans.typed import TYPED_TABLES_SQL
+from reelstats.plans.typed import LOAD_MOVIES_CSV_SQL, TYPED_TABLES_SQL
 
 CATALOG_COLUMNS = ("movieId", "title", "genres", "updated_at")
 
@@ -40,6 +40,45 @@ def merge_catalog(current: DataFrame, updates: DataFrame) -> DataFrame:
     return latest.select("movieId", "title", "genres", "updated_at", "offset", "partition")
 
 
+def _changes(versions: DataFrame, *group: str) -> DataFrame:
+    """Rows whose title or genres differ from those of the row before them in their group."""
+    before = F.lag(F.struct("title", "genres")).over(Window.partitionBy(*group).orderBy("valid_from"))
+    return versions.withColumn("_before", before).where(~F.col("_before").eqNullSafe(F.struct("title", "genres"))).drop("_before")
+
+
+def version_history(typed_movies: DataFrame) -> DataFrame:
+    """Every version of each movie with the span ``valid_from`` to ``valid_to`` in which it was current.
+
+    ``typed_movies`` carries ``record_time``, ``partition``, ``offset``; of
+    messages with one record time the highest offset, then partition, counts.
+    Repeats within a month go first, so that a movie that is republished all
+    the time leaves few rows to order as a whole.
+    """
+    versions = latest_by(typed_movies, keys=["movieId", "record_time"], order=["offset", "partition"], payload=["title", "genres"])
+    versions = versions.select("movieId", "title", "genres", F.col("record_time").alias("valid_from"))
+    monthly = _changes(versions.withColumn("_month", F.date_trunc("month", "valid_from")), "movieId", "_month").drop("_month")
+    following = F.lead("valid_from").over(Window.partitionBy("movieId").orderBy("valid_from"))
+    return _changes(monthly, "movieId").withColumn("valid_to", following)
+
+
+def catalog_differences(exported: DataFrame, current: DataFrame) -> DataFrame:
+    """``(movieId, status)`` for movies on which an export and the current catalog disagree.
+
+    A movie agrees when one of its export rows has the current title and
+    genres; NULL equals the empty text.
+    """
+    texts = [F.coalesce(c, F.lit("")).alias(c) for c in ("title", "genres")]
+    ours = exported.select("movieId", F.struct(*texts).alias("exported")).distinct()
+    theirs = current.select("movieId", F.struct(*texts).alias("published"))
+    status = (
+        F.when(F.max("published").isNull(), "missing_in_topic")
+        .when(F.max("exported").isNull(), "missing_in_export")
+        .when(~F.bool_or(F.col("exported") == F.col("published")), "different")
+    )
+    both = ours.join(theirs, "movieId", "full_outer").groupBy("movieId").agg(status.alias("status"))
+    return both.where(F.col("status").isNotNull())
+
+
 def movie_genres(typed_movies: DataFrame) -> DataFrame:
     """One row per distinct (movieId, genre): genres split on ``|``, trimmed, lower-cased."""
     pieces = F.explode(F.split(F.col("genres"), r"\|")).alias("piece")
@@ -214,3 +253,21 @@ SELECT genre, strftime(to_timestamp("timestamp") AT TIME ZONE 'UTC', '%Y-%m') AS
 FROM ratings JOIN movie_genres USING (movieId)
 WHERE "timestamp" BETWEEN 0 AND 4102444799
 GROUP BY 1, 2"""
+
+MOVIE_VERSION_HISTORY_SQL = f"""WITH {TYPED_TABLES_SQL},
+o AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY movieId, record_time ORDER BY "offset" DESC, partition DESC) AS rn
+  FROM movies_all WHERE movieId IS NOT NULL) WHERE rn = 1),
+b AS (SELECT *, lag(title) OVER w AS t, lag(genres) OVER w AS g, row_number() OVER w AS i
+      FROM o WINDOW w AS (PARTITION BY movieId ORDER BY record_time))
+SELECT movieId, title, genres, record_time AS valid_from,
+       lead(record_time) OVER (PARTITION BY movieId ORDER BY record_time) AS valid_to
+FROM b WHERE i = 1 OR title IS DISTINCT FROM t OR genres IS DISTINCT FROM g"""
+
+CATALOG_RECONCILIATION_SQL = f"""WITH {TYPED_TABLES_SQL}, {_CURRENT},
+e AS (SELECT movieId, coalesce(title, '') AS title, coalesce(genres, '') AS genres FROM ({LOAD_MOVIES_CSV_SQL})),
+c AS (SELECT movieId, coalesce(title, '') AS title, coalesce(genres, '') AS genres FROM current_movies)
+SELECT movieId, 'missing_in_topic' AS status FROM (SELECT DISTINCT movieId FROM e) WHERE movieId NOT IN (SELECT movieId FROM c)
+UNION ALL SELECT movieId, 'missing_in_export' FROM c WHERE movieId NOT IN (SELECT movieId FROM e)
+UNION ALL SELECT movieId, 'different' FROM c
+WHERE movieId IN (SELECT movieId FROM e) AND (movieId, title, genres) NOT IN (SELECT (movieId, title, genres) FROM e)"""

@@ -3,7 +3,7 @@ tags after merging spellings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.text import with_normal_tags
@@ -38,6 +38,29 @@ def tag_variants(tags: DataFrame) -> DataFrame:
     return grouped.where(F.col("spellings") >= 2).select("normalized", "variants", "tag_rows")
 
 
+def _no_letters(tag: Column) -> Column:
+    return ~tag.rlike(r"\p{L}")
+
+
+def _repeated(tag: Column, longer_than: int) -> Column:
+    """Whether a long text, without its white space, is one shorter text written again and again.
+
+    Such a text occurs in two copies of itself at a place other than their starts.
+    """
+    solid = F.regexp_replace(tag, r"\p{IsWhite_Space}+", "")
+    inner = F.substring(F.concat(solid, solid), F.lit(2), 2 * F.char_length(solid) - 2)
+    return (F.char_length(tag) > longer_than) & (solid != "") & F.contains(inner, solid)
+
+
+def cleanup_candidates(tags: DataFrame, longer_than: int = 100) -> DataFrame:
+    """Tag texts without a letter, or with one phrase repeated over more than ``longer_than`` characters."""
+    junk = {"no_letters": _no_letters(F.col("tag")), "repeated": _repeated(F.col("tag"), longer_than)}
+    counts = tags.where(junk["no_letters"] | junk["repeated"]).groupBy("tag").agg(
+        F.count(F.lit(1)).alias("tag_rows"), F.countDistinct("movieId").alias("movie_count"),
+    )
+    return counts.withColumns(junk).select("tag", "no_letters", "repeated", "tag_rows", "movie_count")
+
+
 def worst_tags_normalized(ratings: DataFrame, tags: DataFrame, k: int = 5, min_count: int = 10) -> DataFrame:
     """:func:`reelstats.plans.reports.worst_tags` over tag normal forms."""
     return ranked_tags(ratings, with_normal_tags(tags), k, min_count, worst=True, tag_column="normalized")
@@ -82,3 +105,13 @@ SELECT tag, count(*) AS rating_count, avg(rating) AS avg_rating
 FROM ratings JOIN t USING (movieId)
 GROUP BY tag HAVING count(*) > 10
 ORDER BY avg_rating, tag LIMIT 5"""
+
+TAG_CLEANUP_CANDIDATES_SQL = f"""WITH {TYPED_TABLES_SQL},
+c AS (SELECT tag, count(*) AS tag_rows, count(DISTINCT movieId) AS movie_count,
+             regexp_replace(tag, '\\s+', '', 'g') AS solid
+      FROM tags GROUP BY tag),
+f AS (SELECT *, NOT regexp_matches(tag, '\\p{{L}}') AS no_letters,
+             length(tag) > 100 AND len(list_filter(range(1, length(solid)), lambda n:
+               length(solid) % n = 0 AND repeat(solid[1:n], length(solid) // n) = solid)) > 0 AS repeated
+      FROM c)
+SELECT tag, no_letters, repeated, tag_rows, movie_count FROM f WHERE no_letters OR repeated"""
