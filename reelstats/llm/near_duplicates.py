@@ -13,16 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.components import connected_components
-from reelstats.llm.tokens import binary_array
-from reelstats.llm.words import split_words, text_slices
+from reelstats.llm.tokens import binary_array, binary_values
+from reelstats.llm.words import ragged_take, split_words, text_slices
+from reelstats.operators.spread import join_spread
 from reelstats.runtime import discard, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 TOKENS = 128  # minwise tokens of a document
 TREES, LEVELS, BRANCHES = 3, 3, 2
-NEIGHBOURS = 64  # of a node's documents, in path order, that each is compared with
+NEIGHBOURS = 64  # of a node's documents, in path order, that each is compared with at first
 NEAR_NEIGHBOURS = 4  # of them, those to which every link is reported
+LOWEST = 1024  # smallest shingle hashes of a set, by which documents are compared before their full sets are
+ALL = np.uint64((1 << 64) - 1)
+BLOCK = 2048  # documents of a node that one task compares with each other, or with another block
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Odd multipliers that turn one hash of a shingle into TOKENS orders of all shingles.
 ORDERS = np.random.default_rng(20).integers(0, 1 << 32, TOKENS, np.uint32) | np.uint32(1)
@@ -120,11 +124,23 @@ def describe_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
-def candidate_links(leaders: DataFrame, percent: int) -> DataFrame:
-    """(a, b, alike) for documents that meet in a node and whose sketches do not rule a link out."""
+def most_different(percent: int) -> int:
+    """Differing sketch bits beyond which two sets hardly ever reach the similarity (3.5 standard errors)."""
     expected = (1 + percent / 100) / 2
     least = expected - 3.5 * (expected * (1 - expected) / TOKENS) ** 0.5
-    most_different = int(TOKENS * (1 - least)) + 1
+    return int(TOKENS * (1 - least)) + 1
+
+
+def sketch_words(bits: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(bits.to_pylist()), np.uint64).reshape(-1, TOKENS // 64)
+
+
+def neighbour_links(leaders: DataFrame, percent: int) -> DataFrame:
+    """(a, b, alike) for documents that stand close together in a node and whose sketches do not rule a link out.
+
+    These tie most of a group of copies together at a cost linear in its size.
+    """
+    most = most_different(percent)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -132,7 +148,7 @@ def candidate_links(leaders: DataFrame, percent: int) -> DataFrame:
             table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
             table = table.combine_chunks()
             node = table.column("node").to_numpy()
-            bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(-1, TOKENS // 64)
+            bits = sketch_words(table.column("bits"))
             forward, backward = np.zeros(len(node), bool), np.zeros(len(node), bool)
             at, found = np.arange(len(node)), []
             for k in range(1, NEIGHBOURS + 1):
@@ -141,7 +157,7 @@ def candidate_links(leaders: DataFrame, percent: int) -> DataFrame:
                 if not len(at):
                     break
                 different = np.bitwise_count(bits[at] ^ bits[at + k]).sum(axis=1, dtype=np.int64)
-                near = different <= most_different
+                near = different <= most
                 a, b = at[near], at[near] + k
                 new = ~forward[a] | ~backward[b] | (k <= NEAR_NEIGHBOURS)
                 forward[a], backward[b] = True, True
@@ -166,6 +182,106 @@ def candidate_links(leaders: DataFrame, percent: int) -> DataFrame:
     return links
 
 
+def alike_sets(offsets: np.ndarray, lowest: np.ndarray, one: int, others: np.ndarray, percent: int) -> np.ndarray:
+    """Which of ``others`` may reach the similarity with set ``one``, by the sets' ``LOWEST`` smallest hashes.
+
+    Exact where both sets are held whole; else hashes up to the smaller last
+    one are a sample of both, and 3.5 standard errors are allowed for.
+    """
+    mine = lowest[offsets[one] : offsets[one + 1]]
+    starts, theirs = ragged_take(offsets, lowest, others)
+    lengths = np.diff(starts)
+    ends = np.where(lengths < LOWEST, ALL, theirs[starts[1:] - 1])
+    ends = np.minimum(ends, ALL if len(mine) < LOWEST else mine[-1])
+    known = theirs <= np.repeat(ends, lengths)
+    same = known & (mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs)
+    shared = np.add.reduceat(same, starts[:-1], dtype=np.int64)
+    union = np.searchsorted(mine, ends, side="right") + np.add.reduceat(known, starts[:-1], dtype=np.int64) - shared
+    error = np.where(ends == ALL, 0, 3.5 * np.sqrt(percent * (100 - percent) * union))
+    return 100 * shared >= percent * union - error
+
+
+def crossing_links(leaders: DataFrame, labels: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(a, b) for all documents of a node that lie in different components and may reach the similarity.
+
+    ``labels`` (a, b) names the component ``b`` of a document ``a``. Every
+    node is searched exhaustively, in pairs of blocks where it is large; only
+    the blocks of its largest component are not compared with each other.
+    """
+    most = most_different(percent)
+
+    def search(group: pa.Table) -> Iterator[pa.RecordBatch]:
+        meeting, root, side, size = (group.column(c).to_numpy() for c in ("meeting", "root", "side", "n_shingles"))
+        bits, ids = sketch_words(group.column("bits")), group.column("doc_id").combine_chunks()
+        offsets, lowest = binary_values(group.column("lowest").combine_chunks(), "u8")
+        stops = np.searchsorted(meeting, meeting, side="right")
+        for a, stop in enumerate(stops):
+            b = np.arange(a + 1, stop)
+            b = b[(root[b] != root[a]) & ((side[b] != side[a]) | (side[b] < 0))]
+            b = b[100 * np.minimum(size[b], size[a]) >= percent * np.maximum(size[b], size[a])]
+            b = b[np.bitwise_count(bits[b] ^ bits[a]).sum(axis=1, dtype=np.int64) <= most]
+            if len(b):
+                b = b[alike_sets(offsets, lowest, a, b, percent)]
+            if len(b):
+                yield pa.record_batch({"a": ids.take(pa.array(np.full(len(b), a))), "b": ids.take(pa.array(b))})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if held is None else pa.concat_tables([held, table])
+            # The last group may go on in the next batch.
+            last = int(np.searchsorted(table.column("meeting").to_numpy(), batch.column("meeting")[-1].as_py()))
+            if last:
+                yield from search(table.slice(0, last))
+            held = table.slice(last)
+        if held is not None:
+            yield from search(held)
+
+    named = leaders.join(labels.select(F.col("a").alias("doc_id"), F.col("b").alias("_root")), "doc_id", "left")
+    paths = named.select("doc_id", F.xxhash64(F.coalesce("_root", "doc_id")).alias("root"), F.explode("nodes").alias("node"))
+    mixed = paths.groupBy("node").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low <> _high").select("node")
+    mixed = materialize(join_spread(paths, mixed, ["node"]), "mixed-nodes")
+    sizes = mixed.groupBy("node", "root").count().groupBy("node")
+    sizes = sizes.agg(F.sum("count").alias("_n"), F.max(F.struct("count", "root")).alias("_top"))
+    # Blocks 0, 1, ... of the largest component follow those of the others; a small node is one block.
+    sizes = sizes.select(
+        "node", F.col("_top.root").alias("_main"), (F.col("_n") <= BLOCK).alias("_small"),
+        F.ceil((F.col("_n") - F.col("_top.count")) / BLOCK).alias("_others"), F.ceil(F.col("_top.count") / BLOCK).alias("_mains"),
+    )
+    dealt = join_spread(mixed, sizes, ["node"])
+    draw, in_main = F.xxhash64("doc_id"), F.col("root") == F.col("_main")
+    block = F.when(in_main, F.col("_others") + F.pmod(draw, F.col("_mains"))).otherwise(F.pmod(draw, F.col("_others")))
+    last = F.when(in_main, F.col("_others")).otherwise(F.col("_others") + F.col("_mains")) - 1
+    dealt = dealt.withColumn("_block", F.when(F.col("_small"), 0).otherwise(block))
+    dealt = dealt.withColumn("_with", F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("_small"), 0).otherwise(last))))
+    meeting = F.xxhash64("node", F.least("_block", "_with"), F.greatest("_block", "_with"))
+    alone = F.col("_block") == F.col("_with")
+    dealt = dealt.select("doc_id", "root", meeting.alias("meeting"), F.when(alone, -1).otherwise(F.col("_block")).alias("side"))
+    searched = docs.select("doc_id", "text").join(mixed.select("doc_id").distinct(), "doc_id", "left_semi")
+    lowest = lowest_shingles(searched, shingle_words).where("length(lowest) > 0").dropDuplicates(["doc_id"])
+    dealt = dealt.join(leaders.select("doc_id", "n_shingles", "bits"), "doc_id").join(lowest, "doc_id")
+    id_type = leaders.schema["doc_id"].dataType.simpleString()
+    links = dealt.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, f"a {id_type}, b {id_type}")
+    links = materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "crossing")
+    discard(mixed)
+    return links
+
+
+def lowest_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(doc_id, lowest) with the ``LOWEST`` smallest shingle hashes of each document, as bytes."""
+
+    def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_slices(batch, "text"):
+                sets = [s[:LOWEST] for s in shingle_sets(texts, shingle_words)]
+                lowest = binary_array(np.cumsum([0, *map(len, sets)]), np.concatenate(sets))
+                yield pa.record_batch({"doc_id": rows.column("doc_id"), "lowest": lowest})
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(hash_sets, f"doc_id {id_type}, lowest binary")
+
+
 def full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     """(doc_id, shingles) with each document's whole set of shingle hashes."""
 
@@ -180,12 +296,18 @@ def full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(hash_sets, f"doc_id {id_type}, shingles array<long>")
 
 
-def confirmed(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The links (a, b) whose full sets reach the similarity."""
+def confirmed(links: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The links (a, b) whose documents' full sets reach the similarity."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    leading = docs.select("doc_id", "text").join(ends, "doc_id", "left_semi")
+    sets = materialize(full_sets(leading, shingle_words).dropDuplicates(["doc_id"]), "full-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_b"))
     both = links.join(left, "a").join(right, "b").select("a", "b", F.size("_a").alias("n"), F.size("_b").alias("m"), F.size(F.array_intersect("_a", "_b")).alias("shared"))
-    return both.where(100 * F.col("shared") >= percent * (F.col("n") + F.col("m") - F.col("shared"))).select("a", "b")
+    alike = both.where(100 * F.col("shared") >= percent * (F.col("n") + F.col("m") - F.col("shared")))
+    alike = materialize(alike.select("a", "b"), "confirmed")
+    discard(sets)
+    return alike
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -195,9 +317,10 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     shingles have a Jaccard similarity of ``percent`` or more; a component is
     named by its smallest doc_id, the one that is kept. Texts with one set
     are one class from the start, so that copies cost no comparisons. Trees of
-    chosen minwise tokens then bring similar classes together, sketches
-    discard most other pairs, and full sets confirm the rest: first each
-    class's likeliest link, then every link still between components.
+    chosen minwise tokens then bring similar classes together. Links between
+    neighbours tie most of a group together; after that, each node of a tree
+    is searched exhaustively for links between components. Full sets confirm
+    every link.
 
     Null and blank texts have no shingles and are linked with nothing; rows
     without a doc_id likewise, and are kept. Rows that repeat a doc_id and
@@ -207,19 +330,19 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     whole = described.where("same IS NOT NULL AND doc_id IS NOT NULL")
     classes = materialize(whole.groupBy("same").agg(F.min("doc_id").alias("first")), "set-classes")
     leaders = whole.join(classes.select(F.col("first").alias("doc_id"), "same"), ["doc_id", "same"], "left_semi").dropDuplicates(["doc_id"])
-    links = candidate_links(leaders, percent)
-    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    leading = docs.select("doc_id", "text").join(ends, "doc_id", "left_semi")
-    sets = materialize(full_sets(leading, shingle_words).dropDuplicates(["doc_id"]), "full-sets")
+    leaders = materialize(leaders.drop("same"), "leaders")
+    links = neighbour_links(leaders, percent)
     likeliest = links.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")).select("a", "b")
-    sure = materialize(confirmed(likeliest, sets, percent), "confirmed")
+    sure = confirmed(likeliest, docs, shingle_words, percent)
     labels = connected_components(sure)
     of_a, of_b = (labels.select(F.col("a").alias(x), F.col("b").alias(f"_{x}")) for x in ("a", "b"))
-    between = links.select("a", "b").join(of_a, "a", "left").join(of_b, "b", "left")
-    between = between.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
-    more = materialize(confirmed(between, sets, percent), "confirmed")
+    between = links.join(of_a, "a", "left").join(of_b, "b", "left").where(F.coalesce("_a", "a") != F.coalesce("_b", "b"))
+    more = confirmed(between.select("a", "b"), docs, shingle_words, percent)
     labels = connected_components(labels.union(more))
-    discard(links, sets, sure, more)
+    crossing = crossing_links(leaders, labels, docs, shingle_words, percent)
+    rest = confirmed(crossing, docs, shingle_words, percent)
+    labels = connected_components(labels.union(rest))
+    discard(leaders, links, sure, more, crossing, rest)
     named = classes.join(labels.select(F.col("a").alias("first"), F.col("b").alias("_root")), "first", "left")
     named = named.select("same", F.coalesce("_root", "first").alias("_named"))
     found = described.select("doc_id", "n_shingles", "same").join(named, "same", "left")
