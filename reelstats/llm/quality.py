@@ -46,16 +46,12 @@ def _without(text: Column, characters: str) -> Column:
 
 
 def measure_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """One row for each document: ``keep``, its figures, its lines as (key, words), and ``lead``.
-
-    ``lead`` is the smallest three-word hash, which copies of a document share.
-    """
+    """One row for each document: ``keep``, its figures, its lines as (key, words), and a hash of its whole text."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(WHITE)) != "")
     found = let(words(text), lambda w: let(_windows(w), lambda s: F.struct(
         F.size(w).cast("long").alias("n_words"),
         _repeated_words(s).alias("n_repeat_words"),
-        F.coalesce(F.get(s, F.lit(0))["h"], F.xxhash64(text)).alias("lead"),
     )))
     by_line = let(lines, lambda x: F.struct(
         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
@@ -69,24 +65,24 @@ def measure_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
         F.octet_length(text).alias("_bytes"),
         F.octet_length(_without(text, SYMBOLS)).alias("_plain"),
         F.char_length(_without(text, WHITE)).cast("long").alias("word_chars"),
+        F.xxhash64(text).alias("_text_hash"),
         found.alias("_found"), by_line.alias("_by_line"),
     )
     return measured.select(
         *keep, F.monotonically_increasing_id().alias("_row"), "_host", "word_chars", "_found.n_words",
         (F.col("_bytes") - F.col("_plain")).cast("long").alias("n_symbols"),
-        "_found.n_repeat_words", "_by_line.n_dup_lines", F.col("_found.lead").alias("_lead"), F.col("_by_line.lines").alias("_lines"),
+        "_found.n_repeat_words", "_by_line.n_dup_lines", "_text_hash", F.col("_by_line.lines").alias("_lines"),
     )
 
 
 def common_lines(lines: DataFrame, max_documents: int) -> DataFrame:
     """(_host, line) found in more than ``max_documents`` different documents of a host.
 
-    Documents with one ``_lead`` are copies and count once. A line whose
-    documents are mostly copies of each other belongs to them and stays.
+    Documents with the same whole text are copies and count once, so that
+    copies alone don't make their own lines common.
     """
-    each = lines.groupBy("_host", "line", "_lead").agg(F.count(F.lit(1)).alias("n"))
-    found = each.groupBy("_host", "line").agg(F.count(F.lit(1)).alias("different"), F.sum("n").alias("all"))
-    return found.where((F.col("different") > max_documents) & (2 * F.col("different") >= F.col("all"))).select("_host", "line")
+    different = lines.select("_host", "line", "_text_hash").distinct().groupBy("_host", "line").count()
+    return different.where(F.col("count") > max_documents).select("_host", "line")
 
 
 def judge_documents(docs: DataFrame, keep: list[str] | None = None, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
@@ -100,16 +96,16 @@ def judge_documents(docs: DataFrame, keep: list[str] | None = None, max_document
     a null source is a host of its own; repeated rows are judged one by one.
     """
     measured = materialize(measure_documents(docs, keep or ["doc_id"]), "quality-figures")
-    lines = measured.select("_row", "_host", "_lead", F.explode("_lines").alias("l"))
-    lines = lines.select("_row", "_host", "_lead", "l.line", "l.words").where(F.col("words") >= MIN_LINE_WORDS)
-    once = measured.select("_host", "_lead", F.explode(F.array_distinct(F.filter("_lines", lambda x: x["words"] >= MIN_LINE_WORDS)["line"])).alias("line"))
+    lines = measured.select("_row", "_host", F.explode("_lines").alias("l"))
+    lines = lines.select("_row", "_host", "l.line", "l.words").where(F.col("words") >= MIN_LINE_WORDS)
+    once = measured.select("_host", "_text_hash", F.explode(F.array_distinct(F.filter("_lines", lambda x: x["words"] >= MIN_LINE_WORDS)["line"])).alias("line"))
     common = common_lines(once, max_documents)
     salted = common.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     hits = lines.withColumn("_salt", F.pmod("_row", F.lit(SALTS)).cast("int")).join(salted, ["_host", "line", "_salt"])
     removed = hits.groupBy("_row").agg(F.sum("words").alias("_gone"), F.collect_set("line").alias("removed"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     depleted = 100 * F.coalesce("_gone", F.lit(0)) > MAX_REMOVED_PERCENT * F.col("n_words")
-    judged = measured.drop("_lines", "_host", "_lead").join(removed, "_row", "left")
+    judged = measured.drop("_lines", "_host", "_text_hash").join(removed, "_row", "left")
     return judged.withColumn("base_failed", base_failed).withColumn("kept", ~base_failed & ~depleted).drop("_row", "_gone")
 
 
