@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,32 +27,55 @@ BESIDE_NAME = re.compile(
     r"|newsletter|subscribe|sponsor\w*|related|share|social|complementary|contentinfo)(?:$|[-_])|^(?:header|footer|disqus)", re.I
 )
 CONTENT = {"article", "main"}
-LEAST_SHARE = 0.1  # of the best path's ratio
+WHOLE = CONTENT | {"html", "body"}
+LISTS = set("ul ol dl table".split())
+ITEMS = set("li dt dd td th caption".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+BESIDE_MARK = "~"  # begins the path entry of an element whose names speak of a menu, notice or the like
+LEAST_SHARE = 0.1  # of the best ratio
+LESS = 0.05  # what a ratio is multiplied by below such an element, and outside the article of a page that has one
+LINK_SHARE = 0.8  # of a list's text, above which it is a list of links
+SEPARATORS = " \t\r\n|/,>-\u00b7\u2022\u203a\u00bb"
 
+Path = tuple[str, ...]
+Node = tuple[int, int, Path, str]
 
-def _is_beside(tag: str, attributes: str, path: tuple[str, ...]) -> bool:
-    if tag in BESIDE or tag == "header" and not CONTENT.intersection(path):
-        return True
-    names = (w for m in NAMES.findall(attributes) for w in "".join(m).split()) if attributes else ()
-    return any(BESIDE_NAME.search(n) for n in names)
 
+def _is_beside(attributes: str) -> bool:
+    return any(BESIDE_NAME.search(n) for m in NAMES.findall(attributes) for n in "".join(m).split())
 
-def text_nodes(page: str) -> Iterator[tuple[int, tuple[str, ...], str]]:
-    """(block, tag path, text) of the text outside menus, notices and other parts known by name, in page order."""
+
+def _entry(tag: str, attributes: str) -> str:
+    """An element in a tag path: named containers and parts beside the text with their names, without digits."""
+    if tag in WHOLE or tag in HEADINGS or not attributes:
+        return tag
+    names = [w for m in NAMES.findall(attributes) for w in "".join(m).split()]
+    beside = any(BESIDE_NAME.search(n) for n in names)
+    if not beside and tag not in ("div", "section"):
+        return tag
+    return BESIDE_MARK * beside + " ".join([tag, *(re.sub(r"\d+", "", n) for n in names)])
+
+
+def text_nodes(page: str) -> Iterator[Node]:
+    """(block, part, tag path, text) of the text outside menus, footers and the like, in page order.
+
+    A part is the innermost list, table or container around the text.
+    """
     stack: list[str] = []
-    path: list[str] = []  # as the stack, with the names of plain containers
+    path: list[str] = []  # as the stack, with names
+    parts: list[int] = []  # as the stack: the part that each element lies in or begins
     hidden, block, at = 0, 0, 0  # hidden: length of the stack at the outermost element left out
 
     def drop(to: int) -> None:
         nonlocal hidden
-        del stack[to:], path[to:]
+        del stack[to:], path[to:], parts[to:]
         hidden = 0 if hidden > to else hidden
 
     while True:
         tag = MARKUP.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
         if text and not hidden:
-            yield block, tuple(path), text
+            yield block, parts[-1] if parts else 0, tuple(path), text
         if not tag:
             return
         at = tag.end()
@@ -60,7 +84,7 @@ def text_nodes(page: str) -> Iterator[tuple[int, tuple[str, ...], str]]:
         name = tag[2].lower()
         if name == "br":
             if not hidden:
-                yield block, tuple(path), " "
+                yield block, parts[-1] if parts else 0, tuple(path), " "
             continue
         block += name not in INLINE
         if tag[1]:
@@ -80,53 +104,114 @@ def text_nodes(page: str) -> Iterator[tuple[int, tuple[str, ...], str]]:
                 drop(i)
             elif stack[i] not in INLINE:
                 break
-        beside = not hidden and _is_beside(name, tag[3], tuple(stack))
+        beside = not hidden and (name in BESIDE or name == "header" and not CONTENT.intersection(stack) or _is_beside(tag[3]))
+        entry = _entry(name, tag[3])
+        begins = name in LISTS or name in WHOLE or name in ("div", "section") or entry[0] == BESIDE_MARK
+        parts.append(at if begins or not parts else parts[-1])
         stack.append(name)
-        path.append(name + "".join(map("".join, NAMES.findall(tag[3]))) if name in ("div", "section") else name)
+        path.append(entry)
         if beside:
             hidden = len(stack)
 
 
-def content_paths(nodes: list[tuple[int, tuple[str, ...], str]]) -> set[tuple[str, ...]]:
-    """Tag paths whose texts are long and punctuated for their number.
+def _linked(path: Path) -> bool:
+    return any(e == "a" or e.startswith(BESIDE_MARK + "a ") for e in path)
+
+
+def _place(path: Path) -> tuple[Path, str]:
+    """The innermost named container (or article, or body) of a path, and what its text is there: heading, item or prose."""
+    end = next((i for i in range(len(path), 0, -1) if path[i - 1] in WHOLE or " " in path[i - 1]), 0)
+    below = HEADINGS.union(ITEMS).intersection(path[end:])
+    return path[:end], "heading" if below & HEADINGS else "item" if below else "prose"
+
+
+def _link_lists(nodes: list[Node]) -> set[int]:
+    """Parts that hold little besides links. Linked headings count as text, except in lists."""
+    linked, total = defaultdict(int), defaultdict(int)
+    for _, part, path, text in nodes:
+        size = len(text.strip(SEPARATORS))
+        total[part] += size
+        if _linked(path) and (LISTS.intersection(path) or not HEADINGS.intersection(path)):
+            linked[part] += size
+    return {p for p, n in linked.items() if n > LINK_SHARE * total[p]}
+
+
+def paths_without_article(nodes: list[Node]) -> set[Path]:
+    """Tag paths of the content of a page without an article.
 
     Length and punctuation a text are taken for each path and multiplied;
-    text in links counts for nothing. The ratios are then smoothed: a path
-    has half the ratio of its neighbours below the same parent, a quarter one
-    level further up, and so on below the page's body. Within an article it
-    has all of it, so that headings and short paragraphs stay with the rest.
+    text in links counts for nothing. A path has half the ratio of its
+    neighbours below the same parent, a quarter one level further up, and so
+    on below the page's body.
     """
     length, marks, count = defaultdict(float), defaultdict(float), defaultdict(int)
-    for _, path, text in nodes:
+    for _, _, path, text in nodes:
         count[path] += 1
-        if "a" not in path or CONTENT.intersection(path):
+        if not _linked(path):
             length[path] += len(text)
             marks[path] += sum(map(text.count, ".,;:!?"))
-    smooth: dict[tuple[str, ...], float] = defaultdict(float)
+    smooth: dict[Path, float] = defaultdict(float)
     for path, n in count.items():
         own = length[path] / n * (1 + marks[path] / n)
         for i in range(len(path), path.index("body") + 1 if "body" in path else 0, -1):
             smooth[path[:i]] = max(smooth[path[:i]], own)
         smooth[path] = max(smooth[path], own)
-    article = any(CONTENT.intersection(p) for p in count)
-    ratio = {}
-    for path in count:
-        level = next((i for i, tag in enumerate(path, 1) if tag in CONTENT), 0)
-        if level or article:
-            ratio[path] = smooth[path[:level]] if level else smooth[path] / 100
-        else:
-            ratio[path] = max(smooth[path[:i]] / 2 ** (len(path) - i) for i in range(len(path), -1, -1) if path[:i] in smooth)
+    ratio = {p: max(smooth[p[:i]] / 2 ** (len(p) - i) for i in range(len(p), -1, -1) if p[:i] in smooth) for p in count}
     best = max(ratio.values(), default=0)
     return {p for p, r in ratio.items() if r >= LEAST_SHARE * best}
 
 
+def content_nodes(nodes: list[Node]) -> set[tuple[int, Path]]:
+    """(part, tag path) of the page's content.
+
+    Length and punctuation a block are taken for the texts of each container
+    path and multiplied; links count for nothing. Below an element named as a
+    menu or notice, and outside an article, the ratio is lowered. Containers
+    with a tenth of the best ratio hold the content. Their closest common
+    container keeps its headings, lists and tables too, however short, but no
+    lists of links and no container of its own with few, short sentences.
+    """
+    if not any(CONTENT.intersection(path) for _, _, path, _ in nodes):
+        paths = paths_without_article(nodes)
+        return {(part, path) for _, part, path, _ in nodes if path in paths}
+    places = {path: _place(path) for _, _, path, _ in nodes}
+    length, marks, blocks = defaultdict(int), defaultdict(int), defaultdict(set)
+    for block, _, path, text in nodes:
+        place = places[path]
+        if place[1] != "heading":
+            blocks[place].add(block)
+            if not _linked(path):
+                length[place] += len(text)
+                marks[place] += sum(map(text.count, ".,;:!?"))
+    ratio: dict[Path, float] = defaultdict(float)
+    for place, found in blocks.items():
+        box, n = place[0], len(found)
+        less = LESS ** (any(e[0] == BESIDE_MARK for e in box) + (not CONTENT.intersection(box)))
+        ratio[box] = max(ratio[box], less * length[place] / n * (1 + marks[place] / n))
+    best = max(ratio.values(), default=0)
+    strong = {box for box, r in ratio.items() if r >= LEAST_SHARE * best}
+    common = os.path.commonprefix(sorted(strong or {box for box, _ in places.values()}))
+    prose = {box for box, kind in blocks if kind == "prose"}
+
+    def belongs(path: Path) -> bool:
+        box, kind = places[path]
+        inside = box[: len(common)] == common and not any(e[0] == BESIDE_MARK for e in box[len(common) :])
+        return box in strong or inside and (kind == "item" or box not in prose)
+
+    wanted = {path for path in places if belongs(path)}
+    if not any("h1" in path for path in wanted):  # a title above its text
+        wanted |= {path for path in places if "h1" in path and not any(e[0] == BESIDE_MARK for e in path)}
+    links = _link_lists(nodes)
+    return {(part, path) for _, part, path, _ in nodes if path in wanted and part not in links}
+
+
 def main_text(page: str) -> str:
     """Text blocks of the page's content in page order, two line feeds between them."""
     nodes = list(text_nodes(page))
-    wanted = content_paths([n for n in nodes if n[2].strip()])
+    wanted = content_nodes([n for n in nodes if n[3].strip()])
     blocks: dict[int, list[str]] = defaultdict(list)
-    for block, path, text in nodes:
-        if path in wanted:
+    for block, part, path, text in nodes:
+        if (part, path) in wanted or text.isspace():
             blocks[block].append(text)
     texts = (" ".join(html.unescape("".join(parts)).split()) for parts in blocks.values())
     return "\n\n".join(t for t in texts if t)
