@@ -41,10 +41,6 @@ Path = tuple[str, ...]
 Node = tuple[int, int, Path, str]
 
 
-def _is_beside(attributes: str) -> bool:
-    return any(BESIDE_NAME.search(n) for m in NAMES.findall(attributes) for n in "".join(m).split())
-
-
 def _entry(tag: str, attributes: str) -> str:
     """An element in a tag path: named containers and parts beside the text with their names, without digits."""
     if tag in WHOLE or tag in HEADINGS or not attributes:
@@ -104,7 +100,7 @@ def text_nodes(page: str) -> Iterator[Node]:
                 drop(i)
             elif stack[i] not in INLINE:
                 break
-        beside = not hidden and (name in BESIDE or name == "header" and not CONTENT.intersection(stack) or _is_beside(tag[3]))
+        beside = not hidden and (name in BESIDE or name == "header" and not CONTENT.intersection(stack))
         entry = _entry(name, tag[3])
         begins = name in LISTS or name in WHOLE or name in ("div", "section") or entry[0] == BESIDE_MARK
         parts.append(at if begins or not parts else parts[-1])
