@@ -132,31 +132,6 @@ def _link_lists(nodes: list[Node]) -> set[int]:
     return {p for p, n in linked.items() if n > LINK_SHARE * total[p]}
 
 
-def paths_without_article(nodes: list[Node]) -> set[Path]:
-    """Tag paths of the content of a page without an article.
-
-    Length and punctuation a text are taken for each path and multiplied;
-    text in links counts for nothing. A path has half the ratio of its
-    neighbours below the same parent, a quarter one level further up, and so
-    on below the page's body.
-    """
-    length, marks, count = defaultdict(float), defaultdict(float), defaultdict(int)
-    for _, _, path, text in nodes:
-        count[path] += 1
-        if not _linked(path):
-            length[path] += len(text)
-            marks[path] += sum(map(text.count, ".,;:!?"))
-    smooth: dict[Path, float] = defaultdict(float)
-    for path, n in count.items():
-        own = length[path] / n * (1 + marks[path] / n)
-        for i in range(len(path), path.index("body") + 1 if "body" in path else 0, -1):
-            smooth[path[:i]] = max(smooth[path[:i]], own)
-        smooth[path] = max(smooth[path], own)
-    ratio = {p: max(smooth[p[:i]] / 2 ** (len(p) - i) for i in range(len(p), -1, -1) if p[:i] in smooth) for p in count}
-    best = max(ratio.values(), default=0)
-    return {p for p, r in ratio.items() if r >= LEAST_SHARE * best}
-
-
 def content_nodes(nodes: list[Node]) -> set[tuple[int, Path]]:
     """(part, tag path) of the page's content.
 
@@ -167,9 +142,6 @@ def content_nodes(nodes: list[Node]) -> set[tuple[int, Path]]:
     container keeps its headings, lists and tables too, however short, but no
     lists of links and no container of its own with few, short sentences.
     """
-    if not any(CONTENT.intersection(path) for _, _, path, _ in nodes):
-        paths = paths_without_article(nodes)
-        return {(part, path) for _, part, path, _ in nodes if path in paths}
     places = {path: _place(path) for _, _, path, _ in nodes}
     length, marks, blocks = defaultdict(int), defaultdict(int), defaultdict(set)
     for block, _, path, text in nodes:
@@ -179,10 +151,11 @@ def content_nodes(nodes: list[Node]) -> set[tuple[int, Path]]:
             if not _linked(path):
                 length[place] += len(text)
                 marks[place] += sum(map(text.count, ".,;:!?"))
+    article = any(CONTENT.intersection(p) for p in places)
     ratio: dict[Path, float] = defaultdict(float)
     for place, found in blocks.items():
         box, n = place[0], len(found)
-        less = LESS ** (any(e[0] == BESIDE_MARK for e in box) + (not CONTENT.intersection(box)))
+        less = LESS ** (any(e[0] == BESIDE_MARK for e in box) + (article and not CONTENT.intersection(box)))
         ratio[box] = max(ratio[box], less * length[place] / n * (1 + marks[place] / n))
     best = max(ratio.values(), default=0)
     strong = {box for box, r in ratio.items() if r >= LEAST_SHARE * best}
