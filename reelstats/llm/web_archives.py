@@ -33,7 +33,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
     Of the rows whose payloads are equal and have ``least_bytes`` or more, the
     one with the largest page_id is a response and the others revisit it. A
-    null html is an empty payload; a null url is left out of its record.
+    null html is an empty payload; a null url is left out of its record. A row
+    without a page_id is a response with a random record ID, read back as null.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digests = pages.select("page_id", base32_sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
@@ -48,7 +49,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     block = F.concat(http, F.when(again, "").otherwise(F.coalesce("html", F.lit(""))))
     record = F.concat(
         F.lit(MAGIC + "WARC-Type: "), F.when(again, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id"),
+        F.lit("\r\nWARC-Record-ID: <urn:"), F.coalesce(F.concat(F.lit("page:"), F.col("page_id")), F.concat(F.lit("uuid:"), F.uuid())),
         F.lit(">\r\nWARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.coalesce(F.concat(F.lit("\r\nWARC-Target-URI: "), url), F.lit("")),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), base32_sha1(payload),
