@@ -11,7 +11,8 @@ from reelstats.runtime import materialize
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_LINE_DOCUMENTS = 20
-MIN_LINE_WORDS = 4
+SHORT_LINE_WORDS = 4  # lines with fewer words recur in prose by chance, so more documents are asked for
+MAX_SHORT_LINE_DOCUMENTS = 100
 MAX_REMOVED_PERCENT = 70
 SYMBOLS = "#*$%&|<>"
 SALTS = 16
@@ -75,31 +76,34 @@ def measure_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def common_lines(lines: DataFrame, max_documents: int) -> DataFrame:
-    """(_host, line) found in more than ``max_documents`` different documents of a host.
+def common_lines(lines: DataFrame, max_documents: int, max_short: int) -> DataFrame:
+    """(_host, line) found in more than ``max_documents`` different documents of a host, or ``max_short`` for short lines.
 
     Documents with the same whole text are copies and count once, so that
     copies alone don't make their own lines common.
     """
-    different = lines.select("_host", "line", "_text_hash").distinct().groupBy("_host", "line").count()
-    return different.where(F.col("count") > max_documents).select("_host", "line")
+    different = lines.select("_host", "line", "words", "_text_hash").distinct().groupBy("_host", "line", "words").count()
+    limit = F.when(F.col("words") < SHORT_LINE_WORDS, max_short).otherwise(max_documents)
+    return different.where(F.col("count") > limit).select("_host", "line")
 
 
-def judge_documents(docs: DataFrame, keep: list[str] | None = None, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
+def judge_documents(
+    docs: DataFrame, keep: list[str] | None = None, max_documents: int = MAX_LINE_DOCUMENTS, max_short: int = MAX_SHORT_LINE_DOCUMENTS
+) -> DataFrame:
     """The columns ``keep`` of ``docs`` (doc_id, text, source, ...), figures, ``removed`` and ``kept``.
 
     A document fails with fewer than ``MIN_WORDS`` words, with more than
     ``MAX_REPEAT_PERCENT`` of them in repeated three-word windows, or when the
     lines that its host repeats across more than ``max_documents`` documents
-    hold more than ``MAX_REMOVED_PERCENT`` of them. ``removed`` lists the keys
+    (``max_short`` for lines under ``SHORT_LINE_WORDS`` words) hold more than ``MAX_REMOVED_PERCENT`` of them. ``removed`` lists the keys
     of those lines, for ``without_lines``. A null text has no words and fails;
     a null source is a host of its own; repeated rows are judged one by one.
     """
     measured = materialize(measure_documents(docs, keep or ["doc_id"]), "quality-figures")
     lines = measured.select("_row", "_host", F.explode("_lines").alias("l"))
-    lines = lines.select("_row", "_host", "l.line", "l.words").where(F.col("words") >= MIN_LINE_WORDS)
-    once = measured.select("_host", "_text_hash", F.explode(F.array_distinct(F.filter("_lines", lambda x: x["words"] >= MIN_LINE_WORDS)["line"])).alias("line"))
-    common = common_lines(once, max_documents)
+    lines = lines.select("_row", "_host", "l.line", "l.words")
+    once = measured.select("_host", "_text_hash", F.explode(F.array_distinct("_lines")).alias("l")).select("_host", "_text_hash", "l.*")
+    common = common_lines(once, max_documents, max_short)
     salted = common.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     hits = lines.withColumn("_salt", F.pmod("_row", F.lit(SALTS)).cast("int")).join(salted, ["_host", "line", "_salt"])
     removed = hits.groupBy("_row").agg(F.sum("words").alias("_gone"), F.collect_set("line").alias("removed"))
