@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -13,20 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.components import connected_components
-from reelstats.llm.tokens import binary_array, binary_values
-from reelstats.llm.words import ragged_take, split_words, text_slices
+from reelstats.llm.tokens import binary_array
+from reelstats.llm.words import split_words, text_slices
 from reelstats.operators.spread import join_spread
 from reelstats.runtime import discard, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 TOKENS = 128  # minwise tokens of a document
-TREES, LEVELS, BRANCHES = 3, 3, 2
+TREES, LEVELS, BRANCHES = 3, 2, 2
+SPLITS = 4  # further levels of nodes that more documents reach than are compared at once
 NEIGHBOURS = 64  # of a node's documents, in path order, that each is compared with at first
 NEAR_NEIGHBOURS = 4  # of them, those to which every link is reported
-LOWEST = 1024  # smallest shingle hashes of a set, by which documents are compared before their full sets are
-ALL = np.uint64((1 << 64) - 1)
-BLOCK = 2048  # documents of a node that one task compares with each other, or with another block
+BLOCK = 1024  # documents of a node that one task compares with each other, or with another block
+CELLS = 1 << 22
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Odd multipliers that turn one hash of a shingle into TOKENS orders of all shingles.
 ORDERS = np.random.default_rng(20).integers(0, 1 << 32, TOKENS, np.uint32) | np.uint32(1)
@@ -95,8 +96,13 @@ def chosen_paths(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes.view(np.int64), order.view(np.int64)
 
 
+def set_name(shingles: np.ndarray) -> int | None:
+    """A number that tells different sets apart; none for an empty one."""
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True) if len(shingles) else None
+
+
 def describe_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, n_shingles, same, bits, nodes, orders): ``same`` digests the set, ``bits`` sketches it."""
+    """(doc_id, n_shingles, same, bits, tokens, nodes, orders): ``same`` digests the set, ``bits`` sketches it."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,23 +110,25 @@ def describe_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
                 sets = shingle_sets(texts, shingle_words)
                 full = [i for i, s in enumerate(sets) if len(s)]
                 nodes = orders = np.zeros((0, TREES * BRANCHES**LEVELS), np.int64)
-                bits = np.zeros((0, TOKENS // 8), np.uint8)
+                bits, short = np.zeros((0, TOKENS // 8), np.uint8), np.zeros((0, TOKENS), np.uint16)
                 if full:
                     tokens = minwise_tokens([sets[i] for i in full])
                     nodes, orders = chosen_paths(tokens)
                     bits = np.packbits(tokens >> np.uint32(7) & np.uint32(1), axis=1).astype(np.uint8)
+                    short = (tokens >> np.uint32(16)).astype(np.uint16)
                 at = np.cumsum([0, *(len(s) > 0 for s in sets)]).astype(np.int32)
                 lists = [pa.ListArray.from_arrays(at * x.shape[1], x.ravel()) for x in (nodes, orders)]
                 yield pa.record_batch({
                     "doc_id": rows.column("doc_id"),
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                    "same": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                    "same": pa.array([set_name(s) for s in sets], pa.int64()),
                     "bits": binary_array(at.astype(np.int64) * bits.shape[1], bits.ravel()),
+                    "tokens": binary_array(at.astype(np.int64) * TOKENS, short.ravel()),
                     "nodes": lists[0], "orders": lists[1],
                 })
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_shingles long, same binary, bits binary, nodes array<long>, orders array<long>"
+    schema = f"doc_id {id_type}, n_shingles long, same long, bits binary, tokens binary, nodes array<long>, orders array<long>"
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
@@ -166,148 +174,180 @@ def neighbour_links(leaders: DataFrame, percent: int) -> DataFrame:
             held = table.slice(max(0, len(node) - NEIGHBOURS))
             if found:
                 a, b, different = (np.concatenate(x) for x in zip(*found))
-                ids = table.column("doc_id").combine_chunks()
+                ids = table.column("same").combine_chunks()
                 yield pa.record_batch({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b)), "alike": pa.array(TOKENS - different, pa.int64())})
 
-    reached = leaders.select("doc_id", "bits", F.explode(F.arrays_zip("nodes", "orders")).alias("p"))
-    reached = materialize(reached.select("doc_id", "bits", F.col("p.nodes").alias("node"), F.col("p.orders").alias("order")), "paths")
+    reached = leaders.select("same", "bits", F.explode(F.arrays_zip("nodes", "orders")).alias("p"))
+    reached = materialize(reached.select("same", "bits", F.col("p.nodes").alias("node"), F.col("p.orders").alias("order")), "paths")
     # Ranges over (node, order) also split a node that very many documents reach.
     shards = int(leaders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = reached.repartitionByRange(shards, "node", "order", "doc_id").sortWithinPartitions("node", "order", "doc_id")
-    id_type = leaders.schema["doc_id"].dataType.simpleString()
-    links = ordered.mapInArrow(compare, f"a {id_type}, b {id_type}, alike long")
+    ordered = reached.repartitionByRange(shards, "node", "order", "same").sortWithinPartitions("node", "order", "same")
+    links = ordered.mapInArrow(compare, "a long, b long, alike long")
     links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "alike").where("a <> b")
     links = materialize(links.distinct(), "candidates")
     discard(reached)
     return links
 
 
-def alike_sets(offsets: np.ndarray, lowest: np.ndarray, one: int, others: np.ndarray, percent: int) -> np.ndarray:
-    """Which of ``others`` may reach the similarity with set ``one``, by the sets' ``LOWEST`` smallest hashes.
+def grouped(batches: Iterator[pa.RecordBatch], use: Callable[[pa.Table], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """``use`` of all rows of each ``meeting``, for batches in order of that column."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if held is None else pa.concat_tables([held, table])
+        meeting = table.column("meeting").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(meeting)) + 1)]
+        for first, stop in zip(edges[:-1], edges[1:]):
+            yield from use(table.slice(first, stop - first))
+        held = table.slice(edges[-1])  # may go on in the next batch
+    if held is not None and held.num_rows:
+        yield from use(held)
 
-    Exact where both sets are held whole; else hashes up to the smaller last
-    one are a sample of both, and 3.5 standard errors are allowed for.
+
+def possible_members(group: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a meeting whose sketches do not rule out every link to another component."""
+    most = most_different(percent)
+    root, side, size = (group.column(c).to_numpy() for c in ("root", "side", "n_shingles"))
+    bits, found = sketch_words(group.column("bits")), np.zeros(len(root), bool)
+    for a in range(len(root) - 1):
+        b = np.arange(a + 1, len(root))
+        b = b[(root[b] != root[a]) & ((side[b] != side[a]) | (side[b] < 0))]
+        b = b[100 * np.minimum(size[b], size[a]) >= percent * np.maximum(size[b], size[a])]
+        b = b[np.bitwise_count(bits[b] ^ bits[a]).sum(axis=1, dtype=np.int64) <= most]
+        found[b] = True
+        found[a] |= len(b) > 0
+    if found.any():
+        yield from group.select(["meeting", "same", "root", "side"]).filter(pa.array(found)).combine_chunks().to_batches()
+
+
+def shared_shingles(owners: np.ndarray, shingles: np.ndarray, n: int) -> np.ndarray:
+    """How many shingles each two of ``n`` sets share, from products of their membership tables."""
+    _, codes, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+    column = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[codes]
+    order = np.argsort(column, kind="stable")[np.count_nonzero(column < 0):]
+    owners, column = owners[order], column[order]
+    both = np.zeros((n, n), np.float32)
+    width = max(1, CELLS // n)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        low, high = np.searchsorted(column, [first, first + width])
+        member = np.zeros((n, min(width, int(column[-1]) + 1 - first)), np.float32)
+        member[owners[low:high], column[low:high] - first] = 1
+        both += member @ member.T
+    return both
+
+
+def linked_members(group: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+    """(a, b) for documents of a meeting that lie in different components and whose full sets reach the similarity.
+
+    A document's links to one component are told once.
     """
-    mine = lowest[offsets[one] : offsets[one + 1]]
-    starts, theirs = ragged_take(offsets, lowest, others)
-    lengths = np.diff(starts)
-    ends = np.where(lengths < LOWEST, ALL, theirs[starts[1:] - 1])
-    ends = np.minimum(ends, ALL if len(mine) < LOWEST else mine[-1])
-    known = theirs <= np.repeat(ends, lengths)
-    same = known & (mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs)
-    shared = np.add.reduceat(same, starts[:-1], dtype=np.int64)
-    union = np.searchsorted(mine, ends, side="right") + np.add.reduceat(known, starts[:-1], dtype=np.int64) - shared
-    error = np.where(ends == ALL, 0, 3.5 * np.sqrt(percent * (100 - percent) * union))
-    return 100 * shared >= percent * union - error
-
-
-def crossing_links(leaders: DataFrame, labels: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """(a, b) for all documents of a node that lie in different components and may reach the similarity.
+    same, root, side = (group.column(c).to_numpy() for c in ("same", "root", "side"))
+    shingles = group.column("shingles").combine_chunks()
+    size = shingles.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    both = shared_shingles(np.repeat(np.arange(len(size)), size), shingles.flatten().to_numpy(), len(size))
+    alike = 100 * both.astype(np.float64) >= percent * (size[:, None] + size - both)
+    a, b = np.nonzero(np.triu(alike & (root[:, None] != root) & ((side[:, None] != side) | (side < 0)), 1))
+    if len(a):
+        _, once = np.unique(np.stack([a, root[b]]), axis=1, return_index=True)
+        yield pa.record_batch({"a": same[a[once]], "b": same[b[once]]})
+
+
+def mixed_nodes(paths: DataFrame) -> DataFrame:
+    """The (same, root, node) of nodes that documents of different components reach."""
+    mixed = paths.groupBy("node").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low <> _high").select("node")
+    return materialize(join_spread(paths, mixed, ["node"], ways=4), "mixed-nodes")
+
+
+def leaf_nodes(leaders: DataFrame, labels: DataFrame) -> DataFrame:
+    """(same, root, node): documents under the nodes to search for links between components.
+
+    A node goes on branching while more than ``BLOCK`` documents lie outside
+    its largest component, at most ``SPLITS`` times.
+    """
+    named = leaders.join(labels.select(F.col("a").alias("same"), F.col("b").alias("_root")), "same", "left")
+    named = named.select("same", F.coalesce("_root", "same").alias("root"), "nodes")
+    rows = mixed_nodes(named.select("same", "root", F.explode("nodes").alias("node")))
+    leaves = []
+    for _ in range(SPLITS):
+        sizes = rows.groupBy("node", "root").count().groupBy("node").agg((F.sum("count") - F.max("count")).alias("_others"))
+        large = materialize(sizes.where(F.col("_others") > BLOCK).select("node"), "large-nodes")
+        if large.isEmpty():
+            break
+        leaves.append(rows.join(large, "node", "left_anti"))
+        reached = join_spread(rows, large, ["node"]).join(leaders.select("same", "tokens"), "same")
+        reached = reached.withColumn("_branch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))))
+        column = F.pmod(F.xxhash64("node", "_branch"), F.lit(TOKENS)).cast("int")
+        token = F.substr("tokens", 2 * column + 1, F.lit(2))
+        rows = mixed_nodes(reached.select("same", "root", F.xxhash64("node", column, token).alias("node")))
+    return reduce(DataFrame.union, leaves, rows)
+
+
+def crossing_links(leaders: DataFrame, labels: DataFrame, docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(a, b) for documents that meet in a node, lie in different components and reach the similarity.
 
     ``labels`` (a, b) names the component ``b`` of a document ``a``. Every
-    node is searched exhaustively, in pairs of blocks where it is large; only
+    leaf is searched exhaustively, in pairs of blocks where it is large; only
     the blocks of its largest component are not compared with each other.
+    Sketches choose the documents whose full sets are then compared.
     """
-    most = most_different(percent)
-
-    def search(group: pa.Table) -> Iterator[pa.RecordBatch]:
-        meeting, root, side, size = (group.column(c).to_numpy() for c in ("meeting", "root", "side", "n_shingles"))
-        bits, ids = sketch_words(group.column("bits")), group.column("doc_id").combine_chunks()
-        offsets, lowest = binary_values(group.column("lowest").combine_chunks(), "u8")
-        stops = np.searchsorted(meeting, meeting, side="right")
-        for a, stop in enumerate(stops):
-            b = np.arange(a + 1, stop)
-            b = b[(root[b] != root[a]) & ((side[b] != side[a]) | (side[b] < 0))]
-            b = b[100 * np.minimum(size[b], size[a]) >= percent * np.maximum(size[b], size[a])]
-            b = b[np.bitwise_count(bits[b] ^ bits[a]).sum(axis=1, dtype=np.int64) <= most]
-            if len(b):
-                b = b[alike_sets(offsets, lowest, a, b, percent)]
-            if len(b):
-                yield pa.record_batch({"a": ids.take(pa.array(np.full(len(b), a))), "b": ids.take(pa.array(b))})
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if held is None else pa.concat_tables([held, table])
-            # The last group may go on in the next batch.
-            last = int(np.searchsorted(table.column("meeting").to_numpy(), batch.column("meeting")[-1].as_py()))
-            if last:
-                yield from search(table.slice(0, last))
-            held = table.slice(last)
-        if held is not None:
-            yield from search(held)
-
-    named = leaders.join(labels.select(F.col("a").alias("doc_id"), F.col("b").alias("_root")), "doc_id", "left")
-    paths = named.select("doc_id", F.xxhash64(F.coalesce("_root", "doc_id")).alias("root"), F.explode("nodes").alias("node"))
-    mixed = paths.groupBy("node").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low <> _high").select("node")
-    mixed = materialize(join_spread(paths, mixed, ["node"]), "mixed-nodes")
-    sizes = mixed.groupBy("node", "root").count().groupBy("node")
+    rows = materialize(leaf_nodes(leaders, labels), "leaf-nodes")
+    sizes = rows.groupBy("node", "root").count().groupBy("node")
     sizes = sizes.agg(F.sum("count").alias("_n"), F.max(F.struct("count", "root")).alias("_top"))
     # Blocks 0, 1, ... of the largest component follow those of the others; a small node is one block.
     sizes = sizes.select(
         "node", F.col("_top.root").alias("_main"), (F.col("_n") <= BLOCK).alias("_small"),
         F.ceil((F.col("_n") - F.col("_top.count")) / BLOCK).alias("_others"), F.ceil(F.col("_top.count") / BLOCK).alias("_mains"),
     )
-    dealt = join_spread(mixed, sizes, ["node"])
-    draw, in_main = F.xxhash64("doc_id"), F.col("root") == F.col("_main")
+    dealt = join_spread(rows, sizes, ["node"], ways=4)
+    draw, in_main = F.xxhash64("same"), F.col("root") == F.col("_main")
     block = F.when(in_main, F.col("_others") + F.pmod(draw, F.col("_mains"))).otherwise(F.pmod(draw, F.col("_others")))
     last = F.when(in_main, F.col("_others")).otherwise(F.col("_others") + F.col("_mains")) - 1
     dealt = dealt.withColumn("_block", F.when(F.col("_small"), 0).otherwise(block))
     dealt = dealt.withColumn("_with", F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("_small"), 0).otherwise(last))))
     meeting = F.xxhash64("node", F.least("_block", "_with"), F.greatest("_block", "_with"))
     alone = F.col("_block") == F.col("_with")
-    dealt = dealt.select("doc_id", "root", meeting.alias("meeting"), F.when(alone, -1).otherwise(F.col("_block")).alias("side"))
-    searched = docs.select("doc_id", "text").join(mixed.select("doc_id").distinct(), "doc_id", "left_semi")
-    lowest = lowest_shingles(searched, shingle_words).where("length(lowest) > 0").dropDuplicates(["doc_id"])
-    dealt = dealt.join(leaders.select("doc_id", "n_shingles", "bits"), "doc_id").join(lowest, "doc_id")
-    id_type = leaders.schema["doc_id"].dataType.simpleString()
-    links = dealt.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, f"a {id_type}, b {id_type}")
-    links = materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "crossing")
-    discard(mixed)
+    dealt = dealt.select("same", "root", meeting.alias("meeting"), F.when(alone, -1).otherwise(F.col("_block")).alias("side"))
+    dealt = dealt.join(leaders.select("same", "n_shingles", "bits"), "same")
+    possible = dealt.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(
+        lambda batches: grouped(batches, lambda g: possible_members(g, percent)), "meeting long, same long, root long, side long")
+    possible = materialize(possible, "possible-members")
+    discard(rows)
+    others = full_sets(docs, leaders, possible.select("same").join(sets, "same", "left_anti"), shingle_words)
+    met = possible.join(sets.union(others), "same").repartition("meeting").sortWithinPartitions("meeting")
+    links = met.mapInArrow(lambda batches: grouped(batches, lambda g: linked_members(g, percent)), "a long, b long")
+    links = materialize(links.distinct(), "crossing")
+    discard(possible, others)
     return links
 
 
-def lowest_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, lowest) with the ``LOWEST`` smallest shingle hashes of each document, as bytes."""
+def full_sets(docs: DataFrame, leaders: DataFrame, chosen: DataFrame, shingle_words: int) -> DataFrame:
+    """(same, shingles) with the whole sets of shingle hashes that ``chosen`` (same) names."""
 
     def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in text_slices(batch, "text"):
-                sets = [s[:LOWEST] for s in shingle_sets(texts, shingle_words)]
-                lowest = binary_array(np.cumsum([0, *map(len, sets)]), np.concatenate(sets))
-                yield pa.record_batch({"doc_id": rows.column("doc_id"), "lowest": lowest})
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(hash_sets, f"doc_id {id_type}, lowest binary")
-
-
-def full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, shingles) with each document's whole set of shingle hashes."""
-
-    def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in text_slices(batch, "text"):
-                sets = [s.view(np.int64) for s in shingle_sets(texts, shingle_words)]
-                lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)]).astype(np.int32), np.concatenate(sets))
-                yield pa.record_batch({"doc_id": rows.column("doc_id"), "shingles": lists})
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(hash_sets, f"doc_id {id_type}, shingles array<long>")
+            for _, texts in text_slices(batch, "text"):
+                sets = shingle_sets(texts, shingle_words)
+                lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)]).astype(np.int32), np.concatenate(sets).view(np.int64))
+                yield pa.record_batch({"same": pa.array([set_name(s) for s in sets], pa.int64()), "shingles": lists})
+
+    # Written first, so that few ids are broadcast and the texts stay where they are.
+    owners = materialize(leaders.join(chosen.distinct(), "same", "left_semi").select("doc_id").distinct(), "set-owners")
+    texts = docs.select("doc_id", "text").join(owners, "doc_id", "left_semi").select("text")
+    sets = materialize(texts.mapInArrow(hash_sets, "same long, shingles array<long>"), "full-sets")
+    if sets.groupBy("same").count().where("count > 1").isEmpty():
+        return sets
+    once = materialize(sets.dropDuplicates(["same"]), "full-sets")
+    discard(sets)
+    return once
 
 
-def confirmed(links: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def confirmed(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The links (a, b) whose documents' full sets reach the similarity."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    leading = docs.select("doc_id", "text").join(ends, "doc_id", "left_semi")
-    sets = materialize(full_sets(leading, shingle_words).dropDuplicates(["doc_id"]), "full-sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_b"))
+    left = sets.select(F.col("same").alias("a"), F.col("shingles").alias("_a"))
+    right = sets.select(F.col("same").alias("b"), F.col("shingles").alias("_b"))
     both = links.join(left, "a").join(right, "b").select("a", "b", F.size("_a").alias("n"), F.size("_b").alias("m"), F.size(F.array_intersect("_a", "_b")).alias("shared"))
     alike = both.where(100 * F.col("shared") >= percent * (F.col("n") + F.col("m") - F.col("shared")))
-    alike = materialize(alike.select("a", "b"), "confirmed")
-    discard(sets)
-    return alike
+    return materialize(alike.select("a", "b"), "confirmed")
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -317,34 +357,37 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     shingles have a Jaccard similarity of ``percent`` or more; a component is
     named by its smallest doc_id, the one that is kept. Texts with one set
     are one class from the start, so that copies cost no comparisons. Trees of
-    chosen minwise tokens then bring similar classes together. Links between
-    neighbours tie most of a group together; after that, each node of a tree
-    is searched exhaustively for links between components. Full sets confirm
-    every link.
+    chosen minwise tokens then bring similar classes together, branching on
+    where many meet. Links between neighbours tie most of a group together;
+    after that, each node is searched exhaustively for links between
+    components. Full sets confirm every link.
 
     Null and blank texts have no shingles and are linked with nothing; rows
     without a doc_id likewise, and are kept. Rows that repeat a doc_id and
-    text share their fate.
+    text share their fate, and a doc_id with several texts is linked through
+    each of them.
     """
     described = materialize(describe_documents(docs, shingle_words), "sketches")
     whole = described.where("same IS NOT NULL AND doc_id IS NOT NULL")
     classes = materialize(whole.groupBy("same").agg(F.min("doc_id").alias("first")), "set-classes")
-    leaders = whole.join(classes.select(F.col("first").alias("doc_id"), "same"), ["doc_id", "same"], "left_semi").dropDuplicates(["doc_id"])
-    leaders = materialize(leaders.drop("same"), "leaders")
+    leaders = whole.join(classes.select(F.col("first").alias("doc_id"), "same"), ["doc_id", "same"], "left_semi").dropDuplicates(["same"])
+    leaders = materialize(leaders, "leaders")
     links = neighbour_links(leaders, percent)
+    sets = full_sets(docs, leaders, links.select(F.explode(F.array("a", "b")).alias("same")), shingle_words)
     likeliest = links.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")).select("a", "b")
-    sure = confirmed(likeliest, docs, shingle_words, percent)
+    sure = confirmed(likeliest, sets, percent)
     labels = connected_components(sure)
     of_a, of_b = (labels.select(F.col("a").alias(x), F.col("b").alias(f"_{x}")) for x in ("a", "b"))
     between = links.join(of_a, "a", "left").join(of_b, "b", "left").where(F.coalesce("_a", "a") != F.coalesce("_b", "b"))
-    more = confirmed(between.select("a", "b"), docs, shingle_words, percent)
+    more = confirmed(between.select("a", "b"), sets, percent)
     labels = connected_components(labels.union(more))
-    crossing = crossing_links(leaders, labels, docs, shingle_words, percent)
-    rest = confirmed(crossing, docs, shingle_words, percent)
+    rest = crossing_links(leaders, labels, docs, sets, shingle_words, percent)
+    discard(leaders, links, sure, more, sets)
     labels = connected_components(labels.union(rest))
-    discard(leaders, links, sure, more, crossing, rest)
-    named = classes.join(labels.select(F.col("a").alias("first"), F.col("b").alias("_root")), "first", "left")
-    named = named.select("same", F.coalesce("_root", "first").alias("_named"))
+    named = classes.join(labels.select(F.col("a").alias("same"), F.col("b").alias("_root")), "same", "left")
+    named = named.select("same", "first", F.coalesce("_root", "same").alias("_root"))
+    smallest = named.groupBy("_root").agg(F.min("first").alias("_named"))
+    named = materialize(named.join(smallest, "_root").select("same", "_named"), "named-classes")
     found = described.select("doc_id", "n_shingles", "same").join(named, "same", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_named", "doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(

@@ -20,7 +20,8 @@ PLAIN = bytes(c if c > 127 or chr(c).islower() else ord(chr(c).lower()) if chr(c
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
 UNIT = 10**9  # shares are counted in billionths
-HELD_TERMS = 1 << 20  # (document, term) figures that a task sums up at a time
+HELD_FIGURES, HELD_TERMS = 1 << 22, 1 << 19  # of documents, and different terms, that a task sums up at a time
+SHARD_ROWS = 1 << 17  # (source, term) figures of a language that are compared at a time
 SOURCE_BLOCK = 512  # sources that a task compares with each other, or with another block
 CELLS = 1 << 20
 
@@ -80,7 +81,7 @@ def count_terms(docs: DataFrame) -> DataFrame:
                 groups = zip(rows.column("lang").to_pylist(), rows.column("source").to_pylist())
                 for group, text in zip(groups, texts.cast(pa.large_binary())):
                     held.add(group, text.as_py())
-                if len(held.term) > HELD_TERMS:
+                if len(held.term) > HELD_FIGURES or len(held.terms) > HELD_TERMS:
                     yield held.batch()
                     held = GroupCounts()
         if held.groups:
@@ -119,8 +120,10 @@ def source_pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
         if held is not None and held.num_rows:
             yield compare_sources(held)
 
-    shards = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = groups.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / SOURCE_BLOCK).alias("_blocks"))
+    # Every shard returns a figure for each pair, so there are only as many as the terms need.
+    sizes = kept.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / SHARD_ROWS).alias("_shards"))
+    blocks = groups.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / SOURCE_BLOCK).alias("_blocks")).join(sizes, "lang", "left")
+    blocks = materialize(blocks.fillna(1, ["_shards"]), "source-blocks")
 
     def dealt(rows: DataFrame) -> DataFrame:
         """Every row once for each pair of blocks that its source's block belongs to."""
@@ -130,11 +133,12 @@ def source_pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
         return rows.withColumn("low", F.least("block", "_with")).withColumn("high", F.greatest("block", "_with"))
 
     columns = ["lang", "low", "high", "shard", "term", "source", "block", "p", "terms"]
-    bases = groups.select("lang", "source", F.lit(None).cast("string").alias("term"), F.col("base").alias("p"), "terms")
-    bases = dealt(bases.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-    terms = dealt(kept.select("lang", "source", "term", "p", F.lit(None).cast("long").alias("terms"), F.pmod(F.xxhash64("term"), F.lit(shards)).cast("int").alias("shard")))
+    bases = dealt(groups.select("lang", "source", F.lit(None).cast("string").alias("term"), F.col("base").alias("p"), "terms"))
+    bases = bases.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_shards") - 1)))
+    terms = dealt(kept.select("lang", "source", "term", "p", F.lit(None).cast("long").alias("terms")))
+    terms = terms.withColumn("shard", F.pmod(F.xxhash64("term"), F.col("_shards")))
     rows = bases.select(columns).union(terms.select(columns)).withColumn("code", F.xxhash64("lang", "low", "high", "shard"))
-    rows = rows.repartition(shards, "code").sortWithinPartitions("code", "lang", "low", "high", "shard", "term", "source")
+    rows = rows.repartition("code").sortWithinPartitions("code", "lang", "low", "high", "shard", "term", "source")
     parts = rows.mapInArrow(compare, "lang string, source string, item string, value long, seen long, rest long, terms long")
     value = F.sum("value") + (F.first("terms") - F.sum("seen")) * F.first("rest")
     return parts.groupBy("lang", "source", "item").agg(value.alias("value"))

@@ -52,6 +52,7 @@ def made_up_documents():
 @pytest.mark.parametrize("block", [512, 3])
 def test_audit_equals_a_plain_count(spark, monkeypatch, block):
     monkeypatch.setattr(source_audit, "SOURCE_BLOCK", block)
+    monkeypatch.setattr(source_audit, "SHARD_ROWS", 40 * block)
     docs = made_up_documents()
     table = spark.createDataFrame([(i, *d, "clash", 1) for i, d in enumerate(docs)], "doc_id long, text string, lang string, source string, term string, n int")
     rows = [tuple(r) for r in audit_sources(table, top_terms=12).collect()]
