@@ -19,11 +19,14 @@ def payload_fields(text: Column, schema: T.StructType) -> Column:
     string gives its text, a bare number or boolean its literal text, null or
     absence NULL. Anything that is not exactly one valid JSON object gives NULL.
     """
-    # The parser stops after one value; with the text inside another one, what follows it is an error too.
-    whole = F.concat(F.lit('[{"payload":'), text, F.lit("}]"))
-    outer = T.ArrayType(T.StructType([T.StructField("payload", schema)]))
-    parsed = F.from_json(whole, outer, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.get(parsed, F.lit(0))["payload"])
+    # The parser stops after one value. Within another object, only a comma or brace can follow the text's own;
+    # as the only element of an array, neither can. A text whose only closing brace is its last needs no such check.
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    alone = (F.instr(trimmed, "}") == F.length(trimmed)) | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    member = F.concat(F.lit('{"payload":'), text, F.lit("}"))
+    outer = T.StructType([T.StructField("payload", schema)])
+    parsed = F.from_json(member, outer, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})["payload"]
+    return F.when(trimmed.startswith("{") & alone, parsed)
 
 
 def is_json_object(text: Column) -> Column:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 # Tables written by this process, with their folders.
 _WRITTEN: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_RECORDS: list[list[DataFrame]] = []
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,12 +48,25 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     constraints, which ``checkpoint()`` keeps) grows across iterations.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _WRITTEN[table] = path
+    for record in _RECORDS:
+        record.append(table)
     return table
 
 
+@contextmanager
+def tables_written() -> Iterator[list[DataFrame]]:
+    """A list of the tables that :func:`materialize` returns meanwhile, to discard once their readers are done."""
+    record: list[DataFrame] = []
+    _RECORDS.append(record)
+    try:
+        yield record
+    finally:
+        _RECORDS.remove(record)
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete the files of tables that :func:`materialize` returned in this process.
 

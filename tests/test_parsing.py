@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from table_checks import rows
+from reelstats.functions.payload import payload_fields
 from reelstats.functions.numbers import parse_decimal, parse_integer
 from reelstats.plans.typed import parse_ratings, parse_tags, rejected_messages, type_text_rows
 from reelstats.schemas import MESSAGE_SCHEMA, RATINGS, TAGS
@@ -113,3 +115,16 @@ def test_csv_rows_follow_the_same_rules(spark):
     assert rows(type_text_rows(cells, RATINGS).collect()) == rows(
         [(5, 7, 4.0, 123), (None, 7, 4.0, 1), (None, 8, float("inf"), None)]
     )
+
+
+def test_only_one_whole_object_is_accepted(spark):
+    # Made-up payloads, most of them deliberately malformed.
+    good = ['{"movieId":"1"}', ' {"movieId":"1"} \n', '{"movieId":"1","x":{"y":"}"}}', '{"movieId":"1","x":"]}"}', '{"x":[{}],"movieId":"1"}']
+    bad = [
+        '{"movieId":"1"},"x":{"y":1}', '{"movieId":"1"}},{"payload":{"movieId":"2"}', '{"movieId":"1"}],[{"x":2}', '{"movieId":"1"} {"x":2}',
+        '{"movieId":"1"}}', '{"movieId":"1"', '[{"movieId":"1"}]', '[{"movieId":"1"}', '{"movieId":"1"}x', '5 {"movieId":"1"}', "", "null",
+    ]
+    schema = T.StructType([T.StructField("movieId", T.StringType())])
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string")
+    found = {r.i: r.m for r in table.select("i", payload_fields(F.col("t"), schema)["movieId"].alias("m")).collect()}
+    assert [found[i] for i in range(len(found))] == ["1"] * len(good) + [None] * len(bad)
