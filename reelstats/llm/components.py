@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.spread import join_spread
 from reelstats.runtime import discard, materialize
 
 
@@ -39,3 +40,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
         before, links = links, materialize(_star(_star(links, large=True), large=False), "links")
         discard(before)
+
+
+def forest_roots(parents: DataFrame) -> DataFrame:
+    """(a, b) with the root ``b`` above every child ``a``, for children and parents (a, b) where each ``a`` has one parent.
+
+    Every round doubles how far a child sees.
+    """
+    roots = materialize(parents.select("a", "b", F.lit(True).alias("_moved")), "forest")
+    while not roots.where("_moved").isEmpty():
+        above = roots.select(F.col("a").alias("b"), F.col("b").alias("_above"))
+        further = join_spread(roots.drop("_moved"), above, ["b"], "left", ways=4)
+        further = further.select("a", F.coalesce("_above", "b").alias("b"), F.col("_above").isNotNull().alias("_moved"))
+        before, roots = roots, materialize(further, "forest")
+        discard(before)
+    return roots.drop("_moved")

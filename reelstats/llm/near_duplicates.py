@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.components import connected_components
+from reelstats.llm.components import connected_components, forest_roots
 from reelstats.llm.tokens import binary_array
 from reelstats.llm.words import split_words, text_slices
 from reelstats.operators.spread import join_spread
@@ -143,10 +143,11 @@ def sketch_words(bits: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(bits.to_pylist()), np.uint64).reshape(-1, TOKENS // 64)
 
 
-def neighbour_links(leaders: DataFrame, percent: int) -> DataFrame:
-    """(a, b, alike) for documents that stand close together in a node and whose sketches do not rule a link out.
+def likeliest_links(leaders: DataFrame, percent: int) -> DataFrame:
+    """(a, b) with the most alike ``b`` of a smaller number for each ``a``, among documents close together in a node.
 
-    These tie most of a group of copies together at a cost linear in its size.
+    Sketches must not rule the link out. These links tie most of a group of
+    copies together at a cost linear in its size.
     """
     most = most_different(percent)
 
@@ -183,8 +184,8 @@ def neighbour_links(leaders: DataFrame, percent: int) -> DataFrame:
     shards = int(leaders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = reached.repartitionByRange(shards, "node", "order", "same").sortWithinPartitions("node", "order", "same")
     links = ordered.mapInArrow(compare, "a long, b long, alike long")
-    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "alike").where("a <> b")
-    links = materialize(links.distinct(), "candidates")
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "alike").where("a <> b")
+    links = materialize(links.groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b")), "candidates")
     discard(reached)
     return links
 
@@ -350,6 +351,13 @@ def confirmed(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialize(alike.select("a", "b"), "confirmed")
 
 
+def between_roots(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The links (a, b) as links between the roots that ``labels`` gives for their ends."""
+    of_a, of_b = (labels.select(F.col("a").alias(x), F.col("b").alias(f"_{x}")) for x in ("a", "b"))
+    found = links.join(of_a, "a", "left").join(of_b, "b", "left")
+    return found.select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b"))
+
+
 def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of ``docs`` (doc_id, text, ...).
 
@@ -358,7 +366,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     named by its smallest doc_id, the one that is kept. Texts with one set
     are one class from the start, so that copies cost no comparisons. Trees of
     chosen minwise tokens then bring similar classes together, branching on
-    where many meet. Links between neighbours tie most of a group together;
+    where many meet. Each one's likeliest link ties most of a group together;
     after that, each node is searched exhaustively for links between
     components. Full sets confirm every link.
 
@@ -372,23 +380,22 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     classes = materialize(whole.groupBy("same").agg(F.min("doc_id").alias("first")), "set-classes")
     leaders = whole.join(classes.select(F.col("first").alias("doc_id"), "same"), ["doc_id", "same"], "left_semi").dropDuplicates(["same"])
     leaders = materialize(leaders, "leaders")
-    links = neighbour_links(leaders, percent)
-    sets = full_sets(docs, leaders, links.select(F.explode(F.array("a", "b")).alias("same")), shingle_words)
-    likeliest = links.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")).select("a", "b")
+    named_sets = materialize(described.select("doc_id", "n_shingles", "same"), "set-names")
+    discard(described)
+    likeliest = likeliest_links(leaders, percent)
+    sets = full_sets(docs, leaders, likeliest.select(F.explode(F.array("a", "b")).alias("same")), shingle_words)
     sure = confirmed(likeliest, sets, percent)
-    labels = connected_components(sure)
-    of_a, of_b = (labels.select(F.col("a").alias(x), F.col("b").alias(f"_{x}")) for x in ("a", "b"))
-    between = links.join(of_a, "a", "left").join(of_b, "b", "left").where(F.coalesce("_a", "a") != F.coalesce("_b", "b"))
-    more = confirmed(between.select("a", "b"), sets, percent)
-    labels = connected_components(labels.union(more))
-    rest = crossing_links(leaders, labels, docs, sets, shingle_words, percent)
-    discard(leaders, links, sure, more, sets)
-    labels = connected_components(labels.union(rest))
+    labels = forest_roots(sure)
+    links = crossing_links(leaders, labels, docs, sets, shingle_words, percent)
+    discard(leaders, likeliest, sure, sets)
+    joined = connected_components(between_roots(links, labels))
+    final = labels.join(joined.select(F.col("a").alias("b"), F.col("b").alias("_root")), "b", "left").select("a", F.coalesce("_root", "b").alias("b"))
+    labels = final.union(joined.join(labels, "a", "left_anti"))
     named = classes.join(labels.select(F.col("a").alias("same"), F.col("b").alias("_root")), "same", "left")
     named = named.select("same", "first", F.coalesce("_root", "same").alias("_root"))
     smallest = named.groupBy("_root").agg(F.min("first").alias("_named"))
     named = materialize(named.join(smallest, "_root").select("same", "_named"), "named-classes")
-    found = described.select("doc_id", "n_shingles", "same").join(named, "same", "left")
+    found = named_sets.join(named, "same", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_named", "doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
