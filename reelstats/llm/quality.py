@@ -77,14 +77,16 @@ def measure_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def common_lines(lines: DataFrame, max_documents: int, max_short: int) -> DataFrame:
-    """(_host, line) found in more than ``max_documents`` different documents of a host, or ``max_short`` for short lines.
+    """(_host, line, first) found in more than ``max_documents`` different documents of a host, or ``max_short`` for short lines.
 
     Documents with the same whole text are copies and count once, so that
-    copies alone don't make their own lines common.
+    copies alone don't make their own lines common. ``first`` is the first row
+    with the line.
     """
-    different = lines.select("_host", "line", "words", "_text_hash").distinct().groupBy("_host", "line", "words").count()
+    different = lines.groupBy("_host", "line", "words", "_text_hash").agg(F.min("_row").alias("first"))
+    different = different.groupBy("_host", "line", "words").agg(F.count(F.lit(1)).alias("count"), F.min("first").alias("first"))
     limit = F.when(F.col("words") < SHORT_LINE_WORDS, max_short).otherwise(max_documents)
-    return different.where(F.col("count") > limit).select("_host", "line")
+    return different.where(F.col("count") > limit).select("_host", "line", "first")
 
 
 def judge_documents(
@@ -96,16 +98,18 @@ def judge_documents(
     ``MAX_REPEAT_PERCENT`` of them in repeated three-word windows, or when the
     lines that its host repeats across more than ``max_documents`` documents
     (``max_short`` for lines under ``SHORT_LINE_WORDS`` words) hold more than ``MAX_REMOVED_PERCENT`` of them. ``removed`` lists the keys
-    of those lines, for ``without_lines``. A null text has no words and fails;
+    of those lines, for ``without_lines``. The first document with a line keeps
+    it, so that one of many near copies stays whole. A null text has no words and fails;
     a null source is a host of its own; repeated rows are judged one by one.
     """
     measured = materialize(measure_documents(docs, keep or ["doc_id"]), "quality-figures")
     lines = measured.select("_row", "_host", F.explode("_lines").alias("l"))
     lines = lines.select("_row", "_host", "l.line", "l.words")
-    once = measured.select("_host", "_text_hash", F.explode(F.array_distinct("_lines")).alias("l")).select("_host", "_text_hash", "l.*")
+    once = measured.select("_row", "_host", "_text_hash", F.explode(F.array_distinct("_lines")).alias("l")).select("_row", "_host", "_text_hash", "l.*")
     common = common_lines(once, max_documents, max_short)
     salted = common.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     hits = lines.withColumn("_salt", F.pmod("_row", F.lit(SALTS)).cast("int")).join(salted, ["_host", "line", "_salt"])
+    hits = hits.where("_row <> first")
     removed = hits.groupBy("_row").agg(F.sum("words").alias("_gone"), F.collect_set("line").alias("removed"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     depleted = 100 * F.coalesce("_gone", F.lit(0)) > MAX_REMOVED_PERCENT * F.col("n_words")
