@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import html
-import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^<>]*+>?|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>?", re.S
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 INLINE = set("a abbr b bdi bdo cite code data dfn em font i img kbd mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -23,55 +23,85 @@ BESIDE = set("nav footer aside form menu dialog button head".split())
 # Elements that end when one of their kind begins.
 SIBLINGS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 BESIDE_NAME = re.compile(
-    r"(?:^|[-_])(?:ads?|advert\w*|sidebar|menu|nav\w*|breadcrumbs?|comments?|cookies?|consent|notice|alert|banner|popup|modal|promo\w*"
-    r"|newsletter|subscribe|sponsor\w*|related|share|social|complementary|contentinfo)(?:$|[-_])|^(?:header|footer|disqus)", re.I
+    r"(?:^|[-_])(?:ads?|advert\w*|sidebar|menu|nav\w*|breadcrumbs?|comments?|repl(?:y|ies)|responses|cookies?|consent|gdpr|notice|alert|banner|popup|modal"
+    r"|promo\w*|newsletter|subscribe|sponsor\w*|related|share|social|complementary|contentinfo)(?:$|[-_])|^(?:header|footer|disqus)", re.I
 )
+# Headings of lists whose links belong to the text.
+SOURCES = re.compile(r"referenc|sources?\b|bibliogra|literatur|further reading|footnotes|quellen|einzelnachweis|référenc|fuentes", re.I)
 CONTENT = {"article", "main"}
 WHOLE = CONTENT | {"html", "body"}
 LISTS = set("ul ol dl table".split())
-ITEMS = set("li dt dd td th caption".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+HEADS = {"title", "heading"}
+TEXTS = set("p pre blockquote address figcaption summary li dt dd td th caption".split())
+BOXES = WHOLE | set("div section header figure details center".split())
 BESIDE_MARK = "~"  # begins the path entry of an element whose names speak of a menu, notice or the like
+MOST_DEPTH = 100  # of nested containers that are told apart
 LEAST_SHARE = 0.1  # of the best ratio
-LESS = 0.05  # what a ratio is multiplied by below such an element, and outside the article of a page that has one
+DOWN, UP, OUT = 0.5, 0.5, 1 / 16  # what a ratio counts for a container inside, one beside it in an article, and elsewhere
+BARE = 1 / 16  # what others' ratios count for text that stands in no paragraph, cell or heading
+LEAST_TEXT = 0.1  # of a page's text, that is believed to be all of its article
 LINK_SHARE = 0.8  # of a list's text, above which it is a list of links
-SEPARATORS = " \t\r\n|/,>-\u00b7\u2022\u203a\u00bb"
+SEPARATORS = " \t\r\n|/,>-·•›»"
 
 Path = tuple[str, ...]
-Node = tuple[int, int, Path, str]
+
+
+class Node(NamedTuple):
+    """A piece of text with its block, its innermost list or container, and the tag path to it."""
+
+    block: int
+    part: int
+    path: Path  # containers, those with names by their names
+    kind: str  # title, heading, text or bare
+    linked: bool
+    listed: bool
+    text: str
+
+
+class Level(NamedTuple):
+    """An open element, with what its text takes from it and from those around it."""
+
+    name: str
+    part: int
+    path: Path
+    kind: str
+    linked: bool
+    listed: bool
 
 
 def _entry(tag: str, attributes: str) -> str:
-    """An element in a tag path: named containers and parts beside the text with their names, without digits."""
+    """A container in a tag path: parts beside the text are marked; digits in names don't count."""
     if tag in WHOLE or tag in HEADINGS or not attributes:
         return tag
     names = [w for m in NAMES.findall(attributes) for w in "".join(m).split()]
-    beside = any(BESIDE_NAME.search(n) for n in names)
-    if not beside and tag not in ("div", "section"):
-        return tag
-    return BESIDE_MARK * beside + " ".join([tag, *(re.sub(r"\d+", "", n) for n in names)])
+    return BESIDE_MARK * any(BESIDE_NAME.search(n) for n in names) + " ".join([tag, *(re.sub(r"\d+", "", n) for n in names)])
 
 
-def text_nodes(page: str) -> Iterator[Node]:
-    """(block, part, tag path, text) of the text outside menus, footers and the like, in page order.
+def _open(around: Level, name: str, attributes: str, at: int) -> Level:
+    entry = _entry(name, attributes)
+    box = name in BOXES or entry[0] == BESIDE_MARK
+    path = (*around.path, entry) if box and len(around.path) < MOST_DEPTH else around.path
+    kind = "text" if name in TEXTS and around.kind not in HEADS else "bare" if name in BOXES else around.kind
+    kind = "title" if name == "h1" else "heading" if name in HEADINGS else kind
+    return Level(name, at if box or name in LISTS else around.part, path, kind, around.linked or name == "a", around.listed or name in LISTS)
 
-    A part is the innermost list, table or container around the text.
-    """
-    stack: list[str] = []
-    path: list[str] = []  # as the stack, with names
-    parts: list[int] = []  # as the stack: the part that each element lies in or begins
+
+def text_nodes(page: str) -> Iterator[Node]:
+    """The text outside menus, footers and the like, in page order."""
+    stack = [Level("", 0, (), "bare", False, False)]
     hidden, block, at = 0, 0, 0  # hidden: length of the stack at the outermost element left out
 
     def drop(to: int) -> None:
         nonlocal hidden
-        del stack[to:], path[to:], parts[to:]
+        del stack[to:]
         hidden = 0 if hidden > to else hidden
 
     while True:
         tag = MARKUP.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
         if text and not hidden:
-            yield block, parts[-1] if parts else 0, tuple(path), text
+            yield Node(block, *stack[-1][1:], text)
         if not tag:
             return
         at = tag.end()
@@ -80,108 +110,124 @@ def text_nodes(page: str) -> Iterator[Node]:
         name = tag[2].lower()
         if name == "br":
             if not hidden:
-                yield block, parts[-1] if parts else 0, tuple(path), " "
+                yield Node(block, *stack[-1][1:], " ")
             continue
         block += name not in INLINE
         if tag[1]:
-            if name in stack:
-                drop(len(stack) - 1 - stack[::-1].index(name))
+            place = next((i for i in range(len(stack) - 1, max(0, len(stack) - 1000), -1) if stack[i].name == name), 0)
+            if place:
+                drop(place)
             continue
         if name in UNSHOWN:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+            end = re.compile(rf"</{re.escape(name)}\b[^<>]*+>?", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
         if name in VOID:
             continue
-        ends = {"p"} if name not in INLINE else set()
-        ends |= SIBLINGS.get(name, set())
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i] in ends:
+        ends = SIBLINGS.get(name, set()) | ({"p"} if name not in INLINE else set())
+        for i in range(len(stack) - 1, max(0, len(stack) - 1000), -1) if ends else ():
+            if stack[i].name in ends:
                 drop(i)
-            elif stack[i] not in INLINE:
+            elif stack[i].name not in INLINE:
                 break
-        beside = not hidden and (name in BESIDE or name == "header" and not CONTENT.intersection(stack))
-        entry = _entry(name, tag[3])
-        begins = name in LISTS or name in WHOLE or name in ("div", "section") or entry[0] == BESIDE_MARK
-        parts.append(at if begins or not parts else parts[-1])
-        stack.append(name)
-        path.append(entry)
+        beside = not hidden and (name in BESIDE or name == "header" and not CONTENT.intersection(stack[-1].path))
+        stack.append(_open(stack[-1], name, tag[3], at))
         if beside:
             hidden = len(stack)
 
 
-def _linked(path: Path) -> bool:
-    return any(e == "a" or e.startswith(BESIDE_MARK + "a ") for e in path)
+def _article(nodes: list[Node]) -> list[Node]:
+    """The nodes inside an article and outside parts named as menus, notices or replies, as far as they hold the text."""
 
+    def narrowed(found: list[Node], size: Callable[[Node], int]) -> list[Node]:
+        """The nodes of the least ``size`` up to which a tenth of the text lies."""
+        lengths: dict[int, int] = defaultdict(int)
+        for n in found:
+            lengths[size(n)] += 0 if n.linked else len(n.text)
+        total, so_far = sum(lengths.values()), 0
+        for least in sorted(lengths):
+            so_far += lengths[least]
+            if so_far >= LEAST_TEXT * total:
+                return [n for n in found if size(n) <= least]
+        return found
 
-def _place(path: Path) -> tuple[Path, str]:
-    """The innermost named container (or article, or body) of a path, and what its text is there: heading, item or prose."""
-    end = next((i for i in range(len(path), 0, -1) if path[i - 1] in WHOLE or " " in path[i - 1]), 0)
-    below = HEADINGS.union(ITEMS).intersection(path[end:])
-    return path[:end], "heading" if below & HEADINGS else "item" if below else "prose"
+    inside = narrowed(nodes, lambda n: 0 if CONTENT.intersection(n.path) else 1)
+    return narrowed(inside, lambda n: sum(e[0] == BESIDE_MARK for e in n.path))
 
 
 def _link_lists(nodes: list[Node]) -> set[int]:
-    """Parts that hold little besides links. Linked headings count as text, except in lists."""
-    linked, total = defaultdict(int), defaultdict(int)
-    for _, part, path, text in nodes:
-        size = len(text.strip(SEPARATORS))
-        total[part] += size
-        if _linked(path) and (LISTS.intersection(path) or not HEADINGS.intersection(path)):
-            linked[part] += size
-    return {p for p, n in linked.items() if n > LINK_SHARE * total[p]}
-
-
-def content_nodes(nodes: list[Node]) -> set[tuple[int, Path]]:
-    """(part, tag path) of the page's content.
-
-    Length and punctuation a block are taken for the texts of each container
-    path and multiplied; links count for nothing. Below an element named as a
-    menu or notice, and outside an article, the ratio is lowered. Containers
-    with a tenth of the best ratio hold the content. Their closest common
-    container keeps its headings, lists and tables too, however short, but no
-    lists of links and no container of its own with few, short sentences.
+    """Parts that hold little besides links, but for lists of sources. Linked headings count as text, except in lists."""
+    linked, total, sources, heading = defaultdict(int), defaultdict(int), set(), ""
+    for n in nodes:
+        if n.kind in HEADS and not n.listed:
+            heading = n.text
+        elif not n.listed:
+            heading = ""
+        elif SOURCES.search(heading):
+            sources.add(n.part)
+        size = len(n.text.strip(SEPARATORS))
+        total[n.part] += size
+        if n.linked and (n.listed or n.kind not in HEADS):
+            linked[n.part] += size
+    return {p for p, n in linked.items() if n > LINK_SHARE * total[p]} - sources
+
+
+def smoothed(ratio: dict[Path, float]) -> dict[Path, float]:
+    """For every container path, the best of its own ratio and of what the ratios of paths near it count there."""
+    spread: dict[Path, float] = defaultdict(float)
+    for path, r in ratio.items():
+        spread[path] = max(spread[path], r)
+        while path and path[:-1] not in spread:
+            path = path[:-1]
+            spread[path] = 0.0
+    order = sorted(spread, key=len)
+    for path in reversed(order):
+        if path:
+            spread[path[:-1]] = max(spread[path[:-1]], spread[path] * (UP if CONTENT.intersection(path[:-1]) else OUT))
+    for path in order:
+        if path:
+            spread[path] = max(spread[path], spread[path[:-1]] * DOWN)
+    return spread
+
+
+def content_nodes(nodes: list[Node]) -> set[tuple[int, Path, str]]:
+    """(part, path, kind) of the page's content.
+
+    Length and punctuation a block are taken for each tag path and multiplied;
+    links and headings count for nothing. Ratios are smoothed along the tree
+    of containers, so that a short part inside a long text shares its ratio.
+    Paths with a tenth of the best ratio hold the content, without lists of
+    links.
     """
-    places = {path: _place(path) for _, _, path, _ in nodes}
+    inside = _article(nodes)
     length, marks, blocks = defaultdict(int), defaultdict(int), defaultdict(set)
-    for block, _, path, text in nodes:
-        place = places[path]
-        if place[1] != "heading":
-            blocks[place].add(block)
-            if not _linked(path):
-                length[place] += len(text)
-                marks[place] += sum(map(text.count, ".,;:!?"))
-    article = any(CONTENT.intersection(p) for p in places)
+    for n in inside:
+        if n.kind not in HEADS:
+            blocks[n.path, n.kind].add(n.block)
+            if not n.linked:
+                length[n.path, n.kind] += len(n.text)
+                marks[n.path, n.kind] += sum(map(n.text.count, ".,;:!?"))
+    own = {place: length[place] / len(b) * (1 + marks[place] / len(b)) for place, b in blocks.items()}
     ratio: dict[Path, float] = defaultdict(float)
-    for place, found in blocks.items():
-        box, n = place[0], len(found)
-        less = LESS ** (any(e[0] == BESIDE_MARK for e in box) + (article and not CONTENT.intersection(box)))
-        ratio[box] = max(ratio[box], less * length[place] / n * (1 + marks[place] / n))
-    best = max(ratio.values(), default=0)
-    strong = {box for box, r in ratio.items() if r >= LEAST_SHARE * best}
-    common = os.path.commonprefix(sorted(strong or {box for box, _ in places.values()}))
-    prose = {box for box, kind in blocks if kind == "prose"}
-
-    def belongs(path: Path) -> bool:
-        box, kind = places[path]
-        inside = box[: len(common)] == common and not any(e[0] == BESIDE_MARK for e in box[len(common) :])
-        return box in strong or inside and (kind == "item" or box not in prose)
-
-    wanted = {path for path in places if belongs(path)}
-    if not any("h1" in path for path in wanted):  # a title above its text
-        wanted |= {path for path in places if "h1" in path and not any(e[0] == BESIDE_MARK for e in path)}
+    for (path, _), r in own.items():
+        ratio[path] = max(ratio[path], r)
+    near, least = smoothed(ratio), LEAST_SHARE * max(ratio.values(), default=0)
+    wanted = {(n.path, n.kind) for n in inside if max(own.get((n.path, n.kind), 0), near[n.path] * (BARE if n.kind == "bare" else 1)) >= least}
     links = _link_lists(nodes)
-    return {(part, path) for _, part, path, _ in nodes if path in wanted and part not in links}
+    found = {(n.part, n.path, n.kind) for n in inside if (n.path, n.kind) in wanted and n.part not in links}
+    if not any(kind in HEADS for _, _, kind in found):  # a title above its text
+        found |= {(n.part, n.path, n.kind) for n in nodes if n.kind == "title" and not any(e[0] == BESIDE_MARK for e in n.path)}
+    return found
 
 
 def main_text(page: str) -> str:
     """Text blocks of the page's content in page order, two line feeds between them."""
     nodes = list(text_nodes(page))
-    wanted = content_nodes([n for n in nodes if n[3].strip()])
+    wanted = content_nodes([n for n in nodes if n.text.strip()])
     blocks: dict[int, list[str]] = defaultdict(list)
-    for block, part, path, text in nodes:
-        if (part, path) in wanted or text.isspace():
-            blocks[block].append(text)
+    for n in nodes:
+        if (n.part, n.path, n.kind) in wanted or n.text.isspace():
+            blocks[n.block].append(n.text)
     texts = (" ".join(html.unescape("".join(parts)).split()) for parts in blocks.values())
     return "\n\n".join(t for t in texts if t)
 
