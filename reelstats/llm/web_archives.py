@@ -35,14 +35,16 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     one with the largest page_id is a response and the others revisit it. A
     null html is an empty payload; a null url is left out of its record. A row
     without a page_id is a response with a random record ID, read back as null.
+    Rows that repeat a page_id keep their own payloads.
     """
+    pages = pages.select("page_id", "url", "html")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digests = pages.select("page_id", base32_sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
     digests = materialize(digests, "payload-digests").where(F.col("size") >= least_bytes)
     shared = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
     revisits = digests.join(shared.where("least < refers_to"), "digest").where("page_id < refers_to")
     # Once written, its size is known: a small table of revisits spares the pages a shuffle.
-    revisits = materialize(revisits.select("page_id", "refers_to").distinct(), "revisits")
+    revisits = materialize(revisits.select("page_id", "digest", "refers_to").distinct(), "revisits")
     url = F.translate("url", "\r\n", "")
     again = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length(payload), F.lit("\r\n\r\n"))
@@ -52,7 +54,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         F.lit("\r\nWARC-Record-ID: <urn:"), F.coalesce(F.concat(F.lit("page:"), F.col("page_id")), F.concat(F.lit("uuid:"), F.uuid())),
         F.lit(">\r\nWARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.coalesce(F.concat(F.lit("\r\nWARC-Target-URI: "), url), F.lit("")),
-        F.lit("\r\nWARC-Payload-Digest: sha1:"), base32_sha1(payload),
+        F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.coalesce(F.concat(
             F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: <urn:page:"),
             F.col("refers_to"), F.lit(">"),
@@ -60,7 +62,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "), F.octet_length(block),
         F.lit("\r\n\r\n"), block, F.lit("\r\n\r"),  # the writer ends each record's last line
     )
-    pages.join(revisits, "page_id", "left").select(record.alias("value")).write.text(path)
+    told = pages.withColumn("digest", base32_sha1(payload)).join(revisits, ["page_id", "digest"], "left")
+    told.select(record.alias("value")).write.text(path)
 
 
 def parse_record(chunk: bytes) -> tuple[int, tuple]:
