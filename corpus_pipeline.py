@@ -10,7 +10,7 @@ from reelstats.llm.near_duplicates import group_near_duplicates
 from reelstats.llm.packing import pack_documents
 from reelstats.llm.quality import judge_documents, without_lines
 from reelstats.llm.secrets import find_secrets, redact
-from reelstats.runtime import materialize
+from reelstats.runtime import discard, materialize, tables_written
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -21,31 +21,40 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that fail the rules; take a host's repeated lines out of the others."""
+    """Drop documents that fail the rules; take a host's repeated lines out of the others.
+
+    Null and empty texts fail. An empty table stays empty, here and in all stages.
+    """
     judged = judge_documents(docs, keep=COLUMNS).where("kept")
     return _with_text(judged, without_lines(F.col("text"), F.col("removed")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    copies = group_near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    """Keep one document of each group of near copies, and one of rows that repeat a doc_id and text.
+
+    Documents without words or without a doc_id are nobody's copies and stay.
+    """
+    copies = materialize(group_near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), "copies")
+    repeated = materialize(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    kept = docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").union(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item; null texts contain none."""
     found = find_contamination(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
     return docs.join(found, "doc_id", "left_anti").select(COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep every document, with a mask in place of each secret."""
+    """Keep every document, repeated rows and null texts too, with a mask in place of each secret."""
     found = find_secrets(docs, keep=COLUMNS)
     return _with_text(found, redact(F.col("text"), F.sort_array(F.concat("base", "linked"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut and pack the documents' token ids into training sequences."""
+    """Cut and pack the documents' token ids into training sequences; a null text has its end token alone."""
     return pack_documents(docs)
 
 
@@ -62,5 +71,7 @@ def run(spark: SparkSession, tables: str) -> DataFrame:
     """All stages on the documents of ``tables``, each one's result written before the next reads it."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables), name.replace(" ", "-"))
+        with tables_written() as intermediates:
+            before, docs = docs, materialize(stage(spark, docs, tables), name.replace(" ", "-"))
+        discard(before, *(table for table in intermediates if table is not docs))
     return docs
