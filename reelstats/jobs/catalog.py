@@ -14,8 +14,8 @@ from reelstats.plans import catalog
 from reelstats.plans.typed import type_text_rows
 from reelstats.runtime import fresh_dir
 from reelstats.schemas import MOVIES
-from reelstats.sources import snapshots
 from reelstats.sources.tables import TableFolder
+from reelstats.streaming.state import KeyedTable
 
 CATALOG_STATE = T.StructType(
     [
@@ -31,24 +31,24 @@ CATALOG_STATE = T.StructType(
 
 def upsert_catalog(spark: SparkSession, table_path: str, typed_batch: DataFrame) -> int:
     """Merge a batch of typed movie messages (with record_time, partition, offset)
-    into the catalog table at ``table_path``; returns the new version number.
+    into the catalog table at ``table_path``; returns the number of the change.
 
     New ids are inserted, older versions replaced; reapplying a batch or
-    rerunning after a stop leaves the same table.
+    rerunning after a stop leaves the same table. Only the batch's movies are
+    written.
     """
     updates = typed_batch.select(
         "movieId", "title", "genres", F.col("record_time").alias("updated_at"), "offset", "partition"
     )
-    version = snapshots.latest_version(spark, table_path)
-    current = snapshots.read_snapshot(spark, table_path, CATALOG_STATE, version)
-    merged = catalog.merge_catalog(current, updates)
-    nxt = 0 if version is None else version + 1
-    snapshots.write_snapshot(merged, table_path, nxt)
-    return nxt
+    return _catalog_table(spark, table_path).apply(updates)
 
 
 def read_catalog(spark: SparkSession, table_path: str) -> DataFrame:
-    return snapshots.read_snapshot(spark, table_path, CATALOG_STATE).select(*catalog.CATALOG_COLUMNS)
+    return _catalog_table(spark, table_path).read().select(*catalog.CATALOG_COLUMNS)
+
+
+def _catalog_table(spark: SparkSession, table_path: str) -> KeyedTable:
+    return KeyedTable(spark, table_path, CATALOG_STATE, ["movieId"], order=["updated_at", "offset", "partition"])
 
 
 def movie_dimension_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

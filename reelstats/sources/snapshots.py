@@ -62,3 +62,9 @@ def write_snapshot(df: DataFrame, path: str, version: int) -> None:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote."""
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)

@@ -2,8 +2,7 @@
 
 Each job keeps per-key sums in Spark's state store (checkpointed, so a
 restart resumes with the same state). The running movie statistics emit
-the keys a micro-batch changed (update mode) and merge them into a
-snapshot table; the two-stream reports read the complete state after each
+the keys a micro-batch changed (update mode), which alone are written; the two-stream reports read the complete state after each
 micro-batch and compute the report from it. The state has one row per
 movie or per (movie, tag) or (movie, title), never one per rating.
 """
@@ -21,7 +20,7 @@ from reelstats.plans.typed import parse_movies, parse_ratings, parse_tags
 from reelstats.sources import snapshots
 from reelstats.sources.topics import TopicSource
 from reelstats.streaming.runner import run_batches
-from reelstats.streaming.state import apply_updates
+from reelstats.streaming.state import KeyedTable
 
 MOVIE_SUMS = T.StructType(
     [
@@ -102,13 +101,13 @@ def start_movie_stats(spark: SparkSession, ratings: TopicSource, table_path: str
     sums = typed.groupBy("movieId").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        apply_updates(batch.sparkSession, table_path, MOVIE_SUMS, batch, ["movieId"])
+        KeyedTable(batch.sparkSession, table_path, MOVIE_SUMS, ["movieId"]).apply(batch)
 
     return run_batches(sums, merge, checkpoint, "update", available_now)
 
 
 def read_movie_stats(spark: SparkSession, table_path: str) -> DataFrame:
-    return movie_stats_from_sums(snapshots.read_snapshot(spark, table_path, MOVIE_SUMS))
+    return movie_stats_from_sums(KeyedTable(spark, table_path, MOVIE_SUMS, ["movieId"]).read())
 
 
 def _facts_query(facts: DataFrame, result_path: str, checkpoint: str, report,
@@ -118,7 +117,9 @@ def _facts_query(facts: DataFrame, result_path: str, checkpoint: str, report,
     ``result_path/batch=<id>`` (a replayed batch rewrites its own folder)."""
 
     def publish(state: DataFrame, batch_id: int) -> None:
+        state = state.persist()  # the report uses it more than once
         report(state).write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
+        state.unpersist()
 
     return run_batches(_summed(facts), publish, checkpoint, "complete", available_now)
 

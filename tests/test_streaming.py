@@ -90,6 +90,25 @@ def test_running_movie_stats_survive_restart(spark, split_ratings, scratch):
     assert rows(got.collect()) == rows(reports.rating_stats_by_movie(everything).collect())
 
 
+def test_a_keyed_table_writes_changes_and_merges_them(spark, scratch, monkeypatch):
+    import glob
+
+    from reelstats.streaming import state
+
+    monkeypatch.setattr(state, "MERGE_AFTER", 3)
+    table = state.KeyedTable(spark, f"{scratch}/k", aggregates.MOVIE_SUMS, ["movieId"])
+    assert table.read().count() == 0
+    expected = {}
+    for i in range(8):
+        batch = {i % 3: (i, float(i)), None: (i, 0.5)}
+        expected |= batch
+        for _ in range(1 + i % 2):  # some are applied again, as after a stop
+            table.apply(spark.createDataFrame([(k, *v) for k, v in batch.items()], aggregates.MOVIE_SUMS))
+        assert {r.movieId: (r.n, r.s) for r in table.read().collect()} == expected
+    folders = [f.rsplit("/", 1)[1] for f in glob.glob(f"{scratch}/k/*=*")]
+    assert sum(f.startswith("version") for f in folders) <= 2 and sum(f.startswith("change") for f in folders) <= 6
+
+
 def test_worst_tags_over_two_streams(spark, sf0001, scratch):
     ratings_parts = f"{scratch}/r"
     tags_parts = f"{scratch}/t"
