@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.text_columns import indexes, let
+from reelstats.llm.text_columns import let, running
 from reelstats.runtime import materialize
 
 # Clear patterns: (kind, pattern, group whose length counts, least length).
@@ -20,29 +20,28 @@ SCOPE = 300
 KINDS = ("assign", "access", "hex", "secret", "endpoint")
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 MASK = "[secret]"
+BLOCK = 1024  # characters; masking reads a long text in such blocks
 
 
 def spans(text: Column, kind: int, pattern: str, group: int = 0, least: int = 0) -> Column:
     """(start, kind, end) in code points of the leftmost matches whose ``group`` has ``least`` characters or more."""
     regex = F.lit(pattern)
 
-    def place(found: Column) -> Column:
-        measured = F.regexp_extract_all(text, regex, F.lit(group)) if group else found
-
-        def add(so_far: Column, i: Column, gaps: Column, sizes: Column) -> Column:
-            start = so_far["at"] + F.char_length(gaps[i])
-            end = start + F.char_length(found[i])
-            span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-            kept = F.when(F.char_length(sizes[i]) >= least, F.concat(so_far["spans"], span)).otherwise(so_far["spans"])
-            return F.struct(end.alias("at"), kept.alias("spans"))
+    def place(found: Column, gaps: Column, sizes: Column) -> Column:
+        reach = F.transform(found, lambda f, i: F.char_length(gaps[i]) + F.char_length(f))
+        return let(running(reach, lambda a, b: a + b), lambda ends: F.filter(
+            F.transform(found, lambda f, i: F.struct(
+                (ends[i] - F.char_length(f)).alias("start"), F.lit(kind).alias("kind"), ends[i].alias("end"),
+            )),
+            lambda _, i: F.char_length(sizes[i]) >= least,
+        ))
 
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-        all_spans = let(F.split(text, pattern), lambda gaps: let(measured, lambda sizes: F.aggregate(
-            indexes(F.size(found)), start, lambda so_far, i: add(so_far, i, gaps, sizes)
-        )["spans"]))
-        return F.when(F.size(found) == 0, F.array().cast(SPAN)).otherwise(all_spans)
+    def place_all(found: Column) -> Column:
+        measured = F.regexp_extract_all(text, regex, F.lit(group)) if group else found
+        placed = let(F.split(text, pattern), lambda gaps: let(measured, lambda sizes: place(found, gaps, sizes)))
+        return F.when(F.size(found) == 0, F.array().cast(SPAN)).otherwise(placed.cast(SPAN))
 
-    return let(F.regexp_extract_all(text, regex, F.lit(0)), place)
+    return let(F.regexp_extract_all(text, regex, F.lit(0)), place_all)
 
 
 def _where(condition: Column, found: Column) -> Column:
@@ -109,16 +108,32 @@ def span_text(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])), ",")
 
 
-def redact(text: Column, found: Column) -> Column:
-    """``text`` with ``MASK`` in place of each span of ``found``, which ascend; overlapping spans share one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to before ``end`` of a text cut into ``blocks`` of ``BLOCK`` characters."""
+    first, last = (start / BLOCK).cast("int"), (end / BLOCK).cast("int")
+    head, tail = F.coalesce(F.get(blocks, first), F.lit("")), F.coalesce(F.get(blocks, last), F.lit(""))
+    inside = F.substring(head, start % BLOCK + 1, end - start)
+    across = F.concat(
+        F.substring(head, start % BLOCK + 1, F.lit(BLOCK)),
+        F.array_join(F.slice(blocks, first + 2, F.greatest(last - first - 1, F.lit(0))), ""),
+        F.substring(tail, F.lit(1), end % BLOCK),
+    )
+    return F.when(first == last, inside).otherwise(across)
 
-    def mask(so_far: Column, span: Column) -> Column:
-        gap = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
-        out = F.when(span["start"] >= so_far["at"], F.concat(so_far["out"], gap, F.lit(MASK))).otherwise(so_far["out"])
-        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), out.alias("out"))
 
-    masked = let(F.aggregate(found, start, mask), lambda m: F.concat(m["out"], F.substring(text, m["at"] + 1, F.char_length(text))))
+def redact(text: Column, found: Column) -> Column:
+    """``text`` with ``MASK`` in place of each span of ``found``, which ascend; overlapping spans share one."""
+    def mask(blocks: Column, reached: Column) -> Column:
+        pieces = F.transform(found, lambda span, i: F.struct(
+            F.when(i > 0, F.get(reached, i - 1)).otherwise(0).alias("start"), span["start"].alias("end"),
+        ))
+        rest = F.array(F.struct(F.element_at(reached, -1).alias("start"), F.char_length(text).alias("end")))
+        plain = F.filter(F.concat(pieces, rest), lambda p: p["start"] <= p["end"])
+        return F.array_join(F.transform(plain, lambda p: _between(blocks, p["start"], p["end"])), MASK)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    ends = F.transform(found, lambda span: span["end"])
+    masked = let(blocks, lambda b: let(running(ends, F.greatest), lambda reached: mask(b, reached)))
     return F.when(F.size(found) > 0, masked).otherwise(text)
 
 

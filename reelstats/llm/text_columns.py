@@ -26,6 +26,19 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``values`` with each element combined with all before it, such as running sums or maxima.
+
+    Each pass combines elements twice as far apart as the last, so that long
+    arrays take a few passes and no array grows element by element.
+    """
+    def one_pass(so_far: Column, k: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(so_far, lambda v, i: F.when(i >= back, combine(F.get(so_far, i - back), v)).otherwise(v))
+
+    return F.aggregate(indexes(F.char_length(F.bin(F.size(values)))), values, one_pass)
+
+
 def shingle_hashes(tokens: Column, size: int) -> Column:
     """64-bit hashes of all runs of ``size`` words, in text order."""
     return F.transform(indexes(F.size(tokens) - (size - 1)), lambda i: F.xxhash64(*(tokens[i + k] for k in range(size))))
