@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.runtime import fresh_dir, materialize
@@ -89,17 +89,44 @@ def parse_record(chunk: bytes) -> tuple[int, tuple]:
     return len(head) + 4 + int(size) + 4, (kind, own and int(own[1]), other and int(other[1]), length, digest)
 
 
-def reachable(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
-    """Which candidates a chain from the first one reaches, by pointer jumping: each round doubles the steps."""
-    n = len(offsets)
-    at = np.minimum(np.searchsorted(offsets, successors), n - 1)
-    jump = np.append(np.where(offsets[at] == successors, at, n), n)
-    seen = np.zeros(n + 1, bool)
-    seen[:1] = True
-    for _ in range(n.bit_length() + 1):
+def next_records(positions: np.ndarray, successors: np.ndarray) -> np.ndarray:
+    """The index of each candidate's successor, or the candidate's own where the successor is none of them."""
+    at = np.minimum(np.searchsorted(positions, successors), len(positions) - 1)
+    return np.where(positions[at] == successors, at, np.arange(len(positions)))
+
+
+def reachable(jump: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Which candidates chains from those in ``seen`` reach, by pointer jumping: each round doubles the steps."""
+    seen = seen.copy()
+    for _ in range(len(jump).bit_length() + 1):
         seen[jump[np.flatnonzero(seen)]] = True
         jump = jump[jump]
-    return seen[:n]
+    return seen
+
+
+def _exits(found: pd.DataFrame) -> pd.DataFrame:
+    """Where the chain from each candidate of one split leads when it leaves the split."""
+    found = found.sort_values("position", ignore_index=True)
+    jump = next_records(found["position"].to_numpy(), found["successor"].to_numpy())
+    for _ in range(len(jump).bit_length()):
+        jump = jump[jump]
+    return pd.DataFrame({"file": found["file"], "position": found["position"], "exit": found["successor"].to_numpy()[jump]})
+
+
+def _entries(hops: pd.DataFrame) -> pd.DataFrame:
+    """Where the chain from a file's start enters its splits, out of the hops from split to split."""
+    hops = hops.sort_values("position", ignore_index=True)
+    jump = next_records(hops["position"].to_numpy(), hops["exit"].to_numpy())
+    return hops.loc[reachable(jump, np.arange(len(hops)) == 0), ["file", "position"]]
+
+
+def _records(found: pd.DataFrame) -> pd.DataFrame:
+    """The candidates of one split with ``kept``, and in ``record`` the last kept one up to each, if any."""
+    found = found.sort_values("position", ignore_index=True)
+    jump = next_records(found["position"].to_numpy(), found["successor"].to_numpy())
+    kept = reachable(jump, found["entry"].notna().to_numpy())
+    record = found["position"].where(kept).astype("Int64").ffill()
+    return found.drop(columns=["successor", "entry"]).assign(record=record, kept=kept)
 
 
 def _chunks(spark: SparkSession, path: str) -> DataFrame:
@@ -120,42 +147,52 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int
             yield file, split, number, value
 
 
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["file", "split", "number", "place", "size", "span", *(f.split()[0] for f in RECORD.split(", "))]
+    schema = pa.schema([(n, pa.string() if n in ("file", "record_type", "payload_digest") else pa.int64()) for n in names])
+    rows, place = [], 0
+    for file, split, number, value in _numbered(batches):
+        place = place if number else 0
+        span, fields = parse_record(value)
+        rows.append(dict(zip(names, (file, split, number, place, len(value) + len(MAGIC), span, *fields))))
+        place += len(value) + len(MAGIC)
+        if len(rows) == 5000:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows = []
+    yield pa.RecordBatch.from_pylist(rows, schema)
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """(record_type, page_id, refers_to, payload_bytes, payload_digest) of every record below ``path``.
 
     Tasks take any magic for a record's start and emit where its successor
     would begin. Of these candidates only those that a chain from the start of
-    their file reaches are records; a magic inside a payload is not. Only
-    offsets and fields are gathered by file, never payloads, except for those
-    of records with a magic inside, which are read once more and joined up.
+    their file reaches are records; a magic inside a payload is not. Chains are
+    followed inside each split first, then from split to split, so that no task
+    holds more than one split's offsets and fields, or a few hops for each
+    split of a file. Payloads are not gathered, except for those of records
+    with a magic inside, which are read once more and joined up.
     """
     place = "file string, split long, number long"
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["file", "split", "number", "size", "span", *(f.split()[0] for f in RECORD.split(", "))]
-        schema = pa.schema([(n, pa.string() if n in ("file", "record_type", "payload_digest") else pa.int64()) for n in names])
-        rows = []
-        for file, split, number, value in _numbered(batches):
-            span, fields = parse_record(value)
-            rows.append(dict(zip(names, (file, split, number, len(value), span, *fields))))
-            if len(rows) == 5000:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows = []
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-    def verify(found: pd.DataFrame) -> pd.DataFrame:
-        found = found.sort_values(["split", "number"], ignore_index=True)
-        starts = (found["size"] + len(MAGIC)).cumsum().to_numpy() - len(MAGIC)  # of the magic after each chunk
-        found = found.iloc[1:].reset_index(drop=True)  # what stands before the first magic is no record
-        begin = starts[:-1]
-        kept = reachable(begin, begin + len(MAGIC) + found["span"].to_numpy()) if len(found) else np.zeros(0, bool)
-        found["record"] = np.cumsum(kept)
-        found["kept"] = kept
-        return found.drop(columns=["size", "span"])
-
+    found = _chunks(spark, path).mapInArrow(_candidates, f"{place}, place long, size long, span long, {RECORD}")
+    found = materialize(found, "archive-candidates")
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = found.groupBy("file", "split").agg(F.sum("size").alias("length"))
+    splits = splits.select("file", "split", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("before"))
+    position = F.col("before") + F.col("place")
+    successor = F.when(F.col("span") > 0, F.col("position") + F.col("span") + len(MAGIC)).otherwise(-1)
+    # What stands before a file's first magic, at position 0, is no record.
+    found = found.join(splits, ["file", "split"]).withColumn("position", position).where("position > 0")
+    found = found.withColumn("successor", successor).drop("before", "place", "size", "span")
+    exits = found.select("file", "split", "position", "successor").groupBy("file", "split")
+    exits = materialize(exits.applyInPandas(_exits, "file string, position long, exit long"), "archive-exits")
+    firsts = exits.groupBy("file").agg(F.min("position").alias("position"))
+    entered = firsts.union(exits.select("file", "exit").distinct()).distinct()
+    entries = exits.join(entered, ["file", "position"]).groupBy("file").applyInPandas(_entries, "file string, position long")
     verified = (
-        _chunks(spark, path).mapInArrow(candidates, f"{place}, size long, span long, {RECORD}")
-        .groupBy("file").applyInPandas(verify, f"{place}, {RECORD}, record long, kept boolean")
+        found.join(entries.withColumn("entry", F.lit(1)), ["file", "position"], "left")
+        .select(*found.columns, "entry").groupBy("file", "split")
+        .applyInPandas(_records, f"{place}, {RECORD}, position long, record long, kept boolean")
     )
     verified = materialize(verified, "archive-records")
     columns = [f.split()[0] for f in RECORD.split(", ")]
@@ -163,6 +200,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     broken = verified.where("kept AND payload_digest IS NULL").select("file", "record")
     if broken.isEmpty():
         return whole
+    # Chunks before the first record of their split belong to the last one of an earlier split.
+    last = verified.groupBy("file", "split").agg(F.max("record").alias("last"))
+    last = last.select("file", "split", F.max("last").over(earlier).alias("last"))
+    verified = verified.join(last, ["file", "split"]).withColumn("record", F.coalesce("record", "last"))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, split, n, value in _numbered(batches):
