@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.contamination import find_contamination
+from reelstats.llm.contamination import SHINGLE_WORDS, find_contamination
 from reelstats.llm.near_duplicates import group_near_duplicates
 from reelstats.llm.packing import pack_documents
 from reelstats.llm.quality import judge_documents, without_lines
@@ -42,8 +42,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that contain a benchmark item; null texts contain none."""
-    found = find_contamination(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
+    """Drop documents that contain a benchmark item; null texts contain none.
+
+    Items of fewer than five words drop nothing: clean texts hold such phrases too.
+    """
+    found = find_contamination(docs, spark.read.parquet(f"{tables}/benchmark.parquet"), least_words=SHINGLE_WORDS)
     return docs.join(found, "doc_id", "left_anti").select(COLUMNS)
 
 
