@@ -188,7 +188,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     exits = materialize(exits.applyInPandas(_exits, "file string, position long, exit long"), "archive-exits")
     firsts = exits.groupBy("file").agg(F.min("position").alias("position"))
     entered = firsts.union(exits.select("file", "exit").distinct()).distinct()
-    entries = exits.join(entered, ["file", "position"]).groupBy("file").applyInPandas(_entries, "file string, position long")
+    # Both sides stay where they are hashed to: the written exits look small, but are many times larger in memory.
+    entries = exits.join(entered.hint("merge"), ["file", "position"]).groupBy("file").applyInPandas(_entries, "file string, position long")
     verified = (
         found.join(entries.withColumn("entry", F.lit(1)), ["file", "position"], "left")
         .select(*found.columns, "entry").groupBy("file", "split")
