@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.jobs.common import typed_ratings, typed_tags
-from reelstats.plans import activity
+from reelstats.jobs.common import first_ratings, typed_ratings, typed_tags
+from reelstats.plans import activity, history
 from reelstats.sources.tables import TableFolder
 
 
@@ -117,3 +117,8 @@ def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rater_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each user's ratings agree with everyone else's."""
     return activity.rater_agreement(activity.latest_user_ratings(typed_ratings(spark, tables_dir, meta=True)))
+
+
+def rating_wave_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a movie got far more ratings than in the four weeks before, and both means."""
+    return history.rating_waves(history.plausible_ratings(first_ratings(spark, tables_dir)))

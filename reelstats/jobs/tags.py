@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.jobs.common import typed_ratings, typed_tags
 from reelstats.plans import tags
+from reelstats.plans.models import SPLIT
 
 
 def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,3 +34,15 @@ def worst_tags_normalized(spark: SparkSession, tables_dir: str, k: int = 5, min_
 def tag_cleanup_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag texts that look like junk: without letters, or one phrase repeated at length."""
     return tags.cleanup_candidates(typed_tags(spark, tables_dir, fields=("movieId", "tag")))
+
+
+def tag_rating_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each tag by itself goes with higher or lower movie ratings."""
+    return tags.rating_effects(typed_ratings(spark, tables_dir, fields=("movieId", "rating")),
+                               typed_tags(spark, tables_dir, fields=("movieId", "tag")))
+
+
+def tag_suggestions(spark: SparkSession, tables_dir: str, until: int = SPLIT, k: int = 10) -> DataFrame:
+    """``k`` further tags for each movie, learned from tags applied before ``until`` (epoch seconds)."""
+    known = typed_tags(spark, tables_dir, fields=("movieId", "tag", "timestamp")).where(F.col("timestamp").between(0, until - 1))
+    return tags.tag_suggestions(known, k)

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.text import with_normal_tags
 from reelstats.operators.pairs import pair_sums
+from reelstats.operators.ranking import positions, top_k_per_group
+from reelstats.operators.ridge import label_effects
+from reelstats.operators.spread import join_spread
 from reelstats.plans.reports import ranked_tags
 from reelstats.plans.typed import TYPED_TABLES_SQL
+from reelstats.runtime import materialize
 
 
 def tag_counts(tags: DataFrame) -> DataFrame:
@@ -78,6 +82,52 @@ def tag_cooccurrence(tags: DataFrame, block: int = 256) -> DataFrame:
     return sums.select(F.col("a").alias("tag_a"), F.col("b").alias("tag_b"), F.col("n").alias("movie_count"))
 
 
+def rating_effects(ratings: DataFrame, tags: DataFrame, min_count: int = 10, penalty: float = 10.0) -> DataFrame:
+    """Each tag's own effect on the mean rating of movies with more than ``min_count`` ratings in 0.5..5.
+
+    The effects of all tags of a movie and a constant together explain its
+    mean, so a tag isn't credited with what the tags beside it do. Spellings
+    with one normal form are one tag; how often a movie has it doesn't matter.
+    """
+    rated = ratings.where(F.col("rating").between(0.5, 5.0)).groupBy("movieId").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean")
+    ).where(F.col("n") > min_count)
+    carried = with_normal_tags(tags.select("movieId", "tag").distinct()).select("movieId", F.col("normalized").alias("tag"))
+    effects = label_effects(carried.where(F.col("tag") != "").distinct(), rated, "movieId", "tag", "mean", penalty)
+    return effects.select("tag", F.col("n").alias("movie_count"), "effect")
+
+
+def tag_suggestions(tags: DataFrame, k: int = 10, nearest: int = 100) -> DataFrame:
+    """The ``k`` tags (normal forms) that fit each tagged movie best among those it doesn't have.
+
+    A tag fits by the sum of its cosine similarities, over the movies that
+    carry them, to the movie's own tags; each of these speaks for its
+    ``nearest`` tags. Equal and unrelated tags follow by their number of rows,
+    so that every movie gets ``k`` tags as long as there are enough.
+    """
+    rows = with_normal_tags(tags.select("movieId", "tag")).where(F.col("normalized") != "")
+    carried = materialize(rows.groupBy("movieId", F.col("normalized").alias("tag")).agg(F.count(F.lit(1)).alias("n")), "carried_tags")
+    totals = carried.groupBy("tag").agg(F.count(F.lit(1)).alias("movies"), F.sum("n").alias("n"))
+    popular = materialize(positions(totals, [F.col("n").desc(), F.col("tag")], "place"), "popular_tags")
+
+    pairs = pair_sums(carried, row="movieId", col="tag").select("a", "b", "n")
+    both_ways = pairs.union(pairs.select("b", "a", "n")).toDF("own", "tag", "common")
+    sizes = popular.select("tag", "movies")
+    alike = both_ways.join(sizes, "tag").join(sizes.toDF("own", "own_movies"), "own").select(
+        "own", "tag", (F.col("common") / F.sqrt(F.col("movies") * F.col("own_movies"))).alias("likeness")
+    )
+    near = top_k_per_group(alike, ["own"], nearest, [F.col("likeness").desc(), F.col("tag")]).select("own", "tag", "likeness")
+    related = join_spread(carried.select("movieId", F.col("tag").alias("own")), near, ["own"]).select("movieId", "tag", "likeness")
+
+    # Of the first k + m places at least k aren't among a movie's m tags.
+    places = carried.groupBy("movieId").agg(F.count(F.lit(1)).alias("m")).select("movieId", F.explode(F.sequence(F.lit(1), F.col("m") + k)).alias("place"))
+    common = join_spread(places, popular.select("place", "tag"), ["place"]).select("movieId", "tag", F.lit(0.0).alias("likeness"))
+    scored = related.union(common).groupBy("movieId", "tag").agg(F.sum("likeness").alias("score"))
+    unseen = scored.join(carried, ["movieId", "tag"], "left_anti").join(popular.select("tag", "place"), "tag")
+    best = top_k_per_group(unseen, ["movieId"], k, [F.round("score", 9).desc(), F.col("place")])
+    return best.select("movieId", "rank", "tag")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

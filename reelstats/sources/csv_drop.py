@@ -26,15 +26,15 @@ def read_csv_drop(
     )
 
 
-def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Replace ``path`` with a header CSV of ``df``.
+def write_csv_report(df: DataFrame, path: str, single_file: bool = True, replace: bool = True) -> None:
+    """Write a header CSV of ``df`` to ``path``, which must be new unless ``replace`` is set.
 
     ``single_file`` gathers the rows into one file, which suits small reports;
     pass ``False`` for outputs that grow with the data.
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode("overwrite" if replace else "error")
         .option("header", "true")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
