@@ -50,7 +50,7 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     roots = materialize(parents.select("a", "b", F.lit(True).alias("_moved")), "forest")
     while not roots.where("_moved").isEmpty():
         above = roots.select(F.col("a").alias("b"), F.col("b").alias("_above"))
-        further = join_spread(roots.drop("_moved"), above, ["b"], "left", ways=4)
+        further = join_spread(roots.drop("_moved"), above, ["b"], "left", ways=4, broadcast=True)
         further = further.select("a", F.coalesce("_above", "b").alias("b"), F.col("_above").isNotNull().alias("_moved"))
         before, roots = roots, materialize(further, "forest")
         discard(before)

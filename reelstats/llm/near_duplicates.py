@@ -256,7 +256,7 @@ def linked_members(group: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
 def mixed_nodes(paths: DataFrame) -> DataFrame:
     """The (same, root, node) of nodes that documents of different components reach."""
     mixed = paths.groupBy("node").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low <> _high").select("node")
-    return materialize(join_spread(paths, mixed, ["node"], ways=4), "mixed-nodes")
+    return materialize(join_spread(paths, mixed, ["node"], ways=4, broadcast=True), "mixed-nodes")
 
 
 def leaf_nodes(leaders: DataFrame, labels: DataFrame) -> DataFrame:
@@ -275,7 +275,7 @@ def leaf_nodes(leaders: DataFrame, labels: DataFrame) -> DataFrame:
         if large.isEmpty():
             break
         leaves.append(rows.join(large, "node", "left_anti"))
-        reached = join_spread(rows, large, ["node"]).join(leaders.select("same", "tokens"), "same")
+        reached = join_spread(rows, large, ["node"], broadcast=True).join(leaders.select("same", "tokens"), "same")
         reached = reached.withColumn("_branch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))))
         column = F.pmod(F.xxhash64("node", "_branch"), F.lit(TOKENS)).cast("int")
         token = F.substr("tokens", 2 * column + 1, F.lit(2))
@@ -299,7 +299,7 @@ def crossing_links(leaders: DataFrame, labels: DataFrame, docs: DataFrame, sets:
         "node", F.col("_top.root").alias("_main"), (F.col("_n") <= BLOCK).alias("_small"),
         F.ceil((F.col("_n") - F.col("_top.count")) / BLOCK).alias("_others"), F.ceil(F.col("_top.count") / BLOCK).alias("_mains"),
     )
-    dealt = join_spread(rows, sizes, ["node"], ways=4)
+    dealt = join_spread(rows, sizes, ["node"], ways=4, broadcast=True)
     draw, in_main = F.xxhash64("same"), F.col("root") == F.col("_main")
     block = F.when(in_main, F.col("_others") + F.pmod(draw, F.col("_mains"))).otherwise(F.pmod(draw, F.col("_others")))
     last = F.when(in_main, F.col("_others")).otherwise(F.col("_others") + F.col("_mains")) - 1
