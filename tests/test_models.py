@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 
+from reelstats.operators import alike
 from reelstats.operators.biases import fit_biases
 from reelstats.operators.pairs import pair_sums
 from reelstats.plans import models
@@ -76,6 +77,32 @@ def test_similarity_ranks_within_each_movie(spark):
         assert all(r["common_users"] == 8 and r["other_movieId"] != movie for r in ranked)
 
 
+def test_most_alike_columns_match_brute_force_in_any_blocks(spark, monkeypatch):
+    monkeypatch.setattr(alike, "TILE", 50)
+    rng = np.random.default_rng(3)
+    entries = {(u, m): float(rng.integers(1, 11)) / 2 for u in range(30) for m in range(25) if rng.random() < 0.4}
+    entries.update({(99, m): 4.0 for m in range(25)})  # one row holding every column
+    expected = {}
+    for a in range(25):
+        found = []
+        for b in set(range(25)) - {a}:
+            both = [(entries[u, a], entries[u, b]) for u in [*range(30), 99] if (u, a) in entries and (u, b) in entries]
+            if len(both) >= 5:
+                square = sum(x * y for x, y in both) ** 2 / (sum(x * x for x, _ in both) * sum(y * y for _, y in both))
+                found.append((-square, -len(both), b))
+        expected |= {(a, rank): (b, -n) for rank, (_, n, b) in enumerate(sorted(found)[:4], 1)}
+    for block in (None, 7):
+        got = models.movie_similarity(_ratings(spark, [(u, m, v) for (u, m), v in entries.items()]), k=4, block=block)
+        assert {(r["movieId"], r["rank"]): (r["other_movieId"], r["common_users"]) for r in got.collect()} == expected
+
+
+def test_similar_movies_are_found_without_shuffling_pairs(spark):
+    # Every user has 300 movies: 45,000 pairs from 300 ratings.
+    rows = spark.range(6).selectExpr("cast(id as int) as userId", "explode(sequence(1, 300)) as movieId", "4.0D as rating")
+    plan = alike.most_alike(rows, "userId", "movieId", "rating", 3, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+
+
 def test_recommendations_exclude_seen_and_follow_likes(spark):
     data = [(u, m, 5.0) for u in range(1, 7) for m in range(1, 4)]
     data += [(u, 10 + u, 4.0) for u in range(1, 7)]
