@@ -46,3 +46,8 @@ def assert_same(df, sql: str, tables_dir: str, ordered: bool = False):
     expected = rows(duck_rows(sql, tables_dir), ordered)
     assert len(got) == len(expected)
     assert got == expected
+
+
+def query_plan(df) -> str:
+    """The plan that Spark would run, as text."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -6,10 +6,12 @@ import math
 
 import numpy as np
 
-from reelstats.operators import alike
+from reelstats.operators import alike, biases
 from reelstats.operators.biases import fit_biases
 from reelstats.operators.pairs import pair_sums
 from reelstats.plans import models
+from reelstats.runtime import materialize
+from table_checks import query_plan
 
 
 def _ratings(spark, data):
@@ -46,6 +48,16 @@ def test_biases_solve_the_normal_equations(spark):
         assert abs(got_m[m] - exact[len(users) + k]) < 1e-6
 
 
+def test_biases_settle_in_few_passes_without_broadcasts(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(biases, "materialize", lambda df, *purpose: plans.append(query_plan(df)) or materialize(df, *purpose))
+    rng = np.random.default_rng(1)
+    data = [(u, m, float(rng.integers(1, 11)) / 2) for u in range(60) for m in range(8) if rng.random() < 0.6]
+    fit_biases(_ratings(spark, data), lam=10.0, tol=1e-9)
+    assert len(plans) <= 13
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_pair_sums_match_brute_force_with_split_rows(spark):
     rng = np.random.default_rng(2)
     entries = {(int(u), int(m)): float(rng.integers(1, 11)) / 2 for u in range(6) for m in range(40) if rng.random() < 0.5}
