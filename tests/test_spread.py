@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
+from reelstats.jobs import catalog as catalog_jobs
 from reelstats.operators.spread import join_spread
 from reelstats.plans import release
-
-
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+from table_checks import query_plan
 
 
 def test_repeated_lookups_are_not_sent_whole_to_every_task(spark):
@@ -15,7 +15,7 @@ def test_repeated_lookups_are_not_sent_whole_to_every_task(spark):
     lookup = spark.createDataFrame([(1, 10), (2, 20)], "k int, w int")
     joined = join_spread(rows, lookup, ["k"], "left")
     assert sorted(map(tuple, joined.collect()), key=str) == [(1, "a", 10), (1, "b", 10), (2, "c", 20), (3, "d", None)]
-    assert "Broadcast" not in _plan(joined)
+    assert "Broadcast" not in query_plan(joined)
 
 
 def test_released_rows_meet_the_catalog_without_broadcast(spark):
@@ -23,4 +23,10 @@ def test_released_rows_meet_the_catalog_without_broadcast(spark):
     latest = spark.createDataFrame([(7, 1, 4.0, 5), (7, 2, 4.0, 5), (8, 1, 4.2, 5)], "userId int, movieId int, rating double, timestamp bigint")
     kept = release.released_ratings(latest, catalog)
     assert [(r.userId, r.movieId, r.rating) for r in kept.collect()] == [(7, 1, 4.0)]
-    assert "Broadcast" not in _plan(kept)
+    assert "Broadcast" not in query_plan(kept)
+
+
+@pytest.mark.parametrize("job", [catalog_jobs.user_genre_profile])
+def test_genres_meet_ratings_without_broadcast(spark, sf0001, job):
+    joins = [line for line in query_plan(job(spark, sf0001)).splitlines() if "Join" in line and "_way" in line]
+    assert joins and not any("Broadcast" in join for join in joins)
