@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reelstats.jobs import catalog as catalog_jobs
+from reelstats.jobs import models as model_jobs
 from reelstats.operators.spread import join_spread
 from reelstats.plans import release
 from table_checks import query_plan
@@ -26,7 +27,7 @@ def test_released_rows_meet_the_catalog_without_broadcast(spark):
     assert "Broadcast" not in query_plan(kept)
 
 
-@pytest.mark.parametrize("job", [catalog_jobs.user_genre_profile])
+@pytest.mark.parametrize("job", [catalog_jobs.user_genre_profile, model_jobs.rating_features])
 def test_genres_meet_ratings_without_broadcast(spark, sf0001, job):
     joins = [line for line in query_plan(job(spark, sf0001)).splitlines() if "Join" in line and "_way" in line]
     assert joins and not any("Broadcast" in join for join in joins)
