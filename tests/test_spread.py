@@ -6,8 +6,9 @@ import pytest
 
 from reelstats.jobs import catalog as catalog_jobs
 from reelstats.jobs import models as model_jobs
+from reelstats.jobs.common import typed_movies, typed_ratings
 from reelstats.operators.spread import join_spread
-from reelstats.plans import release
+from reelstats.plans import catalog, models, release
 from table_checks import query_plan
 
 
@@ -27,7 +28,11 @@ def test_released_rows_meet_the_catalog_without_broadcast(spark):
     assert "Broadcast" not in query_plan(kept)
 
 
-@pytest.mark.parametrize("job", [catalog_jobs.user_genre_profile, model_jobs.rating_features])
+def _taste_vectors(spark, data):
+    return models.genre_taste_vectors(typed_ratings(spark, data), catalog.movie_genres(typed_movies(spark, data)))
+
+
+@pytest.mark.parametrize("job", [catalog_jobs.user_genre_profile, model_jobs.rating_features, _taste_vectors])
 def test_genres_meet_ratings_without_broadcast(spark, sf0001, job):
     joins = [line for line in query_plan(job(spark, sf0001)).splitlines() if "Join" in line and "_way" in line]
     assert joins and not any("Broadcast" in join for join in joins)
