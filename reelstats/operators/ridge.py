@@ -5,7 +5,9 @@ The effects w and the constant a minimise
     sum over items (y - a - sum of w over the item's labels)^2 + penalty * sum of w^2
 
 by conjugate gradients. The table of items and labels is only ever joined
-with one number per label or item; its square is never built.
+with one number per label or item; its square is never built. These
+numbers are shuffled, not broadcast: over all steps they would add up to many
+times their size in the one process that sends them.
 """
 
 from __future__ import annotations
@@ -30,10 +32,10 @@ def label_effects(carried: DataFrame, items: DataFrame, item: str, label: str, v
     """
     items = materialize(items.select(F.col(item).alias("i"), F.col(value).cast("double").alias("y")), "items")
     size, mean = items.agg(F.count(F.lit(1)), F.avg("y")).first()
-    pairs = materialize(carried.select(F.col(item).alias("i"), F.col(label).alias("l")).join(items.select("i"), "i", "left_semi"), "carried")
+    pairs = materialize(carried.select(F.col(item).alias("i"), F.col(label).alias("l")).join(items.select("i").hint("merge"), "i", "left_semi"), "carried")
     n = F.col("n")
     # r is what the effects w still leave unexplained, p the direction of the next step.
-    start = pairs.join(items, "i").groupBy("l").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("y") - F.lit(mean)).alias("r"))
+    start = pairs.join(items.hint("merge"), "i").groupBy("l").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("y") - F.lit(mean)).alias("r"))
     scale = n - n * n / F.lit(float(size or 1)) + penalty
     state = materialize(start.select("l", "n", scale.alias("d"), F.lit(0.0).alias("w"), "r", (F.col("r") / scale).alias("p")), "effects")
     written = state
@@ -42,9 +44,9 @@ def label_effects(carried: DataFrame, items: DataFrame, item: str, label: str, v
         if math.sqrt(left or 0.0) <= penalty * tolerance:
             break
         sums = join_spread(pairs, state.select("l", "p"), ["l"]).groupBy("i").agg(F.sum("p").alias("q"))
-        pulled = pairs.join(sums, "i").groupBy("l").agg(F.sum("q").alias("q"))
+        pulled = pairs.join(sums.hint("merge"), "i").groupBy("l").agg(F.sum("q").alias("q"))
         bent = F.col("q") - n * F.lit(total / size) + penalty * F.col("p")
-        turned = materialize(state.join(pulled, "l").select(*state.columns, bent.alias("a")), "effects")
+        turned = materialize(state.join(pulled.hint("merge"), "l").select(*state.columns, bent.alias("a")), "effects")
         discard(written)
         written = turned
         step = weight / turned.agg(F.sum(F.col("p") * F.col("a"))).first()[0]

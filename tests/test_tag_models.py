@@ -10,9 +10,12 @@ import pytest
 from reelstats.functions.text import normal_form
 from reelstats.jobs import tags as jobs
 from reelstats.jobs.common import typed_tags
+from reelstats.operators import ridge
 from reelstats.operators.ridge import label_effects
 from reelstats.plans import tags
 from reelstats.plans.models import SPLIT
+from reelstats.runtime import materialize
+from table_checks import query_plan
 
 
 def _dense(carried, items, penalty):
@@ -23,6 +26,14 @@ def _dense(carried, items, penalty):
     return dict(zip(labels, np.linalg.solve(x.T @ x + penalty * np.eye(len(labels)), x.T @ (y - y.mean()))))
 
 
+def test_effects_are_shuffled_not_broadcast(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ridge, "materialize", lambda df, *purpose: plans.append(query_plan(df)) or materialize(df, *purpose))
+    carried = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (3, "b")], "item int, label string")
+    label_effects(carried, spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 4.0)], "item int, y double"), "item", "label", "y")
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_effects_minimise_the_penalised_error(spark):
     draw = random.Random(2)
     items = {i: draw.uniform(0.5, 5) for i in range(120)}
