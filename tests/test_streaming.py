@@ -74,6 +74,13 @@ def test_ingest_resumes_without_loss_or_repeats(spark, split_ratings, scratch):
     assert dropped.where(F.col("reason").isNull()).count() == 0
 
 
+def test_ingest_keeps_no_batch_in_memory(spark, sf0001, scratch, monkeypatch):
+    batch = TableFolder(spark, sf0001).messages("ratings")
+    monkeypatch.setattr(type(batch), "persist", lambda *_: pytest.fail("the batch is kept"))
+    write_typed_batch(batch, 0, RATINGS, f"{scratch}/table", f"{scratch}/quarantine")
+    assert ingest.read_table(spark, f"{scratch}/table", RATINGS).count() + spark.read.parquet(f"{scratch}/quarantine").count() == batch.count()
+
+
 def test_running_movie_stats_survive_restart(spark, split_ratings, scratch):
     import glob
 
