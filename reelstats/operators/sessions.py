@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.operators.spread import deal
 
 def _points(events: DataFrame, user: str, ts: str) -> DataFrame:
-    return events.groupBy(F.col(user).alias("u"), F.col(ts).alias("t")).agg(
+    """Distinct (user ``u``, second ``t``) with their number of rows ``c``."""
+    return deal(events.select(F.col(user).alias("u"), F.col(ts).alias("t")), "u", "t").groupBy("u", "t").agg(
         F.count(F.lit(1)).alias("c")
     )
 
@@ -71,11 +73,10 @@ def busiest_windows(events: DataFrame, width: int = 3600, user: str = "userId",
     of the next bucket's points: groups hold at most ``2 * width`` distinct
     seconds. Returns ``(user, max_count, window_start)``.
     """
-    pts = _points(events, user, ts).withColumn("b", F.floor(F.col("t") / width))
-    own = pts.select("u", "t", "c", "b", F.lit(True).alias("own"))
-    lookahead = pts.select("u", "t", "c", (F.col("b") - 1).alias("b"), F.lit(False).alias("own"))
+    own = F.floor(F.col("t") / width)
+    copies = _points(events, user, ts).select("u", "t", "c", F.explode(F.array(own, own - 1)).alias("b"))
     w = Window.partitionBy("u", "b").orderBy("t").rangeBetween(0, width - 1)
-    counted = own.unionByName(lookahead).withColumn("n", F.sum("c").over(w)).where("own")
+    counted = deal(copies, "u", "b").withColumn("n", F.sum("c").over(w)).where(F.col("b") == own)
     best = counted.groupBy("u").agg(F.max(F.struct(F.col("n"), (-F.col("t")).alias("neg_t"))).alias("m"))
     return best.select(
         F.col("u").alias(user),
