@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.text import with_normal_tags
 from reelstats.operators.pairs import pair_sums
 from reelstats.operators.ranking import positions, top_k_per_group
+from reelstats.operators.related import best_related
 from reelstats.operators.ridge import label_effects
 from reelstats.operators.spread import join_spread
 from reelstats.plans.reports import ranked_tags
@@ -106,26 +107,31 @@ def tag_suggestions(tags: DataFrame, k: int = 10, nearest: int = 100) -> DataFra
     so that every movie gets ``k`` tags as long as there are enough.
     """
     rows = with_normal_tags(tags.select("movieId", "tag")).where(F.col("normalized") != "")
-    carried = materialize(rows.groupBy("movieId", F.col("normalized").alias("tag")).agg(F.count(F.lit(1)).alias("n")), "carried_tags")
-    totals = carried.groupBy("tag").agg(F.count(F.lit(1)).alias("movies"), F.sum("n").alias("n"))
-    popular = materialize(positions(totals, [F.col("n").desc(), F.col("tag")], "place"), "popular_tags")
-
-    pairs = pair_sums(carried, row="movieId", col="tag").select("a", "b", "n")
-    both_ways = pairs.union(pairs.select("b", "a", "n")).toDF("own", "tag", "common")
-    sizes = popular.select("tag", "movies")
-    alike = both_ways.join(sizes, "tag").join(sizes.toDF("own", "own_movies"), "own").select(
-        "own", "tag", (F.col("common") / F.sqrt(F.col("movies") * F.col("own_movies"))).alias("likeness")
+    counted = materialize(rows.groupBy("movieId", F.col("normalized").alias("tag")).agg(F.count(F.lit(1)).alias("n")), "carried_tags")
+    totals = counted.groupBy("tag").agg(F.count(F.lit(1)).alias("movies"), F.sum("n").alias("n"))
+    popular = positions(totals, [F.col("n").desc(), F.col("tag")], "place").withColumn("place", F.col("place").cast("int"))
+    popular = materialize(popular, "popular_tags")
+    # From here on a tag is its place.
+    carried = join_spread(counted.select("movieId", "tag"), popular.select("tag", "place"), ["tag"]).select("movieId", "place")
+    carried = materialize(carried, "tag_places")
+
+    pairs = pair_sums(carried, row="movieId", col="place").select("a", "b", "n")
+    both_ways = pairs.union(pairs.select("b", "a", "n")).toDF("own", "place", "common")
+    own_sizes = popular.select(F.col("place").alias("own"), F.col("movies").alias("own_movies"))
+    alike = both_ways.join(popular.select("place", "tag", "movies"), "place").join(own_sizes, "own").select(
+        "own", "place", "tag", (F.col("common") / F.sqrt(F.col("movies") * F.col("own_movies"))).alias("likeness")
     )
-    near = top_k_per_group(alike, ["own"], nearest, [F.col("likeness").desc(), F.col("tag")]).select("own", "tag", "likeness")
-    related = join_spread(carried.select("movieId", F.col("tag").alias("own")), near, ["own"]).select("movieId", "tag", "likeness")
+    near = top_k_per_group(alike, ["own"], nearest, [F.col("likeness").desc(), F.col("tag")])
+    links = near.select("own", F.col("place").alias("label"), F.col("likeness").alias("weight"))
+    related = best_related(carried.toDF("item", "label"), links, k, nearest).toDF("movieId", "place", "score")
 
     # Of the first k + m places at least k aren't among a movie's m tags.
-    places = carried.groupBy("movieId").agg(F.count(F.lit(1)).alias("m")).select("movieId", F.explode(F.sequence(F.lit(1), F.col("m") + k)).alias("place"))
-    common = join_spread(places, popular.select("place", "tag"), ["place"]).select("movieId", "tag", F.lit(0.0).alias("likeness"))
-    scored = related.union(common).groupBy("movieId", "tag").agg(F.sum("likeness").alias("score"))
-    unseen = scored.join(carried, ["movieId", "tag"], "left_anti").join(popular.select("tag", "place"), "tag")
-    best = top_k_per_group(unseen, ["movieId"], k, [F.round("score", 9).desc(), F.col("place")])
-    return best.select("movieId", "rank", "tag")
+    reach = F.least(F.col("m") + k, F.lit(popular.count())).cast("int")
+    common = carried.groupBy("movieId").agg(F.count(F.lit(1)).alias("m")).select("movieId", F.explode(F.sequence(F.lit(1), reach)).alias("place"))
+    unseen = common.join(carried, ["movieId", "place"], "left_anti").withColumn("score", F.lit(0.0))
+    scored = related.union(unseen).groupBy("movieId", "place").agg(F.max("score").alias("score"))
+    best = top_k_per_group(scored, ["movieId"], k, [F.col("score").desc(), F.col("place")])
+    return join_spread(best, popular.select("place", "tag"), ["place"]).select("movieId", "rank", "tag")
 
 
 # ---------------------------------------------------------------------------

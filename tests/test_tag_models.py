@@ -11,6 +11,7 @@ from reelstats.functions.text import normal_form
 from reelstats.jobs import tags as jobs
 from reelstats.jobs.common import typed_tags
 from reelstats.operators import ridge
+from reelstats.operators.related import best_related
 from reelstats.operators.ridge import label_effects
 from reelstats.plans import tags
 from reelstats.plans.models import SPLIT
@@ -55,6 +56,25 @@ def test_effects_of_nothing(spark):
     assert tags.rating_effects(ratings, spark.createDataFrame([(1, "a")], "movieId int, tag string")).count() == 0
 
 
+def test_related_labels_equal_a_full_table_of_fits(spark):
+    draw = random.Random(5)
+    carried = {(item, draw.randrange(30)) for item in range(40) for _ in range(item % 7 + 1)}
+    links = {(own, label): draw.choice([0.25, 0.5, 1.0]) for own in range(25) for label in draw.sample(range(30), 6)}
+    fits = {}
+    for item, own in carried:
+        for (first, label), weight in links.items():
+            if first == own and (item, label) not in carried:
+                fits.setdefault(item, {}).setdefault(label, []).append(weight)
+    expected = {i: sorted((-sum(w), label) for label, w in f.items())[:4] for i, f in fits.items()}
+    rows = spark.createDataFrame(sorted(carried), "item int, label int")
+    weights = spark.createDataFrame([(*pair, w) for pair, w in links.items()], "own int, label int, weight double")
+    for block_links, task_terms in ((10**6, 10**6), (40, 100)):
+        found = {}
+        for r in best_related(rows, weights, 4, 6, block_links, task_terms).collect():
+            found.setdefault(r["item"], []).append((-r["score"], r["label"]))
+        assert {i: sorted(f)[:4] for i, f in found.items()} == expected
+
+
 def test_suggestions_are_new_and_complete(spark):
     rows = [(1, "War"), (1, "sad"), (2, "war "), (2, "sad"), (2, "slow"), (3, "slow"), (3, ""), (4, "funny"), (4, "funny")]
     got = tags.tag_suggestions(spark.createDataFrame(rows, "movieId int, tag string"), k=2).collect()
