@@ -36,3 +36,9 @@ def _taste_vectors(spark, data):
 def test_genres_meet_ratings_without_broadcast(spark, sf0001, job):
     joins = [line for line in query_plan(job(spark, sf0001)).splitlines() if "Join" in line and "_way" in line]
     assert joins and not any("Broadcast" in join for join in joins)
+
+
+def test_steps_of_clustering_read_finished_vectors(spark, sf0001):
+    genres = catalog.movie_genres(typed_movies(spark, sf0001))
+    plan = query_plan(models.user_clusters(typed_ratings(spark, sf0001), genres, k=2))
+    assert "Join" not in plan and "Exchange" not in plan
