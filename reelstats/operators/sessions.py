@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.spread import deal
 
+
 def _points(events: DataFrame, user: str, ts: str) -> DataFrame:
     """Distinct (user ``u``, second ``t``) with their number of rows ``c``."""
     return deal(events.select(F.col(user).alias("u"), F.col(ts).alias("t")), "u", "t").groupBy("u", "t").agg(

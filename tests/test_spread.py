@@ -8,7 +8,7 @@ from reelstats.jobs import catalog as catalog_jobs
 from reelstats.jobs import models as model_jobs
 from reelstats.jobs.common import typed_movies, typed_ratings
 from reelstats.operators.spread import join_spread
-from reelstats.plans import catalog, models, release
+from reelstats.plans import activity, catalog, models, release
 from table_checks import query_plan
 
 
@@ -42,3 +42,8 @@ def test_steps_of_clustering_read_finished_vectors(spark, sf0001):
     genres = catalog.movie_genres(typed_movies(spark, sf0001))
     plan = query_plan(models.user_clusters(typed_ratings(spark, sf0001), genres, k=2))
     assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_short_rows_are_not_gathered_in_few_tasks(spark):
+    rows = spark.createDataFrame([(1, 5), (1, 6), (2, 5)], "userId int, timestamp bigint")
+    assert query_plan(activity.burst_raters(rows)).count("REPARTITION_BY_NUM") >= 2
