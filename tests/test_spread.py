@@ -8,7 +8,7 @@ from reelstats.jobs import catalog as catalog_jobs
 from reelstats.jobs import models as model_jobs
 from reelstats.jobs.common import typed_movies, typed_ratings
 from reelstats.operators.spread import join_spread
-from reelstats.plans import activity, catalog, models, release
+from reelstats.plans import activity, audit, catalog, models, release
 from table_checks import query_plan
 
 
@@ -47,3 +47,10 @@ def test_steps_of_clustering_read_finished_vectors(spark, sf0001):
 def test_short_rows_are_not_gathered_in_few_tasks(spark):
     rows = spark.createDataFrame([(1, 5), (1, 6), (2, 5)], "userId int, timestamp bigint")
     assert query_plan(activity.burst_raters(rows)).count("REPARTITION_BY_NUM") >= 2
+
+
+def test_messages_are_dealt_out_before_they_are_compared(spark):
+    sent = spark.createDataFrame([("t", b"k", b"v", 0, i) for i in range(3)], "topic string, key binary, value binary, partition int, offset bigint")
+    found = audit.duplicate_messages(sent.selectExpr("*", "timestamp_seconds(offset) AS timestamp"))
+    assert [r["copies"] for r in found.collect()] == [3]
+    assert "REPARTITION_BY_COL" in query_plan(found)
